@@ -6,7 +6,7 @@ needs a Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions import rules
@@ -77,25 +77,47 @@ def terms(c: str | Column) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def counted_distinct(arr: Column) -> Column:
-    """Array of ``struct(value, n)`` holding each distinct element and its occurrences.
+def explode_array(df: DataFrame, arr: Column, name: str, keep: list | None = None) -> DataFrame:
+    """One row per element of ``arr`` (rows with an empty or NULL array give none).
 
-    Built by sorting the array and measuring runs of equal neighbours, so it is
-    linear after the sort even for long arrays. Indexing uses ``get`` (0-based,
-    NULL outside the array), which is safe with ANSI mode on.
+    ``explode_outer`` plus a NULL filter is used instead of ``explode``: for a
+    plain ``explode`` the optimizer adds a ``size(arr) > 0`` filter below the
+    generator that evaluates the whole array expression a second time (with
+    every nested lambda inlined), which for tokenized long text costs more than
+    the explode itself. Elements are never NULL for the arrays built here.
     """
-    srt = F.array_sort(arr)
+    cols = [col_of(c) if isinstance(c, str) else c for c in (keep or [])]
+    return df.select(*cols, F.explode_outer(arr).alias(name)).where(F.col(name).isNotNull())
+
+
+def with_counted_distinct(df: DataFrame, arr: Column, name: str) -> DataFrame:
+    """Add column ``name``: an array of ``struct(value, n)`` holding each distinct element
+    of ``arr`` and its occurrences.
+
+    The array is sorted once into its own projection (so the sort and the
+    tokenizer feeding it run once per row, not once per element access), then
+    runs of equal neighbours are measured: linear after the sort. Indexing uses
+    ``get`` (0-based, NULL outside the array), which is safe with ANSI mode on.
+    """
+    srt = F.col("__sorted")
     n = F.size(srt)
-    idx = F.sequence(F.lit(0), n - 1)
-    starts = F.filter(idx, lambda i: (i == 0) | (F.get(srt, i) != F.get(srt, i - 1)))
+    starts = F.filter(
+        F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (F.get(srt, i) != F.get(srt, i - 1))
+    )
     runs = F.transform(
-        starts,
+        F.col("__starts"),
         lambda s, k: F.struct(
             F.get(srt, s).alias("value"),
-            (F.coalesce(F.get(starts, k + 1), n) - s).alias("n"),
+            (F.coalesce(F.get(F.col("__starts"), k + 1), n) - s).alias("n"),
         ),
     )
-    return F.when(n > 0, runs).otherwise(F.array().cast("array<struct<value:string,n:int>>"))
+    empty = F.array().cast("array<struct<value:string,n:int>>")
+    return (
+        df.withColumn("__sorted", F.array_sort(arr))
+        .withColumn("__starts", F.when(n > 0, starts))
+        .withColumn(name, F.when(n > 0, runs).otherwise(empty))
+        .drop("__sorted", "__starts")
+    )
 
 
 def _regex_escape(ch: str) -> str:

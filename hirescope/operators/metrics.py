@@ -120,10 +120,9 @@ def recent_agency_salary(
 
 def skill_mentions(df: DataFrame, source: str = "preferred_skills", keep: list[str] | None = None) -> DataFrame:
     """One row per skill mention (``skill``), carrying only the ``keep`` columns."""
-    from hirescope.functions.text import skill_tokens
+    from hirescope.functions.text import explode_array, skill_tokens
 
-    cols = [col_of(c) for c in (keep or [])]
-    return df.select(*cols, F.explode(skill_tokens(source)).alias("skill"))
+    return explode_array(df, skill_tokens(source), "skill", keep)
 
 
 def top_paid_skills(df: DataFrame, min_count: int = 5, k: int = 20) -> DataFrame:

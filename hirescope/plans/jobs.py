@@ -9,12 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from hirescope.functions.text import blank_to_null
-from hirescope.operators import cleaning, features, metrics, profiling
+from hirescope.operators import (
+    aggregates,
+    calendar,
+    cleaning,
+    features,
+    lookups,
+    metrics,
+    profiling,
+    quality,
+    quantiles,
+    skills,
+    terms,
+    versions,
+)
 from hirescope.plans.analysis import analysis_table as _analysis_table
 from hirescope.plans.analysis import salaried_table as _salaried_table
 from hirescope.schema import DATE_COLUMNS, PROCESSED_TEXT_COLUMNS, SALARY_COLUMNS
-from hirescope.sources import tables
+from hirescope.sources import files, snapshots, tables
 
 # ---------------------------------------------------------------- cleaning
 
@@ -239,3 +254,234 @@ def top_agencies_by_recent_salary(spark: SparkSession, tables_dir: str) -> DataF
     """Fifteen agencies with the highest average pay over the last 730 days."""
     return metrics.top_agencies(recent_agency_salary(spark, tables_dir), "avg_salary")
 
+
+
+# ---------------------------------------------------------------- grouped reports
+
+
+def postings_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings per calendar month and posting type."""
+    return aggregates.postings_per_month(analysis_table(spark, tables_dir))
+
+
+def salary_band_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings per job category and pay band."""
+    return aggregates.salary_band_by_category(analysis_table(spark, tables_dir))
+
+
+def agency_category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average pay and postings by agency and category, with agency subtotals and a total."""
+    return aggregates.agency_category_rollup(salaried_analysis_table(spark, tables_dir))
+
+
+def salary_percentiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of pay per category."""
+    return quantiles.nearest_rank_percentiles(
+        salaried_analysis_table(spark, tables_dir),
+        ["job_category"],
+        "salary_mid_annual",
+        {"p50": 50, "p90": 90},
+    )
+
+
+def approx_salary_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based median and 90th percentile of pay per category, with exact counts."""
+    return quantiles.approx_percentiles(
+        salaried_analysis_table(spark, tables_dir),
+        ["job_category"],
+        "salary_mid_annual",
+        {"p50": 50, "p90": 90},
+    )
+
+
+def salary_outliers_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings paid unusually low or high for their category (interquartile-range rule)."""
+    rows = salaried_analysis_table(spark, tables_dir).select(
+        "job_id", "posting_type", "job_category", "salary_mid_annual"
+    )
+    return quantiles.iqr_outliers(rows, "job_category", "salary_mid_annual").select(
+        "job_id", "posting_type", "job_category", "salary_mid_annual", "q1", "q3"
+    )
+
+
+def positions_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open positions per agency, with the rows whose count is unreadable."""
+    return aggregates.positions_by_agency(tables.postings(spark, tables_dir))
+
+
+def full_time_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-time, part-time and unknown postings per category, and the full-time share."""
+    return aggregates.full_time_share_by_category(analysis_table(spark, tables_dir))
+
+
+def salary_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salaried postings per 10,000-wide pay bin."""
+    return aggregates.salary_histogram(salaried_analysis_table(spark, tables_dir))
+
+
+def salary_yoy_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average pay per category and year with the change against the previous year."""
+    return aggregates.salary_yoy_by_category(salaried_analysis_table(spark, tables_dir))
+
+
+def agency_pay_rank_in_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agencies ranked by average pay within each category."""
+    return aggregates.agency_pay_rank_in_category(salaried_analysis_table(spark, tables_dir))
+
+
+def internal_external_pay_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay of a job's internal postings against its external ones."""
+    return aggregates.internal_external_pay_gap(salaried_analysis_table(spark, tables_dir))
+
+
+def approx_distinct_titles_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and approximate distinct business titles per agency (HyperLogLog++)."""
+    raw = tables.postings(spark, tables_dir)
+    return (
+        raw.select(blank_to_null("agency").alias("agency"), blank_to_null("business_title").alias("t"))
+        .groupBy("agency")
+        .agg(
+            F.count(F.lit(1)).alias("posting_count"),
+            F.approx_count_distinct("t", 0.01).cast("bigint").alias("distinct_titles"),
+        )
+    )
+
+
+# ---------------------------------------------------------------- skills and terms
+
+
+def skill_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions and mentioning postings per preferred skill."""
+    return skills.skill_mention_counts(tables.postings(spark, tables_dir))
+
+
+def skill_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of skills asked for together in at least five postings."""
+    return skills.skill_pair_counts(tables.postings(spark, tables_dir))
+
+
+def skill_salary_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average pay with and without each common skill."""
+    return skills.skill_salary_premium(salaried_analysis_table(spark, tables_dir))
+
+
+def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximately the twenty most mentioned skills, with bounded memory."""
+    return skills.approx_top_skills(tables.postings(spark, tables_dir))
+
+
+def description_term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings using each description word, and its total occurrences."""
+    return terms.term_document_frequency(tables.postings(spark, tables_dir))
+
+
+def top_terms_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most characteristic description words of each category, by tf-idf."""
+    raw = tables.postings(spark, tables_dir).transform(cleaning.fill_category)
+    return terms.top_terms_per_category(raw)
+
+
+# ---------------------------------------------------------------- calendar
+
+
+def open_postings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct postings open for applications on each day."""
+    raw = tables.postings(spark, tables_dir).select("job_id", "posting_type", "posting_date", "post_until")
+    return calendar.open_postings_by_day(raw.transform(cleaning.parse_dates))
+
+
+def rolling_90day_agency_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 90-day posting counts per agency on each day it posted."""
+    return calendar.rolling_agency_postings(analysis_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- lookups
+
+
+def agency_name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw agency spelling mapped to the agency directory, with how it matched."""
+    return lookups.agency_name_resolution(
+        tables.postings(spark, tables_dir), tables.agencies(spark, tables_dir)
+    )
+
+
+def title_pay_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings paid outside their civil service title's official range."""
+    return lookups.title_pay_outliers(
+        salaried_analysis_table(spark, tables_dir), tables.title_codes(spark, tables_dir)
+    )
+
+
+def title_codes_without_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Civil service titles no posting uses."""
+    return lookups.title_codes_without_postings(
+        tables.postings(spark, tables_dir), tables.title_codes(spark, tables_dir)
+    )
+
+
+# ---------------------------------------------------------------- quality
+
+
+def duplicate_posting_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that occur more than once, with their number of copies."""
+    return quality.duplicate_groups(tables.postings(spark, tables_dir))
+
+
+def posting_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing validation, with reasons, written to the quarantine table and read back."""
+    bad = quality.quarantined(tables.postings(spark, tables_dir))
+    path = snapshots.publish_snapshot(bad, files.table_root(spark, "posting_quarantine"))
+    return spark.read.parquet(path)
+
+
+def valid_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows passing validation, unchanged, for the pay reports."""
+    return quality.valid(tables.postings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- versions and the change feed
+
+
+def current_postings_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the change feed into the export; publish and return the current postings."""
+    current = versions.merge_current(
+        tables.postings(spark, tables_dir), tables.posting_updates(spark, tables_dir)
+    )
+    path = snapshots.publish_snapshot(current, files.table_root(spark, "current_postings"))
+    return spark.read.parquet(path)
+
+
+def posting_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct version of every posting with its validity interval; published."""
+    history = versions.version_history(
+        tables.postings(spark, tables_dir), tables.posting_updates(spark, tables_dir)
+    )
+    path = snapshots.publish_snapshot(history, files.table_root(spark, "posting_history"))
+    return spark.read.parquet(path)
+
+
+def salary_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of a posting's annual pay midpoint between consecutive versions."""
+    history = versions.version_history(
+        tables.postings(spark, tables_dir), tables.posting_updates(spark, tables_dir)
+    )
+    return versions.salary_change_events(history)
+
+
+def merge_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the feed did to each posting it touched: inserted, updated or unchanged."""
+    return versions.merge_change_log(
+        tables.postings(spark, tables_dir), tables.posting_updates(spark, tables_dir)
+    )
+
+
+def stale_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records older than the version already exported."""
+    return versions.stale_updates(
+        tables.postings(spark, tables_dir), tables.posting_updates(spark, tables_dir)
+    )
+
+
+def late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late feed records arrive after their export day."""
+    return versions.late_update_report(tables.posting_updates(spark, tables_dir))

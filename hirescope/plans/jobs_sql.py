@@ -239,3 +239,348 @@ SELECT skill, avg(salary_mid_annual) AS avg_salary, count(*) AS count
 FROM mentions GROUP BY skill HAVING count(*) >= 5
 ORDER BY avg_salary DESC, skill LIMIT 20
 """
+
+POSTINGS_PER_MONTH = "WITH " + ANALYSIS_ROWS + r"""
+SELECT posting_year, posting_month, posting_type, count(*) AS posting_count
+FROM analysis WHERE posting_date IS NOT NULL
+GROUP BY ALL
+"""
+
+SALARY_BAND_BY_CATEGORY = "WITH " + ANALYSIS_ROWS + r"""
+SELECT job_category, salary_band, count(*) AS posting_count FROM analysis GROUP BY ALL
+"""
+
+AGENCY_CATEGORY_ROLLUP = "WITH " + ANALYSIS_ROWS + r"""
+SELECT 'agency_category' AS grouping_level, agency, job_category,
+  avg(salary_mid_annual) AS avg_salary, count(*) AS posting_count
+FROM salaried GROUP BY agency, job_category
+UNION ALL
+SELECT 'agency', agency, NULL, avg(salary_mid_annual), count(*) FROM salaried GROUP BY agency
+UNION ALL
+SELECT 'total', NULL, NULL, avg(salary_mid_annual), count(*) FROM salaried
+"""
+
+SALARY_PERCENTILES_BY_CATEGORY = "WITH " + ANALYSIS_ROWS + r""",
+ranked AS (
+  SELECT job_category, salary_mid_annual,
+    row_number() OVER (PARTITION BY job_category ORDER BY salary_mid_annual) AS r,
+    count(*) OVER (PARTITION BY job_category) AS n
+  FROM salaried
+)
+SELECT job_category, any_value(n) AS n,
+  max(CASE WHEN r = CAST(ceil(50 * n / 100.0) AS BIGINT) THEN salary_mid_annual END) AS p50,
+  max(CASE WHEN r = CAST(ceil(90 * n / 100.0) AS BIGINT) THEN salary_mid_annual END) AS p90
+FROM ranked GROUP BY job_category
+"""
+
+SALARY_OUTLIERS_IQR = "WITH " + ANALYSIS_ROWS + r""",
+ranked AS (
+  SELECT job_category, salary_mid_annual,
+    row_number() OVER (PARTITION BY job_category ORDER BY salary_mid_annual) AS r,
+    count(*) OVER (PARTITION BY job_category) AS n
+  FROM salaried
+),
+q AS (
+  SELECT job_category,
+    max(CASE WHEN r = CAST(ceil(25 * n / 100.0) AS BIGINT) THEN salary_mid_annual END) AS q1,
+    max(CASE WHEN r = CAST(ceil(75 * n / 100.0) AS BIGINT) THEN salary_mid_annual END) AS q3
+  FROM ranked GROUP BY job_category
+)
+SELECT s.job_id, s.posting_type, s.job_category, s.salary_mid_annual, q.q1, q.q3
+FROM salaried s JOIN q USING (job_category)
+WHERE s.salary_mid_annual < q.q1 - 1.5 * (q.q3 - q.q1) OR s.salary_mid_annual > q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+POSITIONS_BY_AGENCY = r"""
+SELECT agency, count(*) AS posting_count, coalesce(sum(n), 0)::BIGINT AS total_positions,
+  count(*) FILTER (WHERE n IS NULL) AS unknown_positions
+FROM (
+  SELECT nullif(trim(agency, ' '), '') AS agency,
+    TRY_CAST(nullif(regexp_replace(num_of_positions, '[^0-9]', '', 'g'), '') AS INTEGER) AS n
+  FROM postings
+) GROUP BY agency
+"""
+
+FULL_TIME_SHARE_BY_CATEGORY = "WITH " + ANALYSIS_ROWS + r"""
+SELECT job_category,
+  count(*) FILTER (WHERE is_full_time = 1) AS full_time,
+  count(*) FILTER (WHERE is_full_time = 0) AS part_time,
+  count(*) FILTER (WHERE is_full_time IS NULL) AS unknown,
+  CASE WHEN count(is_full_time) > 0
+    THEN (count(*) FILTER (WHERE is_full_time = 1)) / CAST(count(is_full_time) AS DOUBLE) END AS full_time_share
+FROM analysis GROUP BY job_category
+"""
+
+SALARY_HISTOGRAM = "WITH " + ANALYSIS_ROWS + r"""
+SELECT CAST(floor(salary_mid_annual / 10000) * 10000 AS DOUBLE) AS bin_start, count(*) AS posting_count
+FROM salaried GROUP BY 1
+"""
+
+SALARY_YOY_BY_CATEGORY = "WITH " + ANALYSIS_ROWS + r""",
+yearly AS (
+  SELECT job_category, posting_year, avg(salary_mid_annual) AS avg_salary, count(*) AS posting_count
+  FROM salaried WHERE posting_year IS NOT NULL GROUP BY ALL
+)
+SELECT y.job_category, y.posting_year, y.avg_salary, y.posting_count,
+  p.avg_salary AS prev_avg_salary, y.avg_salary / p.avg_salary - 1 AS yoy_change
+FROM yearly y LEFT JOIN yearly p
+  ON p.job_category = y.job_category AND p.posting_year = y.posting_year - 1
+"""
+
+AGENCY_PAY_RANK_IN_CATEGORY = "WITH " + ANALYSIS_ROWS + r""",
+per AS (
+  SELECT job_category, agency, avg(salary_mid_annual) AS avg_salary, count(*) AS posting_count
+  FROM salaried GROUP BY ALL
+)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY job_category ORDER BY avg_salary DESC) AS INTEGER) AS pay_rank
+FROM per
+"""
+
+INTERNAL_EXTERNAL_PAY_GAP = "WITH " + ANALYSIS_ROWS + r"""
+SELECT job_id, internal_avg, external_avg, external_avg - internal_avg AS gap FROM (
+  SELECT job_id,
+    avg(salary_mid_annual) FILTER (WHERE posting_type = 'Internal') AS internal_avg,
+    avg(salary_mid_annual) FILTER (WHERE posting_type = 'External') AS external_avg
+  FROM salaried GROUP BY job_id
+) WHERE internal_avg IS NOT NULL AND external_avg IS NOT NULL
+"""
+
+SKILL_MENTION_COUNTS = r"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, """ + _SKILL_SPLIT + r""" AS skills FROM postings
+),
+m AS (SELECT rid, unnest(skills) AS skill FROM rows)
+SELECT skill, count(*) AS mention_count, count(DISTINCT rid) AS posting_count FROM m GROUP BY skill
+"""
+
+SKILL_PAIR_COUNTS = r"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, """ + _SKILL_SPLIT + r""" AS skills FROM postings
+),
+m AS (SELECT DISTINCT rid, unnest(skills) AS skill FROM rows)
+SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS posting_count
+FROM m a JOIN m b ON a.rid = b.rid AND a.skill < b.skill
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
+SKILL_SALARY_PREMIUM = "WITH " + ANALYSIS_ROWS + r""",
+rows AS (
+  SELECT row_number() OVER () AS rid, salary_mid_annual, """ + _SKILL_SPLIT + r""" AS skills FROM salaried
+),
+m AS (SELECT DISTINCT rid, unnest(skills) AS skill FROM rows),
+common AS (SELECT skill FROM m GROUP BY skill HAVING count(*) >= 20)
+SELECT c.skill,
+  count(*) FILTER (WHERE m.rid IS NOT NULL) AS with_count,
+  avg(r.salary_mid_annual) FILTER (WHERE m.rid IS NOT NULL) AS with_avg,
+  avg(r.salary_mid_annual) FILTER (WHERE m.rid IS NULL) AS without_avg,
+  avg(r.salary_mid_annual) FILTER (WHERE m.rid IS NOT NULL)
+    - avg(r.salary_mid_annual) FILTER (WHERE m.rid IS NULL) AS premium
+FROM common c CROSS JOIN rows r LEFT JOIN m ON m.rid = r.rid AND m.skill = c.skill
+GROUP BY c.skill
+"""
+
+DESCRIPTION_TERM_DOCUMENT_FREQUENCY = r"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, regexp_extract_all(lower(job_description), '\p{L}+') AS terms FROM postings
+),
+t AS (SELECT rid, unnest(terms) AS term FROM rows)
+SELECT term, count(DISTINCT rid) AS doc_count, count(*) AS term_count FROM t GROUP BY term
+"""
+
+TOP_TERMS_PER_CATEGORY = r"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid,
+    coalesce(nullif(trim(job_category, ' '), ''), 'Unspecified') AS job_category,
+    regexp_extract_all(lower(job_description), '\p{L}+') AS terms
+  FROM postings
+),
+t AS (SELECT rid, job_category, unnest(terms) AS term FROM rows),
+dfreq AS (SELECT term, count(DISTINCT rid) AS df FROM t GROUP BY term),
+tf AS (SELECT job_category, term, count(*) AS tf FROM t GROUP BY ALL),
+scored AS (
+  SELECT tf.job_category, tf.term, tf.tf * ln((SELECT count(*) FROM postings) / CAST(dfreq.df AS DOUBLE)) AS score
+  FROM tf JOIN dfreq USING (term)
+)
+SELECT job_category, term, score, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_category ORDER BY score DESC, term) AS rank FROM scored
+) WHERE rank <= 10
+"""
+
+OPEN_POSTINGS_BY_DAY = "WITH " + ANALYSIS_ROWS + r""",
+iv AS (
+  SELECT DISTINCT job_id, posting_type, posting_date AS s, post_until AS e FROM typed
+  WHERE posting_date IS NOT NULL AND post_until IS NOT NULL AND posting_date <= post_until
+),
+days AS (
+  SELECT CAST(unnest(generate_series((SELECT min(s) FROM iv), (SELECT max(e) FROM iv), INTERVAL 1 DAY)) AS DATE) AS day
+)
+SELECT d.day, count(DISTINCT (iv.job_id, iv.posting_type)) FILTER (WHERE iv.s IS NOT NULL) AS open_postings
+FROM days d LEFT JOIN iv ON d.day BETWEEN iv.s AND iv.e
+GROUP BY d.day
+"""
+
+ROLLING_90DAY_AGENCY_POSTINGS = "WITH " + ANALYSIS_ROWS + r""",
+daily AS (
+  SELECT agency, posting_date AS posting_day, count(*) AS postings_on_day
+  FROM analysis WHERE posting_date IS NOT NULL GROUP BY ALL
+)
+SELECT a.agency, a.posting_day, a.postings_on_day,
+  (SELECT sum(b.postings_on_day) FROM daily b
+   WHERE b.agency IS NOT DISTINCT FROM a.agency
+     AND b.posting_day BETWEEN a.posting_day - INTERVAL 89 DAY AND a.posting_day)::BIGINT AS postings_90d
+FROM daily a
+"""
+
+AGENCY_NAME_RESOLUTION = r"""
+WITH spellings AS (
+  SELECT agency AS raw_agency, count(*) AS row_count,
+    nullif(upper(trim(regexp_replace(agency, '[ \t\n\r\x0B\f\x{00A0}\x{0085}\x{2028}\x{2029}]+', ' ', 'g'), ' ')), '') AS norm
+  FROM postings GROUP BY agency
+),
+names AS (
+  SELECT upper(trim(regexp_replace(agency_name, '[ \t\n\r\x0B\f\x{00A0}\x{0085}\x{2028}\x{2029}]+', ' ', 'g'), ' ')) AS norm,
+    count(DISTINCT agency_id) AS n, min(agency_id) AS id
+  FROM agencies GROUP BY 1
+),
+aliases AS (
+  SELECT upper(trim(regexp_replace(alias, '[ \t\n\r\x0B\f\x{00A0}\x{0085}\x{2028}\x{2029}]+', ' ', 'g'), ' ')) AS norm,
+    count(DISTINCT agency_id) AS n, min(agency_id) AS id
+  FROM (SELECT agency_id, unnest(aliases) AS alias FROM agencies) GROUP BY 1
+)
+SELECT s.raw_agency, s.row_count,
+  CASE WHEN nm.n = 1 THEN 'name' WHEN nm.n >= 2 THEN 'ambiguous'
+       WHEN al.n = 1 THEN 'alias' WHEN al.n >= 2 THEN 'ambiguous' ELSE 'none' END AS match_type,
+  CASE WHEN nm.n = 1 THEN nm.id WHEN nm.n IS NULL AND al.n = 1 THEN al.id END AS agency_id
+FROM spellings s LEFT JOIN names nm ON nm.norm = s.norm LEFT JOIN aliases al ON al.norm = s.norm
+"""
+
+TITLE_PAY_OUTLIERS = "WITH " + ANALYSIS_ROWS + r"""
+SELECT s.job_id, s.posting_type, trim(s.title_code_no, ' ') AS title_code_no, s.salary_mid_annual,
+  t.pay_floor, t.pay_ceiling,
+  CASE WHEN s.salary_mid_annual < t.pay_floor THEN 'below' ELSE 'above' END AS direction
+FROM salaried s JOIN title_codes t ON t.title_code = trim(s.title_code_no, ' ')
+WHERE s.salary_mid_annual < t.pay_floor OR (t.pay_ceiling IS NOT NULL AND s.salary_mid_annual > t.pay_ceiling)
+"""
+
+TITLE_CODES_WITHOUT_POSTINGS = r"""
+SELECT title_code, title_name FROM title_codes
+WHERE title_code NOT IN (SELECT trim(title_code_no, ' ') FROM postings WHERE title_code_no IS NOT NULL)
+"""
+
+DUPLICATE_POSTING_GROUPS = r"""
+SELECT *, count(*) AS copies FROM postings GROUP BY ALL HAVING count(*) >= 2
+"""
+
+_CHECKS = r"""
+  list_filter([
+    CASE WHEN NOT coalesce(regexp_full_match(job_id, '[0-9]{1,18}'), false) THEN 'bad_job_id' END,
+    CASE WHEN NOT coalesce(lo > 0 AND hi > 0, false) THEN 'bad_salary' END,
+    CASE WHEN coalesce(lo > hi, false) THEN 'inverted_salary' END,
+    CASE WHEN NOT coalesce(lower(trim(salary_frequency, ' ')) IN ('annual', 'hourly', 'daily'), false) THEN 'bad_frequency' END,
+    CASE WHEN TRY_CAST(regexp_extract(posting_date, '^ *(\d{4}-\d{1,2}-\d{1,2})(?:[^0-9]|$)', 1) AS DATE) IS NULL THEN 'bad_posting_date' END
+  ], lambda x: x IS NOT NULL)
+"""
+
+_CHECKED = r"""
+checked AS (
+  SELECT * EXCLUDE (lo, hi, f, t), """ + _CHECKS + r""" AS reasons FROM (
+    SELECT *,
+      CASE WHEN isfinite(f) THEN f END AS lo,
+      CASE WHEN isfinite(t) THEN t END AS hi
+    FROM (
+      SELECT *,
+        TRY_CAST(replace(replace(salary_range_from, '$', ''), ',', '') AS DOUBLE) AS f,
+        TRY_CAST(replace(replace(salary_range_to, '$', ''), ',', '') AS DOUBLE) AS t
+      FROM postings
+    )
+  )
+)
+"""
+
+POSTING_QUARANTINE = "WITH " + _CHECKED + " SELECT * FROM checked WHERE len(reasons) > 0"
+
+VALID_POSTINGS = "WITH " + _CHECKED + " SELECT * EXCLUDE (reasons) FROM checked WHERE len(reasons) = 0"
+
+# Final tie-break between records equal on every ranking key: their values,
+# compared column by column with NULL lowest (either record may win; this picks one).
+_RECORD_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in [
+        "job_id", "agency", "posting_type", "num_of_positions", "business_title",
+        "civil_service_title", "title_classification", "title_code_no", "level", "job_category",
+        "full_time_part_time_indicator", "career_level", "salary_range_from", "salary_range_to",
+        "salary_frequency", "work_location", "division_work_unit", "job_description",
+        "minimum_qual_requirements", "preferred_skills", "additional_information", "to_apply",
+        "hours_shift", "work_location_1", "recruitment_contact", "residency_requirement",
+        "posting_date", "post_until", "posting_updated", "process_date",
+    ]
+)
+
+# Records of both tables in winner order (see current_postings_merge).
+_RECORDS = r"""
+records AS (
+  SELECT *, 0 AS feed, CAST(NULL AS TIMESTAMPTZ) AS received_at FROM postings
+  UNION ALL
+  SELECT * EXCLUDE (received_at), 1 AS feed, received_at FROM posting_updates
+),
+keyed AS (
+  SELECT *,
+    TRY_STRPTIME(substr(posting_updated, 1, 19), '%Y-%m-%dT%H:%M:%S') AS ts,
+    TRY_STRPTIME(substr(process_date, 1, 19), '%Y-%m-%dT%H:%M:%S') AS pts
+  FROM records
+)
+"""
+
+CURRENT_POSTINGS_MERGE = "WITH " + _RECORDS + r"""
+SELECT * EXCLUDE (feed, received_at, ts, pts, rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY job_id, posting_type
+    ORDER BY ts DESC NULLS LAST, pts DESC NULLS LAST, feed DESC, received_at DESC NULLS LAST,
+      """ + _RECORD_ORDER + """) AS rn
+  FROM keyed
+) WHERE rn = 1
+"""
+
+STALE_UPDATES = "WITH " + _RECORDS + r""",
+latest AS (
+  SELECT job_id, posting_type, max(ts) AS current_time FROM keyed WHERE feed = 0 GROUP BY ALL
+)
+SELECT k.job_id, k.posting_type, k.ts AS update_time, l.current_time, k.received_at
+FROM keyed k JOIN latest l
+  ON l.job_id = k.job_id AND l.posting_type IS NOT DISTINCT FROM k.posting_type
+WHERE k.feed = 1 AND k.ts < l.current_time
+"""
+
+LATE_UPDATE_REPORT = r"""
+WITH d AS (
+  SELECT TRY_CAST(regexp_extract(process_date, '^ *(\d{4}-\d{1,2}-\d{1,2})(?:[^0-9]|$)', 1) AS DATE) AS process_date,
+    received_at FROM posting_updates
+),
+x AS (
+  SELECT process_date,
+    (epoch(received_at) - epoch(CAST(process_date AS TIMESTAMP))) / 3600.0 AS delay_hours
+  FROM d
+)
+SELECT process_date, count(*) AS records, count(*) FILTER (WHERE delay_hours > 48) AS late_records,
+  max(delay_hours) AS max_delay_hours
+FROM x GROUP BY process_date
+"""
+
+MISSING_COUNTS = r"""
+UNPIVOT (
+  SELECT
+""" + ",\n".join(
+    f"    count(*) FILTER (WHERE {c} IS NULL OR trim(CAST({c} AS VARCHAR), ' ') = '') AS {c}"
+    for c in [
+        "job_id", "agency", "posting_type", "num_of_positions", "business_title",
+        "civil_service_title", "title_classification", "title_code_no", "level", "job_category",
+        "full_time_part_time_indicator", "career_level", "salary_range_from", "salary_range_to",
+        "salary_frequency", "work_location", "division_work_unit", "job_description",
+        "minimum_qual_requirements", "preferred_skills", "additional_information", "to_apply",
+        "hours_shift", "work_location_1", "recruitment_contact", "residency_requirement",
+        "posting_date", "post_until", "posting_updated", "process_date",
+    ]
+) + r"""
+  FROM postings
+) ON COLUMNS(*) INTO NAME column_name VALUE missing_count
+"""

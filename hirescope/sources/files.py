@@ -83,12 +83,12 @@ def count_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for this run under the shared checkpoint folder.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for tables and checkpoints this library writes.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory), which a cluster points at shared storage. Only a local session
-    without one gets a folder created on the local machine.
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint directory),
+    which a cluster points at shared storage. Only a local session without one
+    gets a folder created on the local machine.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -104,4 +104,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
         base = tempfile.mkdtemp(prefix="hirescope-")
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/hirescope/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{base.rstrip('/')}/hirescope"
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's intermediate data, under the shared root."""
+    return f"{shared_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def table_root(spark: SparkSession, name: str) -> str:
+    """The stable folder of a table this library maintains across runs."""
+    return f"{shared_root(spark)}/tables/{name}"

@@ -40,6 +40,34 @@ PAIRS = [
         "degree_ladder",
         "top_agencies_by_best_posting",
         "top_agencies_by_recent_salary",
+        "postings_per_month",
+        "salary_band_by_category",
+        "agency_category_rollup",
+        "salary_percentiles_by_category",
+        "salary_outliers_iqr",
+        "positions_by_agency",
+        "full_time_share_by_category",
+        "salary_histogram",
+        "salary_yoy_by_category",
+        "agency_pay_rank_in_category",
+        "internal_external_pay_gap",
+        "skill_mention_counts",
+        "skill_pair_counts",
+        "skill_salary_premium",
+        "description_term_document_frequency",
+        "top_terms_per_category",
+        "open_postings_by_day",
+        "rolling_90day_agency_postings",
+        "agency_name_resolution",
+        "title_pay_outliers",
+        "title_codes_without_postings",
+        "duplicate_posting_groups",
+        "posting_quarantine",
+        "valid_postings",
+        "current_postings_merge",
+        "stale_updates",
+        "late_update_report",
+        "missing_counts",
     ]
 ]
 
