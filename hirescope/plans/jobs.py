@@ -22,10 +22,12 @@ from hirescope.operators import (
     profiling,
     quality,
     quantiles,
+    sampling,
     skills,
     terms,
     versions,
 )
+from hirescope.plans import etl, report
 from hirescope.plans.analysis import analysis_table as _analysis_table
 from hirescope.plans.analysis import salaried_table as _salaried_table
 from hirescope.schema import DATE_COLUMNS, PROCESSED_TEXT_COLUMNS, SALARY_COLUMNS
@@ -372,13 +374,14 @@ def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def description_term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings using each description word, and its total occurrences."""
-    return terms.term_document_frequency(tables.postings(spark, tables_dir))
+    text = tables.spread(tables.postings(spark, tables_dir).select("job_description"))
+    return terms.term_document_frequency(text)
 
 
 def top_terms_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most characteristic description words of each category, by tf-idf."""
-    raw = tables.postings(spark, tables_dir).transform(cleaning.fill_category)
-    return terms.top_terms_per_category(raw)
+    raw = tables.postings(spark, tables_dir).select("job_category", "job_description")
+    return terms.top_terms_per_category(tables.spread(raw.transform(cleaning.fill_category)))
 
 
 # ---------------------------------------------------------------- calendar
@@ -485,3 +488,32 @@ def stale_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late feed records arrive after their export day."""
     return versions.late_update_report(tables.posting_updates(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- processed table writers
+
+
+def processed_postings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The processed table written partitioned by posting year; rows per partition."""
+    out = files.table_root(spark, "processed_postings_by_year")
+    return etl.write_by_year(tables.postings(spark, tables_dir), out)
+
+
+def daily_feed_partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed day loaded into the processed feed table; rows per day partition."""
+    out = files.table_root(spark, "processed_feed_by_day")
+    return etl.load_feed_days(tables.posting_updates(spark, tables_dir), out)
+
+
+# ---------------------------------------------------------------- report and sample
+
+
+def hiring_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six hiring and pay metrics as one long table."""
+    return report.hiring_kpi_report(tables.postings(spark, tables_dir))
+
+
+def stratified_posting_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About 10% of the raw rows of every job category, for manual review."""
+    raw = tables.postings(spark, tables_dir)
+    return sampling.stratified_sample(raw, fraction=0.1)

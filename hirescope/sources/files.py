@@ -54,6 +54,8 @@ def write_postings_csv(df: DataFrame, path: str) -> None:
         df.write.mode("overwrite")
         .options(**CSV_OPTIONS)
         .option("quoteAll", "false")
+        .option("nullValue", "")
+        .option("emptyValue", "")
         .option("lineSep", "\n")
         .csv(path)
     )
