@@ -584,3 +584,41 @@ UNPIVOT (
   FROM postings
 ) ON COLUMNS(*) INTO NAME column_name VALUE missing_count
 """
+
+# The streaming upsert ends in exactly the batch merge's table.
+CURRENT_POSTINGS_STREAM = CURRENT_POSTINGS_MERGE
+
+STREAM_UPDATE_QUARANTINE = r"""
+WITH checked AS (
+  SELECT * EXCLUDE (lo, hi, f, t), """ + _CHECKS + r""" AS reasons FROM (
+    SELECT *,
+      CASE WHEN isfinite(f) THEN f END AS lo,
+      CASE WHEN isfinite(t) THEN t END AS hi
+    FROM (
+      SELECT *,
+        TRY_CAST(replace(replace(salary_range_from, '$', ''), ',', '') AS DOUBLE) AS f,
+        TRY_CAST(replace(replace(salary_range_to, '$', ''), ',', '') AS DOUBLE) AS t
+      FROM posting_updates
+    )
+  )
+)
+SELECT * FROM checked WHERE len(reasons) > 0
+"""
+
+STREAM_AGENCY_DAILY_UPDATES = r"""
+WITH e AS (
+  SELECT nullif(trim(agency, ' '), '') AS agency,
+    TRY_STRPTIME(substr(posting_updated, 1, 19), '%Y-%m-%dT%H:%M:%S') AS event_time,
+    received_at
+  FROM posting_updates
+),
+w AS (
+  SELECT agency, date_trunc('day', event_time) AS window_start,
+    date_trunc('day', event_time) + INTERVAL 1 DAY AS window_end, received_at
+  FROM e WHERE event_time IS NOT NULL
+)
+SELECT agency, window_start, window_end, count(*) AS updates
+FROM w
+WHERE received_at <= CAST(window_end AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 3 DAY
+GROUP BY ALL
+"""
