@@ -23,6 +23,7 @@ from hirescope.operators import (
     quality,
     quantiles,
     sampling,
+    similarity,
     skills,
     terms,
     versions,
@@ -517,3 +518,18 @@ def stratified_posting_sample(spark: SparkSession, tables_dir: str) -> DataFrame
     """About 10% of the raw rows of every job category, for manual review."""
     raw = tables.postings(spark, tables_dir)
     return sampling.stratified_sample(raw, fraction=0.1)
+
+
+# ---------------------------------------------------------------- description similarity
+
+
+def near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of different jobs whose descriptions are near copies (Jaccard >= 0.8)."""
+    raw = tables.spread(tables.postings(spark, tables_dir).select("job_id", "job_description"))
+    return similarity.near_duplicate_jobs(raw)
+
+
+def repost_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs grouped into chains that reuse each other's exact description text."""
+    raw = tables.postings(spark, tables_dir).select("job_id", "job_description")
+    return similarity.repost_chains(raw)
