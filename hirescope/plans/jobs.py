@@ -19,6 +19,7 @@ from hirescope.operators import (
     features,
     lookups,
     metrics,
+    models,
     profiling,
     quality,
     quantiles,
@@ -533,3 +534,25 @@ def repost_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs grouped into chains that reuse each other's exact description text."""
     raw = tables.postings(spark, tables_dir).select("job_id", "job_description")
     return similarity.repost_chains(raw)
+
+
+# ---------------------------------------------------------------- models
+
+
+def salary_regression_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted annual pay of the holdout postings from a model fit on the others."""
+    return models.salary_regression(salaried_analysis_table(spark, tables_dir))
+
+
+def category_imputation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories predicted from posting text for holdout postings and uncategorized ones."""
+    raw = tables.postings(spark, tables_dir).select(
+        "job_id", "posting_type", "job_category", "business_title", "civil_service_title", "job_description"
+    )
+    return models.category_imputation(tables.spread(raw.transform(cleaning.fill_category)))
+
+
+def posting_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each posting's description topic, with the terms that characterize the topic."""
+    raw = tables.postings(spark, tables_dir).select("job_id", "posting_type", "business_title", "job_description")
+    return models.topic_clusters(tables.spread(raw))
