@@ -8,14 +8,12 @@ Near duplicates use MinHash with banding (locality-sensitive hashing):
 
 * a description's shingles are its distinct runs of 3 consecutive terms;
 * its signature is, for each of ``bands * rows`` hash functions, the minimum
-  hash over its shingles. It is computed as one grouped ``min`` over the
-  exploded shingles, a code-generated hash aggregate with map-side combining,
-  not as per-element lambdas;
-* two descriptions become candidates when all ``rows`` minima of some band
-  agree. A pair with Jaccard similarity s is found with probability
-  1 - (1 - s^rows)^bands: 99.8% at s = 0.8 with the defaults;
-* every candidate's exact Jaccard similarity is computed from the shingle
-  sets, so reported similarities are exact and false candidates are dropped.
+  over its shingle hashes: one grouped ``min`` per function, a code-generated
+  hash aggregate with map-side combining, not per-element lambdas;
+* two descriptions become candidates when all ``rows`` minima agree in at
+  least two bands (see :func:`candidate_pairs` for the recall this keeps);
+* the candidates' Jaccard similarity is computed exactly on their shingle
+  strings, so reported similarities are exact and false candidates are dropped.
 
 Repost chains are connected components of the job <-> description graph,
 found by min-label propagation: labels flow job -> description -> job until
@@ -74,39 +72,50 @@ def shingle_sets(raw: DataFrame, size: int = 3, text: str = "job_description") -
     return rows.select("did", shingles_of_terms(F.col("__terms"), size).alias("shingles"))
 
 
-def minhash_signatures(shingle_rows: DataFrame, num_hashes: int) -> DataFrame:
-    """``(did, m0 .. m{num_hashes-1})``: per hash function, the minimum over the shingles.
+def band_keys(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``(did, band, key)``: MinHash signatures of ``bands * rows`` hash functions, cut
+    into bands; a band's key hashes its ``rows`` minima.
+
+    The minima are one grouped ``min`` per hash function over the exploded
+    shingle hashes: a code-generated hash aggregate, not per-element lambdas."""
+    n = bands * rows
+    h = explode_array(sets, F.col("hs"), "h", ["did"])
+    sig = h.groupBy("did").agg(*[F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"m{i}") for i in range(n)])
+    per_band = F.array(
+        *[
+            F.struct(
+                F.lit(b).alias("band"),
+                F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("key"),
+            )
+            for b in range(bands)
+        ]
+    )
+    return sig.select("did", F.explode(per_band).alias("bk")).select("did", "bk.band", "bk.key")
+
 
-    One grouped ``min`` per hash function over the exploded shingles: partial
-    minimums are taken map-side, so repeated descriptions cost one row per task."""
-    h = explode_array(shingle_rows, F.col("shingles"), "s", ["did"]).select(
-        "did", F.xxhash64("s").alias("h")
+def candidate_pairs(keys: DataFrame, min_bands: int = 2) -> DataFrame:
+    """``(did_a, did_b)``, ``did_a < did_b``, whose keys agree in at least ``min_bands`` bands.
+
+    Requiring two agreeing bands instead of one keeps nearly all similar pairs
+    (with 20 bands of 6 rows: 98% at similarity 0.8, 99.9% at 0.85) while
+    dropping most of the moderately similar ones that shared boilerplate
+    produces (3.6% instead of 27% at similarity 0.5), before any set is
+    compared. The join emits one small row per agreeing band."""
+    a = keys.select(F.col("did").alias("did_a"), "band", "key")
+    b = keys.select(F.col("did").alias("did_b"), "band", "key")
+    return (
+        a.join(b, ["band", "key"])
+        .where(F.col("did_a") < F.col("did_b"))
+        .groupBy("did_a", "did_b")
+        .agg(F.count(F.lit(1)).alias("bands"))
+        .where(F.col("bands") >= min_bands)
+        .select("did_a", "did_b")
     )
-    mins = [F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"m{i}") for i in range(num_hashes)]
-    return h.groupBy("did").agg(*mins)
-
-
-def candidate_pairs(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Distinct ``(did_a, did_b)``, ``did_a < did_b``, agreeing on every minimum of some band."""
-    keyed = signatures.select(
-        "did",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(b).alias("band"),
-                        F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("key"),
-                    )
-                    for b in range(bands)
-                ]
-            )
-        ).alias("bk"),
-    ).select("did", "bk.band", "bk.key")
-    a = keyed.select(F.col("did").alias("did_a"), "band", "key")
-    b = keyed.select(F.col("did").alias("did_b"), "band", "key")
-    return a.join(b, ["band", "key"]).where(F.col("did_a") < F.col("did_b")).select(
-        "did_a", "did_b"
-    ).distinct()
+
+
+def _jaccard(a: str, b: str) -> Column:
+    inter = F.size(F.array_intersect(a, b))
+    return inter.cast("double") / (F.size(a) + F.size(b) - inter).cast("double")
 
 
 def near_duplicate_jobs(
@@ -114,18 +123,41 @@ def near_duplicate_jobs(
     threshold: float = 0.8,
     bands: int = 20,
     rows_per_band: int = 6,
+    min_bands: int = 2,
     job: str = "job_id",
     text: str = "job_description",
 ) -> DataFrame:
     """Pairs of different jobs whose descriptions have Jaccard similarity >= ``threshold``:
     ``(job_a, job_b, similarity)`` with ``job_a`` the numerically smaller id and the
-    similarity the largest over the two jobs' descriptions."""
-    signatures = minhash_signatures(shingle_sets(raw, text=text), bands * rows_per_band)
-    members = description_members(raw, job, text).join(signatures.select("did"), "did", "left_semi")
-    cands = candidate_pairs(signatures, bands, rows_per_band)
-    # Exact sets only for descriptions that are candidates: re-tokenize those texts.
+    similarity the largest over the two jobs' descriptions.
+
+    Descriptions are tokenized once, into a reliable checkpoint of per-row
+    shingle hashes that feeds both the job membership and the signatures (and
+    that a lost executor recomputes from, instead of from the raw text). Only
+    the candidate descriptions are tokenized again, as strings, for the exact
+    similarity that is reported.
+    """
+    per_row = (
+        raw.where(F.col(text).isNotNull())
+        .select(
+            F.sha2(F.col(text), 256).alias("did"),
+            F.col(job).alias("job_id"),
+            terms(F.col(text)).alias("__terms"),
+        )
+        .select("did", "job_id", shingles_of_terms(F.col("__terms")).alias("shingles"))
+        .select(
+            "did",
+            "job_id",
+            F.array_sort(F.transform(F.col("shingles"), lambda x: F.xxhash64(x))).alias("hs"),
+        )
+        .checkpoint()
+    )
+    usable = per_row.where(F.size("hs") > 0)
+    members = usable.select("did", "job_id").distinct()
+    sets = usable.select("did", "hs").distinct()
+    cands = candidate_pairs(band_keys(sets, bands, rows_per_band), min_bands)
     involved = cands.select(F.col("did_a").alias("did")).union(cands.select(F.col("did_b").alias("did")))
-    texts = (
+    exact_sets = (
         raw.where(F.col(text).isNotNull())
         .select(F.sha2(F.col(text), 256).alias("did"), F.col(text).alias("t"))
         .join(involved.distinct(), "did", "left_semi")
@@ -133,13 +165,11 @@ def near_duplicate_jobs(
         .select("did", terms(F.col("t")).alias("__terms"))
         .select("did", shingles_of_terms(F.col("__terms")).alias("shingles"))
     )
-    sa = texts.select(F.col("did").alias("did_a"), F.col("shingles").alias("sa"))
-    sb = texts.select(F.col("did").alias("did_b"), F.col("shingles").alias("sb"))
-    inter = F.size(F.array_intersect("sa", "sb"))
-    union = F.size("sa") + F.size("sb") - inter
+    sa = exact_sets.select(F.col("did").alias("did_a"), F.col("shingles").alias("sa"))
+    sb = exact_sets.select(F.col("did").alias("did_b"), F.col("shingles").alias("sb"))
     similar = (
         cands.join(sa, "did_a").join(sb, "did_b")
-        .select("did_a", "did_b", (inter.cast("double") / union.cast("double")).alias("similarity"))
+        .select("did_a", "did_b", _jaccard("sa", "sb").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
     ma = members.select(F.col("did").alias("did_a"), F.col("job_id").alias("j1"))
