@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.plans.analysis import processed_table
-from hirescope.sources.files import read_postings_csv
+from hirescope.sources.files import count_parquet, read_postings_csv, save_parquet
 
 
 class RowCountMismatch(RuntimeError):
@@ -31,20 +31,26 @@ def _write_observed(df: DataFrame, writer_fn, name: str) -> int:
 
 
 def run_processed_etl(
-    spark: SparkSession, csv_path: str, output_path: str, multi_line: bool = True
+    spark: SparkSession,
+    csv_path: str,
+    output_path: str,
+    multi_line: bool = True,
+    n_files: int | None = None,
 ) -> DataFrame:
     """Read the raw CSV export, build the processed table, overwrite ``output_path`` with
     it as Parquet, read it back and check the row count. Returns the table read back.
 
-    A collision of sanitized column names raises ``ValueError`` before anything is written.
+    ``n_files`` caps the number of output files (a coalesce of the last stage);
+    by default every task writes its own file. A collision of sanitized column
+    names raises ``ValueError`` before anything is written.
     """
     raw = read_postings_csv(spark, csv_path, multi_line=multi_line)
     table = processed_table(raw)
     written = _write_observed(
-        table, lambda d: d.write.mode("overwrite").parquet(output_path), "processed_rows"
+        table, lambda d: save_parquet(d, output_path, n_files=n_files), "processed_rows"
     )
     back = spark.read.parquet(output_path)
-    stored = back.count()
+    stored = count_parquet(spark, output_path).first()["row_count"]
     if stored != written:
         raise RowCountMismatch(f"read {written} rows but {output_path} holds {stored}")
     return back
