@@ -622,3 +622,95 @@ FROM w
 WHERE received_at <= CAST(window_end AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 3 DAY
 GROUP BY ALL
 """
+
+SANITIZED_COLUMN_NAMES = r"""
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+  trim(regexp_replace(regexp_replace(replace(column_name, '#', 'num'), '[^a-zA-Z0-9_]', '_', 'g'), '_+', '_', 'g'), '_')
+    AS sanitized_name
+FROM information_schema.columns WHERE table_name = 'postings'
+"""
+
+_RAW_LIST = [
+    "job_id", "agency", "posting_type", "num_of_positions", "business_title",
+    "civil_service_title", "title_classification", "title_code_no", "level", "job_category",
+    "full_time_part_time_indicator", "career_level", "salary_range_from", "salary_range_to",
+    "salary_frequency", "work_location", "division_work_unit", "job_description",
+    "minimum_qual_requirements", "preferred_skills", "additional_information", "to_apply",
+    "hours_shift", "work_location_1", "recruitment_contact", "residency_requirement",
+    "posting_date", "post_until", "posting_updated", "process_date",
+]
+
+POSTINGS_QUALITY_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, count(*) AS row_count,
+  count(*) FILTER (WHERE {c} IS NULL OR trim({c}, ' ') = '') AS missing_count,
+  count(DISTINCT coalesce({c}, chr(0) || 'null')) AS distinct_count FROM postings"""
+    for i, c in enumerate(_RAW_LIST)
+)
+
+# Versions: distinct records of both tables; an export record ranks as such,
+# otherwise as a feed record with its earliest arrival. Ascending winner order,
+# NULL lowest, ties by the record values (NULL lowest).
+_VERSIONS = _RECORDS + r""",
+versions AS (
+  SELECT """ + ", ".join(_RAW_LIST) + r""", min(feed) AS feed, min(received_at) AS first_received,
+    any_value(ts) AS ts, any_value(pts) AS pts
+  FROM keyed GROUP BY """ + ", ".join(_RAW_LIST) + r"""
+),
+ordered AS (
+  SELECT *, row_number() OVER w AS version_no, lead(ts) OVER w AS valid_to,
+    lead(1) OVER w IS NULL AS is_current
+  FROM versions
+  WINDOW w AS (PARTITION BY job_id, posting_type ORDER BY ts ASC NULLS FIRST, pts ASC NULLS FIRST, feed,
+    CASE WHEN feed = 1 THEN first_received END ASC NULLS FIRST, """ + ", ".join(
+    f"{c} ASC NULLS FIRST" for c in _RAW_LIST) + r""")
+),
+history AS (
+  SELECT job_id, posting_type, CAST(version_no AS INTEGER) AS version_no, ts AS valid_from, valid_to,
+    is_current, process_date,
+    (CASE WHEN isfinite(f) THEN f END * factor + CASE WHEN isfinite(t) THEN t END * factor) / 2.0 AS salary_mid_annual
+  FROM (
+    SELECT *,
+      TRY_CAST(replace(replace(salary_range_from, '$', ''), ',', '') AS DOUBLE) AS f,
+      TRY_CAST(replace(replace(salary_range_to, '$', ''), ',', '') AS DOUBLE) AS t,
+      CASE
+        WHEN contains(lower(nullif(trim(salary_frequency, ' '), '')), 'hour') THEN 2080.0
+        WHEN contains(lower(nullif(trim(salary_frequency, ' '), '')), 'day')
+          OR contains(lower(nullif(trim(salary_frequency, ' '), '')), 'daily') THEN 260.0
+        ELSE 1.0
+      END AS factor
+    FROM ordered
+  )
+)
+"""
+
+POSTING_VERSION_HISTORY = "WITH " + _VERSIONS + " SELECT * FROM history"
+
+SALARY_CHANGE_EVENTS = "WITH " + _VERSIONS + r"""
+SELECT job_id, posting_type, version_no, old_salary, new_salary, changed_at FROM (
+  SELECT job_id, posting_type, version_no,
+    lag(salary_mid_annual) OVER (PARTITION BY job_id, posting_type ORDER BY version_no) AS old_salary,
+    salary_mid_annual AS new_salary, valid_from AS changed_at
+  FROM history
+) WHERE version_no >= 2 AND old_salary IS DISTINCT FROM new_salary
+"""
+
+MERGE_CHANGE_LOG = "WITH " + _RECORDS + r""",
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY job_id, posting_type
+      ORDER BY ts DESC NULLS LAST, pts DESC NULLS LAST, feed DESC, received_at DESC NULLS LAST, """ + _RECORD_ORDER + r""") AS rn_all,
+    CASE WHEN feed = 0 THEN row_number() OVER (PARTITION BY job_id, posting_type, feed
+      ORDER BY ts DESC NULLS LAST, pts DESC NULLS LAST, """ + _RECORD_ORDER + r""") END AS rn_export
+  FROM keyed
+),
+merged AS (SELECT * FROM ranked WHERE rn_all = 1),
+exported AS (SELECT * FROM ranked WHERE rn_export = 1),
+touched AS (SELECT job_id, posting_type, count(*) AS feed_records FROM keyed WHERE feed = 1 GROUP BY ALL)
+SELECT t.job_id, t.posting_type, t.feed_records,
+  CASE WHEN e.job_id IS NULL THEN 'inserted'
+       WHEN """ + " AND ".join(f"m.{c} IS NOT DISTINCT FROM e.{c}" for c in _RAW_LIST) + r""" THEN 'unchanged'
+       ELSE 'updated' END AS change
+FROM touched t
+JOIN merged m ON m.job_id = t.job_id AND m.posting_type IS NOT DISTINCT FROM t.posting_type
+LEFT JOIN exported e ON e.job_id = t.job_id AND e.posting_type IS NOT DISTINCT FROM t.posting_type
+"""

@@ -68,6 +68,11 @@ PAIRS = [
         "stale_updates",
         "late_update_report",
         "missing_counts",
+        "sanitized_column_names",
+        "postings_quality_profile",
+        "posting_version_history",
+        "salary_change_events",
+        "merge_change_log",
     ]
 ]
 
