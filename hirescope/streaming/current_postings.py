@@ -6,14 +6,17 @@ batch's records and the table's records compete per posting, and the maximum
 wins. That maximum is associative and idempotent, so the final table does not
 depend on batch boundaries, arrival disorder or repeated deliveries.
 
-The table keeps each record's feed flag and ``received_at`` next to its 30 raw
-values, since both take part in the winner order of later batches. Each batch
-publishes a complete snapshot numbered ``batch_id + 1`` (the initial state is
-snapshot 0); a batch replayed after a restart finds its snapshot already
-complete and does nothing, so no record is lost or applied twice.
+Layout: the table is hash-partitioned by posting into ``buckets`` folders.
+A micro-batch rewrites only the buckets its records fall into, so its cost
+follows the batch, not the table. Which folder holds each bucket's current
+rows is recorded in a manifest (one row per bucket), published as a complete
+snapshot numbered ``batch_id + 1`` after the data is written (the initial
+state is manifest 0). Readers follow the latest complete manifest, so they
+never see a half-written batch; a batch replayed after a restart finds its
+manifest complete and does nothing, so no record is lost or applied twice.
 
-Each batch rewrites the table; for very large tables the same upsert can be
-pointed at a table format with row-level MERGE.
+The table keeps each record's feed flag and ``received_at`` next to its 30 raw
+values, since both take part in the winner order of later batches.
 """
 
 from __future__ import annotations
@@ -27,29 +30,89 @@ from hirescope.schema import POSTING_KEY, RAW_COLUMNS
 from hirescope.sources import snapshots
 
 STATE_COLUMNS = RAW_COLUMNS + ["__feed", "received_at"]
+MANIFEST_SCHEMA = "bucket int, path string, buckets int"
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(*POSTING_KEY), F.lit(buckets)).cast("int")
 
 
 def _winners_with_tags(records: DataFrame) -> DataFrame:
     key = versions.winner_key(F.col("__feed"), F.col("received_at"))
     best = records.groupBy(*POSTING_KEY).agg(F.max(key).alias("w"))
-    return best.select("w.rec.*", F.col("w.feed").alias("__feed"), F.col("w.received_at").alias("received_at"))
+    return best.select(
+        "w.rec.*", F.col("w.feed").alias("__feed"), F.col("w.received_at").alias("received_at")
+    )
+
 
+def _write_buckets(state: DataFrame, folder: str, buckets: int) -> list[int]:
+    """Write rows into ``folder/b=<bucket>`` folders; return the buckets written."""
+    state.select(*STATE_COLUMNS, _bucket(buckets).alias("b")).write.mode("overwrite").partitionBy(
+        "b"
+    ).parquet(folder)
+    return sorted(int(v) for v in snapshots.partition_values(state.sparkSession, folder, "b"))
 
-def initialize(export: DataFrame, table_root: str) -> str:
-    """Publish the export's current records as snapshot 0 (kept if already there)."""
+
+def _manifest(spark: SparkSession, table_root: str) -> list:
+    """Current (bucket, path, buckets) rows; bounded by the bucket count."""
+    return snapshots.read_current(spark, f"{table_root}/manifest").collect()
+
+
+def initialize(export: DataFrame, table_root: str, buckets: int = 64) -> None:
+    """Publish the export's current records as the initial state (kept if already there)."""
+    spark = export.sparkSession
+    if 0 in snapshots.published_versions(spark, f"{table_root}/manifest"):
+        return
     state = _winners_with_tags(versions.tagged_records(export, None))
-    return snapshots.publish_snapshot(state.select(*STATE_COLUMNS), table_root, version=0)
+    folder = f"{table_root}/data/v=0"
+    written = _write_buckets(state, folder, buckets)
+    rows = [(b, f"{folder}/b={b}", buckets) for b in written]
+    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+    snapshots.publish_snapshot(manifest, f"{table_root}/manifest", version=0)
 
 
 def upsert_batch(spark: SparkSession, table_root: str, batch: DataFrame, batch_id: int) -> None:
-    """Upsert one micro-batch of feed records into the table at ``table_root``."""
+    """Upsert one micro-batch of feed records into the buckets it touches."""
     target = batch_id + 1
-    if target in snapshots.published_versions(spark, table_root):
+    if target in snapshots.published_versions(spark, f"{table_root}/manifest"):
+        return
+    current = _manifest(spark, table_root)
+    entries = {r["bucket"]: r["path"] for r in current}
+    buckets = current[0]["buckets"] if current else 64
+    feed = versions.tagged_records(None, batch).persist()
+    touched = [r["b"] for r in feed.select(_bucket(buckets).alias("b")).distinct().collect()]
+    if not touched:
+        feed.unpersist()
+        manifest = spark.createDataFrame(
+            [(b, p, buckets) for b, p in entries.items()], MANIFEST_SCHEMA
+        ).coalesce(1)
+        snapshots.publish_snapshot(manifest, f"{table_root}/manifest", version=target)
         return
-    state = snapshots.read_current(spark, table_root)
-    feed = versions.tagged_records(None, batch)
-    merged = _winners_with_tags(state.select(*STATE_COLUMNS).unionByName(feed))
-    snapshots.publish_snapshot(merged.select(*STATE_COLUMNS), table_root, version=target)
+    old_paths = [entries[b] for b in touched if b in entries]
+    parts = [feed]
+    if old_paths:
+        parts.append(spark.read.schema(_state_schema(spark)).parquet(*old_paths).select(*STATE_COLUMNS))
+    merged = _winners_with_tags(parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0])
+    folder = f"{table_root}/data/v={target}"
+    written = _write_buckets(merged.select(*STATE_COLUMNS), folder, buckets)
+    feed.unpersist()
+    for b in written:
+        entries[b] = f"{folder}/b={b}"
+    manifest = spark.createDataFrame(
+        [(b, p, buckets) for b, p in sorted(entries.items())], MANIFEST_SCHEMA
+    ).coalesce(1)
+    snapshots.publish_snapshot(manifest, f"{table_root}/manifest", version=target)
+
+
+def _state_schema(spark: SparkSession):
+    from pyspark.sql import types as T
+
+    fields = [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS]
+    fields += [
+        T.StructField("__feed", T.IntegerType(), True),
+        T.StructField("received_at", T.TimestampType(), True),
+    ]
+    return T.StructType(fields)
 
 
 def start_current_postings(
@@ -59,9 +122,10 @@ def start_current_postings(
     table_root: str,
     checkpoint_path: str,
     available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Load the export as the initial state, then upsert every feed micro-batch."""
-    initialize(export, table_root)
+    initialize(export, table_root, buckets)
     writer = (
         feed_stream.writeStream.foreachBatch(
             lambda batch, batch_id: upsert_batch(spark, table_root, batch, batch_id)
@@ -74,4 +138,7 @@ def start_current_postings(
 
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current postings: 30 raw values per posting."""
-    return snapshots.read_current(spark, table_root).select(*RAW_COLUMNS)
+    paths = [r["path"] for r in _manifest(spark, table_root)]
+    if not paths:
+        return spark.createDataFrame([], _state_schema(spark)).select(*RAW_COLUMNS)
+    return spark.read.schema(_state_schema(spark)).parquet(*paths).select(*RAW_COLUMNS)

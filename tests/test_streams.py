@@ -80,3 +80,23 @@ def test_agency_daily_stream_batches_do_not_matter(spark, split_feed, tmp_path):
     expected = duck_rows(tables_dir("sf0.01"), jobs_sql.STREAM_AGENCY_DAILY_UPDATES)
     assert_same_rows(got.collect(), expected, "daily")
     assert got.where(F.col("updates") <= 0).count() == 0
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    from hirescope.sources import snapshots
+
+    where = tables_dir("sf0.01")
+    root = str(tmp_path / "t")
+    export = tables.postings(spark, where)
+    current_postings.initialize(export, root, buckets=16)
+    feed = tables.posting_updates(spark, where)
+    one = feed.orderBy("received_at").limit(1)
+    current_postings.upsert_batch(spark, root, one, 0)
+    assert len(snapshots.partition_values(spark, f"{root}/data/v=1", "b")) == 1
+    manifest = snapshots.read_current(spark, f"{root}/manifest").collect()
+    assert len({r["bucket"] for r in manifest}) == len(manifest) <= 16
+    # Replaying the same batch id leaves the published state as it is.
+    current_postings.upsert_batch(spark, root, feed, 0)
+    expected = versions.merge_current(export, one)
+    got = current_postings.current_table(spark, root)
+    assert_same_rows(got.collect(), expected.collect(), "one-record batch")
