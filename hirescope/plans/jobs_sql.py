@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in :mod:`hirescope.plans.jobs`, in DuckDB's dialect.
+"""SQL statements of what the jobs in :mod:`hirescope.plans.jobs` return, in DuckDB's dialect.
 
 Each constant states what one job returns, over the tables registered as views
 under their own names (``postings``, ``posting_updates``, ``agencies``,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL run in DuckDB.
+"""Every job with a SQL statement of its result returns the same rows as that SQL run in DuckDB.
 
 Rows are compared as multisets (order-free); doubles to nine significant digits.
 Order is asserted separately in the operator tests where it is part of a result.
