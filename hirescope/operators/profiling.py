@@ -55,10 +55,10 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: ``position``, ``row_count``, ``missing_count`` and ``distinct_count``.
 
-    The table is unpivoted into ``(position, value)`` pairs and aggregated by
-    pair, so distinct values are counted exactly with map-side combining (a
-    value held by a third of the rows is reduced before the shuffle), then
-    summed per column. One scan of the input; two small shuffles.
+    The table is unpivoted into ``(position, value key)`` pairs and aggregated
+    by pair, so distinct values are counted with map-side combining (a value
+    held by a third of the rows is reduced before the shuffle), then summed per
+    column. One scan of the input; two small shuffles.
     """
     names = df.columns
     cells = F.explode(
@@ -72,13 +72,23 @@ def column_profile(df: DataFrame) -> DataFrame:
             ]
         )
     )
+    # A cell travels as a short key: values up to 32 characters as themselves,
+    # longer ones as their SHA-256 digest (tagged, so a key never equals another
+    # kind of key). Long free text thus costs ~70 bytes per cell in the shuffle,
+    # and distinct keys correspond one-to-one to distinct values barring a
+    # SHA-256 collision. Missing is decided on the value before hashing.
+    v = F.col("cell.value")
+    key = F.when(F.length(v) <= 32, F.concat(F.lit("v"), v)).otherwise(
+        F.concat(F.lit("h"), F.sha2(v, 256))
+    )
+    missing_cell = v.isNull() | (F.trim(v) == F.lit(""))
     per_value = (
         df.select(cells.alias("cell"))
-        .select("cell.position", "cell.value")
-        .groupBy("position", "value")
+        .select("cell.position", key.alias("key"), missing_cell.alias("missing"))
+        .groupBy("position", "key", "missing")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    missing = F.col("value").isNull() | (F.trim(F.col("value")) == F.lit(""))
+    missing = F.col("missing")
     per_column = per_value.groupBy("position").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(missing, F.col("n")).otherwise(F.lit(0))).alias("missing_count"),

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions import parsing
 from hirescope.functions.text import explode_array, terms
+from hirescope.sources.files import ensure_checkpoint_dir
 
 
 def _job_order(job: str) -> Column:
@@ -137,6 +138,7 @@ def near_duplicate_jobs(
     the candidate descriptions are tokenized again, as strings, for the exact
     similarity that is reported.
     """
+    ensure_checkpoint_dir(raw.sparkSession)
     per_row = (
         raw.where(F.col(text).isNotNull())
         .select(
@@ -202,6 +204,7 @@ def repost_chains(
     linked through identical descriptions; ``chain_id`` is the chain's smallest job id
     (as a number). Only descriptions used by two or more jobs can link anything, so
     the graph is first restricted to them."""
+    ensure_checkpoint_dir(raw.sparkSession)
     members = description_members(raw, job, text)
     shared = members.groupBy("did").agg(F.count(F.lit(1)).alias("jobs")).where(F.col("jobs") >= 2)
     edges = members.join(shared.select("did"), "did", "left_semi").select(

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from hirescope.operators import cleaning, metrics
 from hirescope.plans.analysis import analysis_table
+from hirescope.sources.files import ensure_checkpoint_dir
 
 REPORT_COLUMNS = [
     "job_category",
@@ -56,6 +57,7 @@ def _ranked(df: DataFrame, kpi: str, order: list, **cols) -> DataFrame:
 
 def hiring_kpi_report(raw: DataFrame, eager: bool = True) -> DataFrame:
     """All six hiring and pay metrics as one long table (see the module docstring)."""
+    ensure_checkpoint_dir(raw.sparkSession)
     base = analysis_table(raw).select(*REPORT_COLUMNS).checkpoint(eager=eager)
     salaried = base.transform(cleaning.valid_salary)
 

@@ -85,6 +85,23 @@ def count_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write to the session's shared checkpoint folder.
+
+    Reliable checkpoints go to the context's checkpoint directory; when only the
+    ``spark.checkpoint.dir`` setting is present (set after the context started),
+    the directory is taken from it. Nothing is changed when one is already set.
+    """
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        spark.sparkContext.setCheckpointDir(base)
+    else:
+        shared_root(spark)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints this library writes.
 
