@@ -23,6 +23,52 @@ def _unique_matches(names: DataFrame) -> DataFrame:
     )
 
 
+def _directory_lookups(agencies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    by_name = _unique_matches(
+        agencies.select(normal_name("agency_name").alias("norm"), "agency_id")
+    ).select(F.col("norm"), F.col("n_agencies").alias("name_n"), F.col("agency_id").alias("name_id"))
+    by_alias = _unique_matches(
+        agencies.select(F.explode("aliases").alias("alias"), "agency_id").select(
+            normal_name("alias").alias("norm"), "agency_id"
+        )
+    ).select(F.col("norm"), F.col("n_agencies").alias("alias_n"), F.col("agency_id").alias("alias_id"))
+    return by_name, by_alias
+
+
+def resolve_agency(df: DataFrame, agencies: DataFrame, column: str = "agency") -> DataFrame:
+    """Add ``agency_id``: the directory agency a spelling resolves to by a unique name
+    or, failing that, a unique alias match of its normal form; NULL otherwise."""
+    by_name, by_alias = _directory_lookups(agencies)
+    keyed = df.withColumn("__norm", F.nullif(normal_name(column), F.lit("")))
+    joined = keyed.join(by_name, keyed["__norm"] == by_name["norm"], "left").drop("norm")
+    joined = joined.join(by_alias, joined["__norm"] == by_alias["norm"], "left").drop("norm")
+    agency_id = F.when(F.col("name_n") == 1, F.col("name_id")).when(
+        F.col("name_n").isNull() & (F.col("alias_n") == 1), F.col("alias_id")
+    )
+    return joined.withColumn("agency_id", agency_id.cast("bigint")).drop(
+        "__norm", "name_n", "name_id", "alias_n", "alias_id"
+    )
+
+
+def resolved_agency_salary(salaried: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Average salary per directory agency after resolving raw spellings.
+
+    ``(agency_id, agency_name, avg_salary, posting_count, spellings)``; rows whose
+    agency does not resolve (no match, ambiguous, missing) form the group with
+    NULL id and name. ``spellings`` counts the distinct cleaned spellings merged.
+    """
+    rows = resolve_agency(salaried.select("agency", SALARY), agencies)
+    per = rows.groupBy("agency_id").agg(
+        F.avg(SALARY).alias("avg_salary"),
+        F.count(F.lit(1)).alias("posting_count"),
+        F.countDistinct("agency").alias("spellings"),
+    )
+    names = agencies.select("agency_id", "agency_name")
+    return per.join(names, "agency_id", "left").select(
+        "agency_id", "agency_name", "avg_salary", "posting_count", F.col("spellings").cast("bigint")
+    )
+
+
 def agency_name_resolution(raw: DataFrame, agencies: DataFrame) -> DataFrame:
     """Per distinct raw agency spelling (NULL included): row count, match type and agency id.
 
@@ -33,14 +79,7 @@ def agency_name_resolution(raw: DataFrame, agencies: DataFrame) -> DataFrame:
     """
     spellings = raw.groupBy("agency").agg(F.count(F.lit(1)).alias("row_count"))
     spellings = spellings.withColumn("norm", F.nullif(normal_name("agency"), F.lit("")))
-    by_name = _unique_matches(
-        agencies.select(normal_name("agency_name").alias("norm"), "agency_id")
-    ).select(F.col("norm"), F.col("n_agencies").alias("name_n"), F.col("agency_id").alias("name_id"))
-    by_alias = _unique_matches(
-        agencies.select(F.explode("aliases").alias("alias"), "agency_id").select(
-            normal_name("alias").alias("norm"), "agency_id"
-        )
-    ).select(F.col("norm"), F.col("n_agencies").alias("alias_n"), F.col("agency_id").alias("alias_id"))
+    by_name, by_alias = _directory_lookups(agencies)
     joined = spellings.join(by_name, "norm", "left").join(by_alias, "norm", "left")
     match_type = (
         F.when(F.col("name_n") == 1, "name")

@@ -410,6 +410,13 @@ def agency_name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def agency_resolved_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average pay per directory agency, with raw spellings resolved to the directory."""
+    return lookups.resolved_agency_salary(
+        salaried_analysis_table(spark, tables_dir), tables.agencies(spark, tables_dir)
+    )
+
+
 def title_pay_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings paid outside their civil service title's official range."""
     return lookups.title_pay_outliers(

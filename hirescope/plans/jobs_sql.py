@@ -714,3 +714,30 @@ FROM touched t
 JOIN merged m ON m.job_id = t.job_id AND m.posting_type IS NOT DISTINCT FROM t.posting_type
 LEFT JOIN exported e ON e.job_id = t.job_id AND e.posting_type IS NOT DISTINCT FROM t.posting_type
 """
+
+AGENCY_RESOLVED_SALARY = "WITH " + ANALYSIS_ROWS + r""",
+norm AS (
+  SELECT agency, salary_mid_annual,
+    nullif(upper(trim(regexp_replace(agency, '[ \t\n\r\x0B\f\x{00A0}\x{0085}\x{2028}\x{2029}]+', ' ', 'g'), ' ')), '') AS n
+  FROM salaried
+),
+names AS (
+  SELECT upper(trim(regexp_replace(agency_name, '[ \t\n\r\x0B\f\x{00A0}\x{0085}\x{2028}\x{2029}]+', ' ', 'g'), ' ')) AS n,
+    count(DISTINCT agency_id) AS c, min(agency_id) AS id
+  FROM agencies GROUP BY 1
+),
+aliases AS (
+  SELECT upper(trim(regexp_replace(alias, '[ \t\n\r\x0B\f\x{00A0}\x{0085}\x{2028}\x{2029}]+', ' ', 'g'), ' ')) AS n,
+    count(DISTINCT agency_id) AS c, min(agency_id) AS id
+  FROM (SELECT agency_id, unnest(aliases) AS alias FROM agencies) GROUP BY 1
+),
+resolved AS (
+  SELECT s.agency, s.salary_mid_annual,
+    CASE WHEN nm.c = 1 THEN nm.id WHEN nm.c IS NULL AND al.c = 1 THEN al.id END AS agency_id
+  FROM norm s LEFT JOIN names nm ON nm.n = s.n LEFT JOIN aliases al ON al.n = s.n
+)
+SELECT r.agency_id, a.agency_name, avg(r.salary_mid_annual) AS avg_salary, count(*) AS posting_count,
+  count(DISTINCT r.agency) AS spellings
+FROM resolved r LEFT JOIN agencies a ON a.agency_id = r.agency_id
+GROUP BY r.agency_id, a.agency_name
+"""

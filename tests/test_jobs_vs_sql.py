@@ -73,6 +73,7 @@ PAIRS = [
         "posting_version_history",
         "salary_change_events",
         "merge_change_log",
+        "agency_resolved_salary",
     ]
 ]
 
