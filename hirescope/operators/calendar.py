@@ -69,3 +69,22 @@ def rolling_agency_postings(dated: DataFrame, days: int = 90, agency: str = "age
         .rangeBetween(-(days - 1), 0)
     )
     return daily.withColumn("postings_90d", F.sum("postings_on_day").over(trailing).cast("bigint"))
+
+
+def posting_lifetime(dated: DataFrame, category: str = "job_category") -> DataFrame:
+    """Per category: rows with a posting date and a closing date not before it, the
+    average and longest days between the two, and the share of those rows still
+    open on their export day (closing date on or after ``process_date``)."""
+    valid = dated.where(
+        F.col("posting_date").isNotNull()
+        & F.col("post_until").isNotNull()
+        & (F.col("post_until") >= F.col("posting_date"))
+    )
+    days = F.datediff("post_until", "posting_date")
+    n = F.count(F.lit(1))
+    return valid.groupBy(category).agg(
+        n.alias("postings"),
+        F.avg(days).alias("avg_days"),
+        F.max(days).cast("int").alias("max_days"),
+        (F.count_if(F.col("post_until") >= F.col("process_date")) / n).alias("open_share"),
+    )

@@ -123,3 +123,27 @@ def title_codes_without_postings(raw: DataFrame, titles: DataFrame) -> DataFrame
         F.col("title_code").isNotNull()
     )
     return titles.join(used, "title_code", "left_anti").select("title_code", "title_name")
+
+
+def title_pay_position(salaried: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per (title_code, agency): salaried rows of titles found in the title table, the
+    average position of pay inside the official range, and the shares paid below
+    the floor and above the ceiling.
+
+    Position is (salary - floor) / (ceiling - floor); titles without a ceiling
+    above their floor do not enter the average (NULL when none do).
+    """
+    rows = salaried.select("agency", F.trim("title_code_no").alias("title_code"), SALARY).join(
+        titles.select("title_code", "pay_floor", "pay_ceiling"), "title_code"
+    )
+    span = F.col("pay_ceiling") - F.col("pay_floor")
+    position = F.when(span > 0, (F.col(SALARY) - F.col("pay_floor")) / span)
+    n = F.count(F.lit(1))
+    return rows.groupBy("title_code", "agency").agg(
+        n.alias("posting_count"),
+        F.avg(position).alias("avg_position"),
+        (F.count_if(F.col(SALARY) < F.col("pay_floor")) / n).alias("below_share"),
+        (F.count_if(F.col("pay_ceiling").isNotNull() & (F.col(SALARY) > F.col("pay_ceiling"))) / n).alias(
+            "above_share"
+        ),
+    )

@@ -400,6 +400,11 @@ def rolling_90day_agency_postings(spark: SparkSession, tables_dir: str) -> DataF
     return calendar.rolling_agency_postings(analysis_table(spark, tables_dir))
 
 
+def posting_lifetime_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long postings stay open per category, and how many are still open at export."""
+    return calendar.posting_lifetime(analysis_table(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- lookups
 
 
@@ -417,6 +422,13 @@ def agency_resolved_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def title_pay_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where postings' pay sits inside their civil service title's official range."""
+    return lookups.title_pay_position(
+        salaried_analysis_table(spark, tables_dir), tables.title_codes(spark, tables_dir)
+    )
+
+
 def title_pay_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings paid outside their civil service title's official range."""
     return lookups.title_pay_outliers(

@@ -741,3 +741,24 @@ SELECT r.agency_id, a.agency_name, avg(r.salary_mid_annual) AS avg_salary, count
 FROM resolved r LEFT JOIN agencies a ON a.agency_id = r.agency_id
 GROUP BY r.agency_id, a.agency_name
 """
+
+TITLE_PAY_POSITION = "WITH " + ANALYSIS_ROWS + r"""
+SELECT t.title_code, s.agency, count(*) AS posting_count,
+  avg(CASE WHEN t.pay_ceiling - t.pay_floor > 0
+    THEN (s.salary_mid_annual - t.pay_floor) / (t.pay_ceiling - t.pay_floor) END) AS avg_position,
+  count(*) FILTER (WHERE s.salary_mid_annual < t.pay_floor) / CAST(count(*) AS DOUBLE) AS below_share,
+  count(*) FILTER (WHERE t.pay_ceiling IS NOT NULL AND s.salary_mid_annual > t.pay_ceiling)
+    / CAST(count(*) AS DOUBLE) AS above_share
+FROM salaried s JOIN title_codes t ON t.title_code = trim(s.title_code_no, ' ')
+GROUP BY t.title_code, s.agency
+"""
+
+POSTING_LIFETIME_BY_CATEGORY = "WITH " + ANALYSIS_ROWS + r"""
+SELECT job_category, count(*) AS postings,
+  avg(date_diff('day', posting_date, post_until)) AS avg_days,
+  CAST(max(date_diff('day', posting_date, post_until)) AS INTEGER) AS max_days,
+  count(*) FILTER (WHERE post_until >= process_date) / CAST(count(*) AS DOUBLE) AS open_share
+FROM analysis
+WHERE posting_date IS NOT NULL AND post_until IS NOT NULL AND post_until >= posting_date
+GROUP BY job_category
+"""

@@ -74,6 +74,8 @@ PAIRS = [
         "salary_change_events",
         "merge_change_log",
         "agency_resolved_salary",
+        "title_pay_position",
+        "posting_lifetime_by_category",
     ]
 ]
 
