@@ -525,8 +525,8 @@ records AS (
 ),
 keyed AS (
   SELECT *,
-    TRY_STRPTIME(substr(posting_updated, 1, 19), '%Y-%m-%dT%H:%M:%S') AS ts,
-    TRY_STRPTIME(substr(process_date, 1, 19), '%Y-%m-%dT%H:%M:%S') AS pts
+    TRY_STRPTIME(substr(posting_updated, 1, 19), '%Y-%m-%dT%H:%M:%S') AT TIME ZONE 'UTC' AS ts,
+    TRY_STRPTIME(substr(process_date, 1, 19), '%Y-%m-%dT%H:%M:%S') AT TIME ZONE 'UTC' AS pts
   FROM records
 )
 """
@@ -613,13 +613,13 @@ WITH e AS (
   FROM posting_updates
 ),
 w AS (
-  SELECT agency, date_trunc('day', event_time) AS window_start,
-    date_trunc('day', event_time) + INTERVAL 1 DAY AS window_end, received_at
+  SELECT agency, date_trunc('day', event_time) AT TIME ZONE 'UTC' AS window_start,
+    (date_trunc('day', event_time) + INTERVAL 1 DAY) AT TIME ZONE 'UTC' AS window_end, received_at
   FROM e WHERE event_time IS NOT NULL
 )
 SELECT agency, window_start, window_end, count(*) AS updates
 FROM w
-WHERE received_at <= CAST(window_end AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 3 DAY
+WHERE received_at <= window_end + INTERVAL 3 DAY
 GROUP BY ALL
 """
 
