@@ -8,7 +8,8 @@ own value. Records compete in *winner order*:
 2. ``process_date`` read the same way;
 3. a feed record over an export record;
 4. the later ``received_at``;
-5. finally the record's values, so the result never depends on task order.
+5. finally the record's canonical SHA-256 (see :func:`record_hash`), so the
+   result never depends on task order.
 
 The current record of a posting is the maximum of one ordering struct: a plain
 aggregate with a map-side partial step, so a posting with very many records
@@ -47,15 +48,32 @@ def tagged_records(export: DataFrame | None, feed: DataFrame | None) -> DataFram
     return out
 
 
-def winner_key(feed_flag: Column, received_at: Column) -> Column:
-    """Ordering struct of a record; its maximum is the winning record with its values."""
-    return F.struct(
+def record_hash(columns: list[str] | None = None) -> Column:
+    """SHA-256 (hex) of a record's values in a canonical, unambiguous form: each value as
+    its UTF-8 byte length, ``:`` and the value, or ``~`` for NULL, joined by ``|``.
+
+    Equal hashes mean equal records (barring a SHA-256 collision), so versions
+    can be told apart by a 64-character key instead of the whole record."""
+    parts = [
+        F.coalesce(F.concat(F.octet_length(F.col(c)).cast("string"), F.lit(":"), F.col(c)), F.lit("~"))
+        for c in (columns or RAW_COLUMNS)
+    ]
+    return F.sha2(F.concat_ws("|", *parts), 256)
+
+
+def winner_key(feed_flag: Column, received_at: Column, with_record: bool = True) -> Column:
+    """Ordering struct of a record; its maximum is the winning record (with its values
+    in ``rec`` when ``with_record``)."""
+    fields = [
         parsing.utc_timestamp19("posting_updated").alias("ts"),
         parsing.utc_timestamp19("process_date").alias("pts"),
         feed_flag.alias("feed"),
         received_at.alias("received_at"),
-        F.struct(*RAW_COLUMNS).alias("rec"),
-    )
+        record_hash().alias("hash"),
+    ]
+    if with_record:
+        fields.append(F.struct(*RAW_COLUMNS).alias("rec"))
+    return F.struct(*fields)
 
 
 def current_records(records: DataFrame) -> DataFrame:
@@ -71,20 +89,13 @@ def merge_current(export: DataFrame, feed: DataFrame) -> DataFrame:
     return current_records(tagged_records(export, feed))
 
 
-def _same_record(a: str, b: str) -> Column:
-    """Null-safe equality of all raw values of two record structs."""
-    cond = F.lit(True)
-    for c in RAW_COLUMNS:
-        cond = cond & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-    return cond
-
-
 def merge_change_log(export: DataFrame, feed: DataFrame) -> DataFrame:
     """Per posting the feed touched: its feed records and whether the upsert inserted,
     updated or left it unchanged. Both winners (export-only and merged) come from
     one aggregate."""
     records = tagged_records(export, feed)
-    key = winner_key(F.col("__feed"), F.col("received_at"))
+    # Only the winners' hashes are compared, so the aggregates carry no record text.
+    key = winner_key(F.col("__feed"), F.col("received_at"), with_record=False)
     per = records.groupBy(*POSTING_KEY).agg(
         F.count_if(F.col("__feed") == 1).alias("feed_records"),
         F.max(key).alias("merged"),
@@ -92,7 +103,7 @@ def merge_change_log(export: DataFrame, feed: DataFrame) -> DataFrame:
     )
     change = (
         F.when(F.col("exported").isNull(), "inserted")
-        .when(_same_record("merged.rec", "exported.rec"), "unchanged")
+        .when(F.col("merged.hash") == F.col("exported.hash"), "unchanged")
         .otherwise("updated")
     )
     return per.where(F.col("feed_records") > 0).select(
@@ -114,16 +125,28 @@ def version_history(export: DataFrame, feed: DataFrame) -> DataFrame:
     A version found in the export ranks as an export record; otherwise as a
     feed record with its earliest ``received_at``. Versions are numbered in
     ascending winner order; ``valid_to`` is the next version's ``valid_from``.
-    Distinct records are found with one aggregate; the numbering window runs
-    over one posting's distinct versions.
+
+    Versions are told apart by their record hash: the aggregate that finds
+    them, and the numbering window after it, move only the hash and the few
+    columns the history reports, never the long text of whole records.
     """
-    records = tagged_records(export, feed)
-    versions = records.groupBy(*RAW_COLUMNS).agg(
+    kept = ["posting_updated", "process_date", "salary_range_from", "salary_range_to", "salary_frequency"]
+    records = tagged_records(export, feed).select(
+        *POSTING_KEY, *kept, "__feed", "received_at", record_hash().alias("__hash")
+    )
+    versions = records.groupBy(*POSTING_KEY, "__hash", *kept).agg(
         F.min("__feed").alias("__feed"),
         F.min("received_at").alias("__first_received"),
     )
     received = F.when(F.col("__feed") == 1, F.col("__first_received"))
-    keyed = versions.withColumn("__k", winner_key(F.col("__feed"), received))
+    key = F.struct(
+        parsing.utc_timestamp19("posting_updated").alias("ts"),
+        parsing.utc_timestamp19("process_date").alias("pts"),
+        F.col("__feed").alias("feed"),
+        received.alias("received_at"),
+        F.col("__hash").alias("hash"),
+    )
+    keyed = versions.withColumn("__k", key)
     order = Window.partitionBy(*POSTING_KEY).orderBy("__k")
     numbered = keyed.select(
         *POSTING_KEY,

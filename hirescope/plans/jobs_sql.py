@@ -501,10 +501,11 @@ POSTING_QUARANTINE = "WITH " + _CHECKED + " SELECT * FROM checked WHERE len(reas
 
 VALID_POSTINGS = "WITH " + _CHECKED + " SELECT * EXCLUDE (reasons) FROM checked WHERE len(reasons) = 0"
 
-# Final tie-break between records equal on every ranking key: their values,
-# compared column by column with NULL lowest (either record may win; this picks one).
-_RECORD_ORDER = ", ".join(
-    f"{c} DESC NULLS LAST"
+# Final tie-break between records equal on every ranking key: the SHA-256 of
+# the record in a canonical form (each value as its UTF-8 byte length, ':' and
+# the value, or '~' for NULL, joined by '|').
+_RECORD_HASH = "sha256(concat_ws('|', " + ", ".join(
+    f"coalesce(CAST(strlen({c}) AS VARCHAR) || ':' || {c}, '~')"
     for c in [
         "job_id", "agency", "posting_type", "num_of_positions", "business_title",
         "civil_service_title", "title_classification", "title_code_no", "level", "job_category",
@@ -514,7 +515,8 @@ _RECORD_ORDER = ", ".join(
         "hours_shift", "work_location_1", "recruitment_contact", "residency_requirement",
         "posting_date", "post_until", "posting_updated", "process_date",
     ]
-)
+) + "))"
+_RECORD_ORDER = "h DESC"
 
 # Records of both tables in winner order (see current_postings_merge).
 _RECORDS = r"""
@@ -526,13 +528,14 @@ records AS (
 keyed AS (
   SELECT *,
     TRY_STRPTIME(substr(posting_updated, 1, 19), '%Y-%m-%dT%H:%M:%S') AT TIME ZONE 'UTC' AS ts,
-    TRY_STRPTIME(substr(process_date, 1, 19), '%Y-%m-%dT%H:%M:%S') AT TIME ZONE 'UTC' AS pts
+    TRY_STRPTIME(substr(process_date, 1, 19), '%Y-%m-%dT%H:%M:%S') AT TIME ZONE 'UTC' AS pts,
+    """ + _RECORD_HASH + r""" AS h
   FROM records
 )
 """
 
 CURRENT_POSTINGS_MERGE = "WITH " + _RECORDS + r"""
-SELECT * EXCLUDE (feed, received_at, ts, pts, rn) FROM (
+SELECT * EXCLUDE (feed, received_at, ts, pts, h, rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY job_id, posting_type
     ORDER BY ts DESC NULLS LAST, pts DESC NULLS LAST, feed DESC, received_at DESC NULLS LAST,
@@ -653,7 +656,7 @@ POSTINGS_QUALITY_PROFILE = " UNION ALL ".join(
 _VERSIONS = _RECORDS + r""",
 versions AS (
   SELECT """ + ", ".join(_RAW_LIST) + r""", min(feed) AS feed, min(received_at) AS first_received,
-    any_value(ts) AS ts, any_value(pts) AS pts
+    any_value(ts) AS ts, any_value(pts) AS pts, any_value(h) AS h
   FROM keyed GROUP BY """ + ", ".join(_RAW_LIST) + r"""
 ),
 ordered AS (
@@ -661,8 +664,7 @@ ordered AS (
     lead(1) OVER w IS NULL AS is_current
   FROM versions
   WINDOW w AS (PARTITION BY job_id, posting_type ORDER BY ts ASC NULLS FIRST, pts ASC NULLS FIRST, feed,
-    CASE WHEN feed = 1 THEN first_received END ASC NULLS FIRST, """ + ", ".join(
-    f"{c} ASC NULLS FIRST" for c in _RAW_LIST) + r""")
+    CASE WHEN feed = 1 THEN first_received END ASC NULLS FIRST, h ASC)
 ),
 history AS (
   SELECT job_id, posting_type, CAST(version_no AS INTEGER) AS version_no, ts AS valid_from, valid_to,
