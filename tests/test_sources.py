@@ -49,8 +49,10 @@ def test_snapshots_publish_in_order_and_replay_is_a_no_op(spark, tmp_path):
     snapshots.publish_snapshot(spark.range(3), root)
     snapshots.publish_snapshot(spark.range(5), root)
     assert snapshots.read_current(spark, root).count() == 5
-    snapshots.publish_snapshot(spark.range(7), root, version=1)
+    first, second = snapshots.published_versions(spark, root)
+    assert first < second
+    snapshots.publish_snapshot(spark.range(7), root, version=second)
     assert snapshots.read_current(spark, root).count() == 5
     # A folder without the completion marker is never read.
-    os.makedirs(os.path.join(root, "v=00000000000000000009"))
-    assert snapshots.published_versions(spark, root) == [0, 1]
+    os.makedirs(os.path.join(root, "v=99999999999999999999"))
+    assert snapshots.published_versions(spark, root) == [first, second]
