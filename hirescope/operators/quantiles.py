@@ -97,3 +97,25 @@ def iqr_outliers(
     low = F.col(value) < F.col("q1") - F.lit(factor) * iqr
     high = F.col(value) > F.col("q3") + F.lit(factor) * iqr
     return df.join(quartiles, key).where(low | high)
+
+
+def pay_dispersion(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Per group: ``n``, ``avg_salary``, ``stddev_salary`` (sample), ``cv`` (stddev / average),
+    nearest-rank ``q1`` and ``q3`` and their difference ``iqr``.
+
+    Moments come from one aggregate; quartiles from :func:`nearest_rank_percentiles`,
+    joined by group (one row per group on each side)."""
+    moments = df.where(F.col(value).isNotNull()).groupBy(key).agg(
+        F.avg(value).alias("avg_salary"), F.stddev_samp(value).alias("stddev_salary")
+    )
+    quartiles = nearest_rank_percentiles(df, [key], value, {"q1": 25, "q3": 75})
+    return quartiles.join(moments, key).select(
+        key,
+        "n",
+        "avg_salary",
+        "stddev_salary",
+        (F.col("stddev_salary") / F.col("avg_salary")).alias("cv"),
+        "q1",
+        "q3",
+        (F.col("q3") - F.col("q1")).alias("iqr"),
+    )

@@ -298,6 +298,13 @@ def approx_salary_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def category_pay_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How widely pay spreads within each category: deviation, variation and quartiles."""
+    return quantiles.pay_dispersion(
+        salaried_analysis_table(spark, tables_dir), "job_category", "salary_mid_annual"
+    )
+
+
 def salary_outliers_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings paid unusually low or high for their category (interquartile-range rule)."""
     rows = salaried_analysis_table(spark, tables_dir).select(

@@ -764,3 +764,25 @@ FROM analysis
 WHERE posting_date IS NOT NULL AND post_until IS NOT NULL AND post_until >= posting_date
 GROUP BY job_category
 """
+
+CATEGORY_PAY_DISPERSION = "WITH " + ANALYSIS_ROWS + r""",
+ranked AS (
+  SELECT job_category, salary_mid_annual,
+    row_number() OVER (PARTITION BY job_category ORDER BY salary_mid_annual) AS r,
+    count(*) OVER (PARTITION BY job_category) AS n
+  FROM salaried
+),
+q AS (
+  SELECT job_category, any_value(n) AS n,
+    max(CASE WHEN r = CAST(ceil(25 * n / 100.0) AS BIGINT) THEN salary_mid_annual END) AS q1,
+    max(CASE WHEN r = CAST(ceil(75 * n / 100.0) AS BIGINT) THEN salary_mid_annual END) AS q3
+  FROM ranked GROUP BY job_category
+),
+m AS (
+  SELECT job_category, avg(salary_mid_annual) AS avg_salary, stddev_samp(salary_mid_annual) AS stddev_salary
+  FROM salaried GROUP BY job_category
+)
+SELECT q.job_category, q.n, m.avg_salary, m.stddev_salary, m.stddev_salary / m.avg_salary AS cv,
+  q.q1, q.q3, q.q3 - q.q1 AS iqr
+FROM q JOIN m USING (job_category)
+"""

@@ -76,6 +76,7 @@ PAIRS = [
         "agency_resolved_salary",
         "title_pay_position",
         "posting_lifetime_by_category",
+        "category_pay_dispersion",
     ]
 ]
 
