@@ -209,3 +209,33 @@ def late_update_report(feed: DataFrame, late_hours: float = 48.0) -> DataFrame:
         F.count_if(F.col("delay_hours") > late_hours).cast("bigint").alias("late_records"),
         F.max("delay_hours").alias("max_delay_hours"),
     )
+
+
+def record_ties(export: DataFrame, feed: DataFrame) -> DataFrame:
+    """Postings whose top records tie on every ranking key of the winner order
+    (update time, export day, feed over export, arrival) yet differ in values:
+    ``(job_id, posting_type, tied_versions, update_time)``. The current record of
+    such a posting is decided only by the final hash tie-break, so the data
+    needs a fix upstream. One aggregate finds each posting's top key; records
+    are joined back on it by posting."""
+    records = tagged_records(export, feed).select(
+        *POSTING_KEY,
+        parsing.utc_timestamp19("posting_updated").alias("ts"),
+        parsing.utc_timestamp19("process_date").alias("pts"),
+        F.col("__feed").alias("feed"),
+        "received_at",
+        record_hash().alias("hash"),
+    )
+    key_fields = ["ts", "pts", "feed", "received_at"]
+    top = records.groupBy(*POSTING_KEY).agg(F.max(F.struct(*key_fields)).alias("top")).select(
+        F.col("job_id").alias("t_job"), F.col("posting_type").alias("t_type"), "top"
+    )
+    cond = (F.col("job_id") == F.col("t_job")) & F.col("posting_type").eqNullSafe(F.col("t_type"))
+    for f in key_fields:
+        cond = cond & F.col(f).eqNullSafe(F.col("top")[f])
+    tied = records.join(top, cond).select("job_id", "posting_type", "ts", "hash")
+    return (
+        tied.groupBy("job_id", "posting_type")
+        .agg(F.countDistinct("hash").alias("tied_versions"), F.max("ts").alias("update_time"))
+        .where(F.col("tied_versions") >= 2)
+    )

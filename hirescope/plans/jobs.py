@@ -506,6 +506,13 @@ def merge_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def posting_record_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings whose current record is ambiguous: different records tie on every ranking key."""
+    return versions.record_ties(
+        tables.postings(spark, tables_dir), tables.posting_updates(spark, tables_dir)
+    )
+
+
 def stale_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records older than the version already exported."""
     return versions.stale_updates(

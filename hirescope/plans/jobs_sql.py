@@ -786,3 +786,16 @@ SELECT q.job_category, q.n, m.avg_salary, m.stddev_salary, m.stddev_salary / m.a
   q.q1, q.q3, q.q3 - q.q1 AS iqr
 FROM q JOIN m USING (job_category)
 """
+
+POSTING_RECORD_TIES = "WITH " + _RECORDS + r""",
+ranked AS (
+  SELECT job_id, posting_type, ts, h,
+    rank() OVER (PARTITION BY job_id, posting_type
+      ORDER BY ts DESC NULLS LAST, pts DESC NULLS LAST, feed DESC, received_at DESC NULLS LAST) AS rk
+  FROM keyed
+)
+SELECT job_id, posting_type, count(DISTINCT h) AS tied_versions, max(ts) AS update_time
+FROM ranked WHERE rk = 1
+GROUP BY job_id, posting_type
+HAVING count(DISTINCT h) >= 2
+"""

@@ -77,6 +77,7 @@ PAIRS = [
         "title_pay_position",
         "posting_lifetime_by_category",
         "category_pay_dispersion",
+        "posting_record_ties",
     ]
 ]
 

@@ -24,7 +24,7 @@ PURE_JOBS = [
     "agency_name_resolution", "agency_resolved_salary", "title_pay_outliers", "title_pay_position",
     "title_codes_without_postings", "duplicate_posting_groups", "valid_postings",
     "salary_change_events", "merge_change_log", "stale_updates", "late_update_report",
-    "stratified_posting_sample", "category_pay_dispersion",
+    "stratified_posting_sample", "category_pay_dispersion", "posting_record_ties",
 ]
 
 
