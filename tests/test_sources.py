@@ -56,3 +56,13 @@ def test_snapshots_publish_in_order_and_replay_is_a_no_op(spark, tmp_path):
     # A folder without the completion marker is never read.
     os.makedirs(os.path.join(root, "v=99999999999999999999"))
     assert snapshots.published_versions(spark, root) == [first, second]
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
+    from hirescope.__main__ import available_jobs, main
+
+    assert "top_categories" in available_jobs() and "current_postings_stream" in available_jobs()
+    out = str(tmp_path / "out")
+    assert main(["table_shape", sf0001, "--output", out]) == 0
+    row = spark.read.parquet(out).first()
+    assert row["column_count"] == 30 and row["row_count"] > 0
