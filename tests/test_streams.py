@@ -100,3 +100,29 @@ def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     expected = versions.merge_current(export, one)
     got = current_postings.current_table(spark, root)
     assert_same_rows(got.collect(), expected.collect(), "one-record batch")
+
+
+def test_agency_daily_lateness_boundary(spark, tmp_path):
+    import datetime as dt
+
+    from hirescope.schema import FEED_COLUMNS, feed_schema
+    from hirescope.sources import snapshots
+
+    def record(agency, updated, received):
+        values = dict.fromkeys(FEED_COLUMNS)
+        values.update(job_id="1", agency=agency, posting_updated=updated, received_at=received)
+        return tuple(values[c] for c in FEED_COLUMNS)
+
+    end = dt.datetime(2024, 7, 5, tzinfo=dt.timezone.utc)
+    rows = [
+        record(" A ", "2024-07-04T10:00:00.000", end + dt.timedelta(days=3)),
+        record("A", "2024-07-04T23:59:59.000", end + dt.timedelta(days=3, seconds=1)),
+        record("A", "2024-07-04", end),
+        record(None, "2024-07-05T00:00:00.000", end),
+    ]
+    folder = tmp_path / "feed"
+    spark.createDataFrame(rows, feed_schema()).coalesce(1).write.parquet(str(folder))
+    feed = read_feed_stream(spark, str(folder))
+    agency_daily.start_agency_daily(spark, feed, str(tmp_path / "t"), str(tmp_path / "ck")).awaitTermination()
+    got = {(r["agency"], r["window_start"].date()): r["updates"] for r in snapshots.read_current(spark, str(tmp_path / "t")).collect()}
+    assert got == {("A", dt.date(2024, 7, 4)): 1, (None, dt.date(2024, 7, 5)): 1}
