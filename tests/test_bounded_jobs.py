@@ -272,3 +272,24 @@ def test_topic_clusters_cover_every_row(spark):
     got = jobs.posting_topic_clusters(spark, where)
     assert got.count() == tables.postings(spark, where).count()
     assert got.where(F.size("topic_terms") == 0).count() == 0
+
+
+def test_merge_laws(spark, folder):
+    from hirescope.functions import parsing
+
+    export = tables.postings(spark, folder)
+    feed = tables.posting_updates(spark, folder)
+    once = versions.merge_current(export, feed)
+    twice = versions.merge_current(once, feed)
+    assert_same_rows(twice.collect(), once.collect(), "feed applied twice")
+    # A stale feed record (older than the exported version) never becomes current.
+    stale = jobs.stale_updates(spark, folder).select("job_id", "posting_type", "update_time")
+    current = once.select(
+        "job_id", "posting_type", parsing.utc_timestamp19("posting_updated").alias("cur_time")
+    )
+    joined = stale.join(
+        current,
+        (stale["job_id"] == current["job_id"]) & stale["posting_type"].eqNullSafe(current["posting_type"]),
+    )
+    assert joined.where(F.col("cur_time") <= F.col("update_time")).count() == 0
+    assert joined.count() == stale.count()
