@@ -88,3 +88,27 @@ def posting_lifetime(dated: DataFrame, category: str = "job_category") -> DataFr
         F.max(days).cast("int").alias("max_days"),
         (F.count_if(F.col("post_until") >= F.col("process_date")) / n).alias("open_share"),
     )
+
+
+def agency_posting_churn(dated: DataFrame, agency: str = "agency") -> DataFrame:
+    """Per (agency, month): distinct postings opened (posting date in the month) and
+    closing (closing date in the month). ``month`` is the month's first day.
+
+    Each row yields up to two events (open, close) in one pass; distinct
+    postings are counted per event kind in one aggregate, so versions and
+    repeats of a posting count once per month."""
+    posting = F.struct(*POSTING_KEY)
+    events = dated.select(
+        F.col(agency).alias("agency"),
+        posting.alias("p"),
+        F.explode(
+            F.array(
+                F.struct(F.trunc("posting_date", "month").alias("month"), F.lit("open").alias("kind")),
+                F.struct(F.trunc("post_until", "month").alias("month"), F.lit("close").alias("kind")),
+            )
+        ).alias("e"),
+    ).where(F.col("e.month").isNotNull())
+    return events.groupBy("agency", F.col("e.month").alias("month")).agg(
+        F.countDistinct(F.when(F.col("e.kind") == "open", F.col("p"))).alias("opened"),
+        F.countDistinct(F.when(F.col("e.kind") == "close", F.col("p"))).alias("closing"),
+    )

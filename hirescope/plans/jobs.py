@@ -407,6 +407,11 @@ def rolling_90day_agency_postings(spark: SparkSession, tables_dir: str) -> DataF
     return calendar.rolling_agency_postings(analysis_table(spark, tables_dir))
 
 
+def agency_posting_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings each agency opened and closed per calendar month."""
+    return calendar.agency_posting_churn(analysis_table(spark, tables_dir))
+
+
 def posting_lifetime_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long postings stay open per category, and how many are still open at export."""
     return calendar.posting_lifetime(analysis_table(spark, tables_dir))

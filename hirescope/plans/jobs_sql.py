@@ -799,3 +799,17 @@ FROM ranked WHERE rk = 1
 GROUP BY job_id, posting_type
 HAVING count(DISTINCT h) >= 2
 """
+
+AGENCY_POSTING_CHURN = "WITH " + ANALYSIS_ROWS + r""",
+events AS (
+  SELECT agency, job_id, posting_type, date_trunc('month', posting_date) AS month, 'open' AS kind
+  FROM analysis WHERE posting_date IS NOT NULL
+  UNION ALL
+  SELECT agency, job_id, posting_type, date_trunc('month', post_until), 'close'
+  FROM analysis WHERE post_until IS NOT NULL
+)
+SELECT agency, CAST(month AS DATE) AS month,
+  count(DISTINCT (job_id, posting_type)) FILTER (WHERE kind = 'open') AS opened,
+  count(DISTINCT (job_id, posting_type)) FILTER (WHERE kind = 'close') AS closing
+FROM events GROUP BY agency, month
+"""

@@ -78,6 +78,7 @@ PAIRS = [
         "posting_lifetime_by_category",
         "category_pay_dispersion",
         "posting_record_ties",
+        "agency_posting_churn",
     ]
 ]
 

@@ -25,6 +25,7 @@ PURE_JOBS = [
     "title_codes_without_postings", "duplicate_posting_groups", "valid_postings",
     "salary_change_events", "merge_change_log", "stale_updates", "late_update_report",
     "stratified_posting_sample", "category_pay_dispersion", "posting_record_ties",
+    "agency_posting_churn",
 ]
 
 
