@@ -290,3 +290,30 @@ def test_ansi_off_gives_the_same_parse(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert on == off
+
+
+def test_agency_resolution_match_types(spark):
+    from hirescope.operators import lookups
+
+    # A made-up directory: two agencies share the initials "DOT".
+    agencies = spark.createDataFrame(
+        [
+            (1, "A001", "DEPT OF TRANSIT", ["Dept Of Transit", "DOT"]),
+            (2, "A002", "DEPT OF TOURISM", ["Dept Of Tourism", "DOT"]),
+            (3, "A003", "PARKS BOARD", ["Parks Board", "PB"]),
+        ],
+        "agency_id bigint, agency_code string, agency_name string, aliases array<string>",
+    )
+    raw = one_col(
+        spark,
+        "agency",
+        ["DEPT OF TRANSIT", " dept  of\ttransit\u00a0", "dot", "pb", "Nowhere", "", None, "PB"],
+    )
+    got = {r["raw_agency"]: (r["row_count"], r["match_type"], r["agency_id"]) for r in lookups.agency_name_resolution(raw, agencies).collect()}
+    assert got["DEPT OF TRANSIT"] == (1, "name", 1)
+    assert got["dot"] == (1, "ambiguous", None)
+    assert got["pb"] == (1, "alias", 3) and got["PB"] == (1, "alias", 3)
+    assert got["Nowhere"] == (1, "none", None)
+    assert got[""] == (1, "none", None) and got[None] == (1, "none", None)
+    messy = [k for k in got if k and k.startswith(" dept")][0]
+    assert got[messy] == (1, "name", 1)
