@@ -80,3 +80,18 @@ def test_building_plans_starts_no_job(spark, sf0001):
     versions.merge_change_log(raw, feed)
     versions.version_history(raw, feed)
     assert set(tracker.getJobIdsForGroup()) == before
+
+
+def test_group_winners_are_aggregates_not_windows(spark, sf0001):
+    """Best posting per agency and current record per posting plan as partial plus
+    final aggregates (combined map-side), with no window sorting whole groups."""
+    from hirescope.operators import versions
+    from hirescope.sources import tables
+
+    best = _plan(jobs.top_posting_per_agency(spark, sf0001))
+    merged = _plan(
+        versions.merge_current(tables.postings(spark, sf0001), tables.posting_updates(spark, sf0001))
+    )
+    for plan in (best, merged):
+        assert "Window" not in plan
+        assert "partial_min" in plan or "partial_max" in plan
