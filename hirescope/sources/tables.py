@@ -47,6 +47,10 @@ def spread(df: DataFrame) -> DataFrame:
     at least that many partitions and is returned unchanged, so no shuffle is
     added at scale. Select the needed columns first so only they move.
     """
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in plan or "Subquery" in plan:
+        # Already spread by a shuffle (and counting its partitions could start work).
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
