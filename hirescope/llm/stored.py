@@ -1,0 +1,18 @@
+"""Intermediate tables on shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from hirescope.sources.files import work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the session's shared folder and read it back.
+
+    What is built on the result neither repeats the work nor depends on the
+    executors that did it.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
