@@ -86,43 +86,22 @@ def count_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write to the session's shared checkpoint folder.
-
-    Reliable checkpoints go to the context's checkpoint directory; when only the
-    ``spark.checkpoint.dir`` setting is present (set after the context started),
-    the directory is taken from it. Nothing is changed when one is already set.
-    """
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        spark.sparkContext.setCheckpointDir(base)
-    else:
-        shared_root(spark)
+    """Make ``DataFrame.checkpoint()`` write to the session's shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints this library writes.
 
-    It is ``spark.checkpoint.dir`` (or the context's checkpoint directory),
-    which a cluster points at shared storage. Only a local session without one
-    gets a folder created on the local machine.
+    It is in ``spark.checkpoint.dir``, which a cluster points at shared storage.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder: jobs write intermediate "
-                "tables and streaming checkpoints there"
-            )
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="hirescope-")
-        spark.sparkContext.setCheckpointDir(base)
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a shared folder: jobs write intermediate "
+            "tables and streaming checkpoints there"
+        )
     return f"{base.rstrip('/')}/hirescope"
 
 
@@ -134,3 +113,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def table_root(spark: SparkSession, name: str) -> str:
     """The stable folder of a table this library maintains across runs."""
     return f"{shared_root(spark)}/tables/{name}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the session's shared folder and read it back.
+
+    What is built on the result neither repeats the work nor depends on the
+    executors that did it.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
