@@ -23,8 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm.stored import stored
-from hirescope.sources.files import work_dir
+from hirescope.sources.files import stored, work_dir
 from hirescope.sources.tables import read_table
 
 FRAME_BYTES = 1 << 18  #: records are added to a frame until it holds this much
