@@ -27,8 +27,9 @@ from hirescope.sources.files import stored
 from hirescope.sources.tables import read_table
 
 #: Two sets share a tile when all minimal hashes of one of the bands agree. At a
-#: similarity of 0.8, 32 bands of 3 miss a pair with a chance of 1 in 10 billion.
-BANDS, BAND_ROWS = 32, 3
+#: similarity of 0.8, 52 bands of 5 miss a pair with a chance of 1 in a billion.
+#: Documents that share no more than a passage seldom meet.
+BANDS, BAND_ROWS = 52, 5
 BITS = 1024  #: of a bitmap signature
 
 SET_SCHEMA = "id long, n_shingles long, digest binary, bands array<long>, bitmap binary"
