@@ -5,9 +5,10 @@ combination of minimal hashes. In a tile, a bitmap of hashed n-grams bounds from
 above what two sets can share; only pairs that may reach the threshold are
 compared exactly, by intersecting their sorted sets.
 
-Groups of near copies can be large, so the pairs in a tile are not all tried. A
-first pass links each document to the smallest one of its tiles. A second pass
-compares only documents that the first has left in different groups.
+Groups of near copies can be large, so the pairs in a tile are not all compared. A
+first pass compares each document with the smallest one of its tiles, a second with
+one drawn at random. The last pass goes through all pairs, but only of documents that
+are still in different groups.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm.words import blocks, find_words, mix, shingle_hashes, shingle_sets
@@ -32,7 +34,7 @@ from hirescope.sources.tables import read_table
 BANDS, BAND_ROWS = 52, 5
 BITS = 1024  #: of a bitmap signature
 
-SET_SCHEMA = "id long, n_shingles long, digest binary, bands array<long>, bitmap binary"
+SET_SCHEMA = "id long, n_shingles long, digest binary, bands array<long>, bits array<long>"
 
 
 def describe_sets(texts: list[str | None], size: int) -> Iterator[pa.RecordBatch]:
@@ -59,9 +61,9 @@ def describe_sets(texts: list[str | None], size: int) -> Iterator[pa.RecordBatch
                 pa.array(counts, pa.int64()),
                 pa.array(digests, pa.binary()),
                 pa.array(bands.view(np.int64).tolist(), pa.list_(pa.int64())),
-                pa.array([row.tobytes() for row in np.packbits(marks, axis=1)], pa.binary()),
+                pa.array(np.packbits(marks, axis=1).view(np.int64).tolist(), pa.list_(pa.int64())),
             ],
-            names=["n_shingles", "digest", "bands", "bitmap"],
+            names=["n_shingles", "digest", "bands", "bits"],
         )
 
 
@@ -78,31 +80,18 @@ def document_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> Dat
     return rows.mapInArrow(describe, SET_SCHEMA)
 
 
-def could_reach(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Keep pairs ``a``, ``b`` whose set sizes and bitmaps leave the threshold possible.
+def could_reach(threshold: int) -> Column:
+    """Whether the sizes and bitmaps of sets ``a`` and ``b`` leave the threshold possible.
 
     A bit set for one set only stands for at least one n-gram that the other lacks.
     """
 
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            bits_a, bits_b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, BITS // 64)
-                for c in ("bitmap_a", "bitmap_b")
-            )
-            only_a = np.bitwise_count(bits_a & ~bits_b).sum(axis=1, dtype=np.int64)
-            only_b = np.bitwise_count(bits_b & ~bits_a).sum(axis=1, dtype=np.int64)
-            shared = np.minimum(n_a - only_a, n_b - only_b)
-            keep = pa.array(100 * shared >= threshold * (n_a + n_b - shared))
-            yield pa.record_batch([batch.column("a").filter(keep), batch.column("b").filter(keep)], names=["a", "b"])
-
-    described = sets.select("id", "n_shingles", "bitmap")
-    return (
-        pairs.join(described.toDF("a", "n_a", "bitmap_a"), "a")
-        .join(described.toDF("b", "n_b", "bitmap_b"), "b")
-        .mapInArrow(bound, "a long, b long")
-    )
+    def only(this: str, other: str) -> Column:
+        pairs = [(F.col(f"bits_{this}")[i], F.col(f"bits_{other}")[i]) for i in range(BITS // 64)]
+        return reduce(Column.__add__, [F.bit_count(x.bitwiseAND(F.bitwise_not(y))) for x, y in pairs])
+
+    shared = F.least(F.col("n_a") - only("a", "b"), F.col("n_b") - only("b", "a"))
+    return shared * (100 + threshold) >= (F.col("n_a") + F.col("n_b")) * threshold
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, threshold: int, size: int) -> DataFrame:
@@ -151,22 +140,16 @@ def similar_groups(
     own = stored(filled.join(classes, ["digest", "id"], "left_semi").dropDuplicates(["digest"]), "class-sets")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    keys = own.select("id", "n_shingles", F.explode("bands").alias("key"))
-    shared = stored(
-        keys.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"),
-        "tiles",
-    )
-    members = stored(keys.join(shared, "key"), "tile-members")
-
-    to_first = members.filter("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    near = stored(could_reach(to_first.distinct(), own, threshold), "candidates")
-    links = stored(verified_links(near, texts, threshold, size), "links")
-    groups = connected_components(links, "a", "b")
+    keys = own.select("id", F.explode("bands").alias("key"))
+    shared = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "tiles")
+    tiles = stored(keys.join(shared, "key").select("key", "id"), "tile-members")
 
-    apart = unlinked_pairs(members, groups, threshold)
-    near = stored(could_reach(apart.join(near, ["a", "b"], "left_anti"), own, threshold), "candidates")
-    links = stored(links.union(verified_links(near, texts, threshold, size)), "links")
-    groups = connected_components(links, "a", "b")
+    links, groups = None, None
+    for choose in (pairs_with_smallest, pairs_with_any, pairs_in_bands):
+        pairs = choose(open_tiles(tiles, groups), own, threshold)
+        near = verified_links(stored(pairs.distinct(), "candidates"), texts, threshold, size)
+        links = stored(links.union(near) if links else near, "links")
+        groups = connected_components(links, "a", "b")
 
     component = classes.join(groups, classes["id"] == groups["node"], "left").select(
         "digest", F.coalesce("component", "id").alias("component_id")
@@ -178,39 +161,67 @@ def similar_groups(
     )
 
 
-def unlinked_pairs(members: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a tile but are in different groups so far.
+def open_tiles(tiles: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Members of the tiles that hold documents of different groups, with their group."""
+    if groups is None:
+        return tiles.withColumn("component", F.col("id"))
+    placed = tiles.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component")
+    )
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return stored(placed.join(mixed.filter("low < high").select("key"), "key", "left_semi"), "open-tiles")
+
+
+def possible(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that may reach the threshold."""
+    described = sets.select("id", "n_shingles", "bits")
+    return (
+        pairs.distinct()
+        .join(described.toDF("a", "n_a", "bits_a"), "a")
+        .join(described.toDF("b", "n_b", "bits_b"), "b")
+        .filter(could_reach(threshold))
+        .select("a", "b")
+    )
+
+
+def pairs_with_smallest(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Each document with the smallest of each tile, which is mostly the same one."""
+    smallest = stored(members.groupBy("key").agg(F.min("id").alias("a")), "smallest")
+    pairs = members.join(smallest, "key").filter("id <> a").select("a", F.col("id").alias("b"))
+    return possible(pairs, sets, threshold)
+
+
+def pairs_with_any(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Each document with one of another group in each tile, a different one in most tiles."""
+    chance = F.xxhash64("key", "id")
+    drawn = stored(
+        members.groupBy("key").agg(F.min_by("id", chance).alias("a"), F.min_by("component", chance).alias("of")),
+        "drawn",
+    )
+    pairs = members.join(drawn, "key").filter("component <> of")
+    return possible(pairs.select(F.least("id", "a").alias("a"), F.greatest("id", "a").alias("b")), sets, threshold)
+
+
+def pairs_in_bands(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """All pairs of a tile that are in different groups and may reach the threshold.
 
     Tiles are banded by set size: neighbouring bands hold all sizes that can link.
     """
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
-    mixed = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).filter("low < high")
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / threshold))
-    open_members = stored(
-        placed.join(mixed.select("key"), "key", "left_semi").select(
-            "key", "id", "component", "n_shingles", band.alias("band")
+    banded = stored(
+        members.join(sets.select("id", "n_shingles", "bits", band.alias("band")), "id").select(
+            "key", "band", "id", "component", "n_shingles", "bits"
         ),
-        "open-tiles",
+        "banded-tiles",
     )
-    smaller = open_members.select(
-        "key",
-        F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"),
-        F.col("id").alias("id_a"),
-        F.col("component").alias("component_a"),
-        F.col("n_shingles").alias("n_a"),
-    )
-    larger = open_members.toDF("key", "id_b", "component_b", "n_b", "band")
-    return (
-        smaller.join(larger, ["key", "band"])
-        .filter("component_a <> component_b AND (n_a < n_b OR n_a = n_b AND id_a < id_b)")
-        .filter(F.col("n_a") * 100 >= F.col("n_b") * threshold)
-        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
-        .distinct()
+    larger = banded.toDF("key", "band", "b", "component_b", "n_b", "bits_b")
+    smaller = banded.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    smaller = smaller.toDF("key", "band", "a", "component_a", "n_a", "bits_a")
+    apart = (F.col("component_a") != F.col("component_b")) & (
+        (F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))
     )
+    same_tile = (smaller["key"] == larger["key"]) & (smaller["band"] == larger["band"])
+    return smaller.join(larger, same_tile & apart & could_reach(threshold)).select("a", "b")
 
 
 def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
