@@ -185,7 +185,8 @@ def repeated_passages(
         "shared-windows",
     )
     pairs = stored(
-        windows.join(firsts, "key")
+        # Both sides grow with the corpus, so neither is ever sent to every task.
+        windows.join(firsts.hint("merge"), "key")
         .filter("id <> first_id")
         .groupBy("id", "first_id")
         .agg(F.min("begin").alias("begin"), F.max("end").alias("end")),
