@@ -9,6 +9,8 @@ around the same shingle with the same neighbours on at least one side.
 Documents with such windows are joined to the first document that has them. Windows
 of several hash functions are taken together, and the words they cover are compared
 with the other text.
+
+All joins are merge joins: every side grows with the corpus, so none is sent to every task.
 """
 
 from __future__ import annotations
@@ -150,10 +152,10 @@ def compare_passages(
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=names)
 
     involved = pairs.select(F.explode(F.array("id", "first_id")).alias("id")).distinct()
-    needed = stored(texts.join(involved, "id", "left_semi"), "compared-texts")
+    needed = stored(texts.join(involved.hint("merge"), "id", "left_semi"), "compared-texts")
     return (
-        pairs.join(needed, "id")
-        .join(needed.toDF("first_id", "first_text"), "first_id")
+        pairs.join(needed.hint("merge"), "id")
+        .join(needed.toDF("first_id", "first_text").hint("merge"), "first_id")
         .select("id", "first_id", "begin", "end", "text", "first_text")
         .mapInArrow(compare, PASSAGE_SCHEMA)
     )
@@ -185,7 +187,6 @@ def repeated_passages(
         "shared-windows",
     )
     pairs = stored(
-        # Both sides grow with the corpus, so neither is ever sent to every task.
         windows.join(firsts.hint("merge"), "key")
         .filter("id <> first_id")
         .groupBy("id", "first_id")
