@@ -17,6 +17,9 @@ DATE_PREFIX = r"^ *(\d{4}-\d{1,2}-\d{1,2})(?!\d)"
 
 _POS_INF = float("inf")
 
+# Digits with an optional fraction, sign and decimal exponent.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def money(c: str | Column) -> Column:
     """Double from pay text: every ``$`` and comma removed, surrounding white space ignored.
@@ -24,8 +27,8 @@ def money(c: str | Column) -> Column:
     Unparsable text, and the non-finite NaN and Infinity, become NULL. No range
     check is made: zero and negative amounts pass through.
     """
-    value = F.translate(col_of(c), "$,", "").try_cast("double")
-    return finite(value)
+    text = F.regexp_replace(F.translate(col_of(c), "$,", ""), r"^\s+|\s+$", "")
+    return finite(F.when(text.rlike(DECIMAL), text.try_cast("double")))
 
 
 def finite(value: Column) -> Column:

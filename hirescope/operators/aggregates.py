@@ -82,7 +82,7 @@ def full_time_share_by_category(analysis: DataFrame) -> DataFrame:
 
 def salary_histogram(salaried: DataFrame, width: float = 10000.0) -> DataFrame:
     """Rows per fixed-width pay bin ``[bin_start, bin_start + width)``."""
-    start = (F.floor(F.col(SALARY) / F.lit(width)) * F.lit(width)).cast("double")
+    start = F.col(SALARY) - F.pmod(F.col(SALARY), F.lit(width))
     return salaried.groupBy(start.alias("bin_start")).agg(
         F.count(F.lit(1)).alias("posting_count")
     )

@@ -122,7 +122,7 @@ def title_codes_without_postings(raw: DataFrame, titles: DataFrame) -> DataFrame
     used = raw.select(F.trim("title_code_no").alias("title_code")).where(
         F.col("title_code").isNotNull()
     )
-    return titles.join(used, "title_code", "left_anti").select("title_code", "title_name")
+    return titles.join(used.distinct(), "title_code", "left_anti").select("title_code", "title_name")
 
 
 def title_pay_position(salaried: DataFrame, titles: DataFrame) -> DataFrame:

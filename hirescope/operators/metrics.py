@@ -37,8 +37,7 @@ def category_salary_stats(
     """Average, lowest and highest salary and row count for the listed categories.
 
     ``categories`` is a list or a one-column DataFrame of category names; a
-    DataFrame is joined as a broadcast semi-join, which is safe because the
-    caller passes a top-k result of bounded size. A NULL category never matches.
+    DataFrame is joined as a semi-join. A NULL category never matches.
     """
     if isinstance(categories, list):
         kept = df.where(col_of(category).isin(categories))
@@ -46,7 +45,7 @@ def category_salary_stats(
         keys = categories.select(F.col(categories.columns[0]).alias("__category")).where(
             F.col("__category").isNotNull()
         )
-        kept = df.join(F.broadcast(keys), col_of(category) == F.col("__category"), "left_semi")
+        kept = df.join(keys, col_of(category) == F.col("__category"), "left_semi")
     return (
         kept.groupBy(col_of(category).alias(category))
         .agg(

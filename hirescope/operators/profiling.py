@@ -113,6 +113,5 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def preview_rows(df: DataFrame, columns: list[str], n: int = 5) -> DataFrame:
-    """``n`` raw rows of the given columns, a bounded top-k by those columns for repeatability."""
-    cols = [col_of(c) for c in columns]
-    return df.select(*cols).orderBy(*[c.asc_nulls_last() for c in cols]).limit(n)
+    """Any ``n`` raw rows of the given columns."""
+    return df.select(*[col_of(c) for c in columns]).limit(n)

@@ -15,10 +15,8 @@ Near duplicates use MinHash with banding (locality-sensitive hashing):
 * the candidates' Jaccard similarity is computed exactly on their shingle
   strings, so reported similarities are exact and false candidates are dropped.
 
-Repost chains are connected components of the job <-> description graph,
-found by min-label propagation: labels flow job -> description -> job until
-nothing changes. Each round is two joins and two grouped minimums; lineage is
-cut with a reliable checkpoint every few rounds.
+Repost chains are connected components of the graph that links jobs with the same
+description.
 """
 
 from __future__ import annotations
@@ -28,7 +26,8 @@ from pyspark.sql import functions as F
 
 from hirescope.functions import parsing
 from hirescope.functions.text import explode_array, terms
-from hirescope.sources.files import ensure_checkpoint_dir
+from hirescope.operators.graph import connected_components
+from hirescope.sources.files import ensure_checkpoint_dir, stored
 
 
 def _job_order(job: str) -> Column:
@@ -193,41 +192,18 @@ def near_duplicate_jobs(
     return ordered.groupBy("job_a", "job_b").agg(F.max("similarity").alias("similarity"))
 
 
-def repost_chains(
-    raw: DataFrame,
-    job: str = "job_id",
-    text: str = "job_description",
-    checkpoint_every: int = 1,
-    max_rounds: int = 100,
-) -> DataFrame:
+def repost_chains(raw: DataFrame, job: str = "job_id", text: str = "job_description") -> DataFrame:
     """``(job_id, chain_id, chain_size)`` for every job in a chain of two or more jobs
     linked through identical descriptions; ``chain_id`` is the chain's smallest job id
-    (as a number). Only descriptions used by two or more jobs can link anything, so
-    the graph is first restricted to them."""
-    ensure_checkpoint_dir(raw.sparkSession)
-    members = description_members(raw, job, text)
-    shared = members.groupBy("did").agg(F.count(F.lit(1)).alias("jobs")).where(F.col("jobs") >= 2)
-    edges = members.join(shared.select("did"), "did", "left_semi").select(
-        "did", "job_id", _job_order("job_id").alias("own")
+    (as a number). Each job is linked to the smallest one with the same description, so
+    a description used by very many jobs gives no more links than jobs."""
+    members = stored(
+        description_members(raw, job, text).select("did", _job_order("job_id").alias("own")),
+        "description-jobs",
     )
-    edges = edges.checkpoint()
-    labels = edges.groupBy("job_id").agg(F.min("own").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        by_desc = edges.join(labels, "job_id").groupBy("did").agg(F.min("label").alias("dlabel"))
-        new_labels = edges.join(by_desc, "did").groupBy("job_id").agg(F.min("dlabel").alias("label"))
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "job_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("chain_size"))
-    return labels.join(sizes, "label").where(F.col("chain_size") >= 2).select(
-        "job_id", F.col("label.text").alias("chain_id"), F.col("chain_size").cast("bigint")
+    firsts = stored(members.groupBy("did").agg(F.min("own").alias("first")), "description-firsts")
+    chains = connected_components(members.join(firsts, "did"), "own", "first")
+    sizes = chains.groupBy("component").agg(F.count(F.lit(1)).alias("chain_size"))
+    return chains.join(sizes, "component").select(
+        F.col("node.text").alias("job_id"), F.col("component.text").alias("chain_id"), "chain_size"
     )

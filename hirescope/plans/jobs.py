@@ -535,13 +535,13 @@ def late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def processed_postings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table written partitioned by posting year; rows per partition."""
-    out = files.table_root(spark, "processed_postings_by_year")
+    out = files.work_dir(spark, "processed-postings-by-year")
     return etl.write_by_year(tables.postings(spark, tables_dir), out)
 
 
 def daily_feed_partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed day loaded into the processed feed table; rows per day partition."""
-    out = files.table_root(spark, "processed_feed_by_day")
+    out = files.work_dir(spark, "processed-feed-by-day")
     return etl.load_feed_days(tables.posting_updates(spark, tables_dir), out)
 
 

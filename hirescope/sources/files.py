@@ -35,10 +35,11 @@ def read_postings_csv(
     """Read a posting export from CSV with a header, every column a string.
 
     Empty fields come back as NULL. ``columns`` names the header's columns in
-    order (the 30 export columns by default).
+    order (the 30 export columns by default); a file with another header fails.
     """
     return (
         spark.read.options(**CSV_OPTIONS)
+        .option("enforceSchema", "false")
         .option("multiLine", "true" if multi_line else "false")
         .schema(raw_schema(columns or RAW_COLUMNS))
         .csv(path)

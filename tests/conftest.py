@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB comparer.
+"""Shared fixtures: one local Spark session and the test tables.
 
 The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table folders comes
 from the ``TEST_DATA_DIR`` environment variable.
@@ -6,24 +6,13 @@ from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("postings", "posting_updates", "agencies", "title_codes")
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(sf: str) -> str:
-    return os.path.join(data_dir(), sf)
-
+from support import tables_dir
 
 @pytest.fixture(scope="session")
 def spark():
@@ -59,49 +48,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return tables_dir("odd")
-
-
-def duck_rows(folder: str, sql: str) -> list[tuple]:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.9g}")
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, bool):
-        return bool(v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
-
-
-def assert_same_rows(spark_rows, duck_rows_, label: str = "") -> None:
-    a, b = normalized(spark_rows), normalized(duck_rows_)
-    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from SQL"
-    for x, y in zip(a, b):
-        assert x == y, f"{label}: first difference\nspark: {x}\nsql:   {y}"

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows, tables_dir
+from support import assert_same_rows, duck_rows, tables_dir
 from hirescope.operators import similarity, versions
 from hirescope.plans import jobs, jobs_sql
 from hirescope.schema import RAW_COLUMNS

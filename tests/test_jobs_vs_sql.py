@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from support import assert_same_rows, duck_rows
 from hirescope.plans import jobs, jobs_sql
 
 # (job name, SQL constant name); the job and the SQL share the job's name.
@@ -86,7 +86,7 @@ PAIRS = [
 @pytest.mark.parametrize("name,const", PAIRS, ids=[p[0] for p in PAIRS])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, const, folder):
-    from conftest import tables_dir
+    from support import tables_dir
 
     where = tables_dir(folder)
     df = getattr(jobs, name)(spark, where)

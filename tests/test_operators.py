@@ -96,19 +96,13 @@ def test_annualize_salary(spark):
 @pytest.mark.parametrize(
     "text,label",
     [
-        ("Ph.D. or equivalent", "PhD"),
-        ("A doctoral degree", "PhD"),
-        ("Master's degree in planning", "Master"),
-        ("An MBA: m.b.a. preferred", "Master"),
-        ("undergraduate degree", "Master"),
-        ("A baccalaureate degree", "Bachelor"),
-        ("Four-year college program", "Bachelor"),
-        ("Associate degree", "Associate"),
-        ("60 semester credits", "Associate"),
-        ("High school diploma or GED", "High School"),
-        ("Has managed a team", "High School"),
-        ("Master of Science", "Unspecified"),
-        ("master’s degree", "Unspecified"),
+        ("1. Ph.D. in hydrology; 2. high school diploma", "PhD"),
+        ("Holds a doctoral degree", "PhD"),
+        ("Bachelor's or master's degree", "Master"),
+        ("baccalaureate degree from a school abroad", "Bachelor"),
+        ("an associate degree and a licence", "Associate"),
+        ("High school diploma", "High School"),
+        ("Two years of driving", "Unspecified"),
         ("", "Unspecified"),
         (None, "Unspecified"),
     ],
@@ -158,24 +152,38 @@ def test_temporal_features_start_no_job(spark):
     assert set(tracker.getJobIdsForGroup()) == before
 
 
-def test_top_categories_ties_and_limit(spark):
-    rows = ["Engineering"] * 3 + ["Legal"] * 2 + ["Technology"]
-    df = one_col(spark, "job_category", rows)
-    assert metrics.top_categories(df).first() == ("Engineering", 3)
-    many = [f"Cat{i}" for i in range(20) for _ in range(i + 1)]
-    assert metrics.top_categories(one_col(spark, "job_category", many)).count() == 10
-    tied = one_col(spark, "job_category", ["b", "a", "c", "b", "a", "c"])
-    assert [r[0] for r in metrics.top_categories(tied, k=2).collect()] == ["a", "b"]
+def test_top_categories_break_ties_at_the_cut_by_name(spark):
+    counts = {"Parks": 4, None: 4, "Water": 2, "Air": 2, "": 2, "Roads": 1}
+    df = one_col(spark, "job_category", [name for name, n in counts.items() for _ in range(n)])
+    assert [tuple(r) for r in metrics.top_categories(df, k=4).collect()] == [("Parks", 4), (None, 4), ("", 2), ("Air", 2)]
 
 
-def test_top_posting_per_agency_ties(spark):
+def test_top_posting_per_agency_takes_the_first_title_of_the_best_paid(spark):
     rows = [
-        ("AgencyA", "Zed", 120000.0), ("AgencyA", "Alpha", 120000.0), ("AgencyA", "Beta", 80000.0),
-        ("AgencyB", None, 90000.0), ("AgencyB", "Any", 90000.0), (None, "Solo", 50000.0),
+        ("FIRE", "surveyor", 71000.5), ("FIRE", "Surveyor", 71000.5), ("FIRE", None, 71000.5),
+        ("FIRE", "Aide", 71000.0), (None, None, 1.0), ("", "Clerk", 3.0), ("", "Cook", 2.0),
     ]
     df = spark.createDataFrame(rows, "agency string, business_title string, salary_mid_annual double")
-    got = {r["agency"]: (r["business_title"], r["salary_mid_annual"]) for r in metrics.top_posting_per_agency(df).collect()}
-    assert got == {"AgencyA": ("Alpha", 120000.0), "AgencyB": ("Any", 90000.0), None: ("Solo", 50000.0)}
+    got = {r["agency"]: r["business_title"] for r in metrics.top_posting_per_agency(df).collect()}
+    assert got == {"FIRE": "Surveyor", None: None, "": "Clerk"}
+
+
+def test_a_long_repost_chain_comes_back_whole(spark):
+    from hirescope.operators.similarity import repost_chains
+
+    # Job i shares one description with job i - 1 and another with job i + 1.
+    rows = [(str(i), f"text {j}") for i in range(1, 151) for j in (i, i + 1)] + [("900", "alone"), ("901", None)]
+    chains = repost_chains(spark.createDataFrame(rows, "job_id string, job_description string")).collect()
+    assert {r["job_id"] for r in chains} == {str(i) for i in range(1, 151)}
+    assert {(r["chain_id"], r["chain_size"]) for r in chains} == {("1", 150)}
+
+
+def test_money_is_decimal_text_only(spark):
+    from hirescope.functions.parsing import money
+
+    df = one_col(spark, "pay", ["0x1p3", "12d", " $1,200.50\t", "-3", ".5", "1e3", "NaN", "1 2", ""])
+    got = [r[0] for r in df.select(money("pay")).collect()]
+    assert got == [None, None, 1200.5, -3.0, 0.5, 1000.0, None, None, None]
 
 
 def test_recent_agency_salary_window_edges(spark):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows, tables_dir
+from support import assert_same_rows, duck_rows, tables_dir
 from hirescope.operators import versions
 from hirescope.plans import jobs_sql
 from hirescope.sources import tables
