@@ -5,12 +5,12 @@ with k = ceil(p * n / 100). A plain window ordered within each group would sort
 a whole category in one task. Instead:
 
 1. values are counted per (group, value), combining repeats map-side;
-2. approximate quantiles of each group's distinct values cut it into ordered
-   buckets of similar size;
+2. a fixed rule on the value puts them in ordered buckets, each about a percent
+   wide;
 3. bucket totals (a few hundred rows per group) give each bucket's starting
    rank with a small window;
-4. a window per (group, bucket) accumulates counts inside the bucket, and the
-   value whose cumulative range covers k is the answer.
+4. only buckets that hold an answer are looked into: a window per (group, bucket)
+   accumulates counts, and the value whose cumulative range covers k is the answer.
 
 Every step is a bounded-memory aggregate or a window over one bucket, so a
 category holding a third of all rows is spread over many tasks.
@@ -18,7 +18,9 @@ category holding a third of all rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,7 +29,6 @@ def nearest_rank_percentiles(
     keys: list[str],
     value: str,
     percents: dict[str, int],
-    buckets: int = 256,
 ) -> DataFrame:
     """One row per group: ``n`` (non-NULL values, repeats counted) and one column per
     entry of ``percents`` (name -> integer percent) holding the nearest-rank percentile.
@@ -39,34 +40,27 @@ def nearest_rank_percentiles(
         .groupBy(*keys, F.col(value).alias("__v"))
         .agg(F.count(F.lit(1)).alias("__c"))
     )
-    fractions = [i / buckets for i in range(1, buckets)]
-    per_group = counts.groupBy(*keys).agg(
-        F.sum("__c").alias("__n"),
-        F.percentile_approx("__v", fractions, 10 * buckets).alias("__splits"),
-    )
-    bucketed = counts.join(per_group, keys).withColumn(
-        "__b", F.size(F.filter("__splits", lambda s: s < F.col("__v")))
+    bucket = (F.signum("__v") * F.floor(F.log1p(F.abs("__v")) * 100)).cast("int")
+    counts = counts.withColumn("__b", bucket)
+    group = Window.partitionBy(*keys)
+    up_to = group.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = {name: F.floor((F.lit(int(p)) * F.col("__n") + F.lit(99)) / F.lit(100)) for name, p in percents.items()}
+
+    def covers(rank: Column) -> Column:
+        return (F.col("__hi") - F.col("__c") < rank) & (rank <= F.col("__hi"))
+
+    answers = (
+        counts.groupBy(*keys, "__b")
+        .agg(F.sum("__c").alias("__c"))
+        .select(*keys, "__b", "__c", F.sum("__c").over(up_to).alias("__hi"), F.sum("__c").over(group).alias("__n"))
+        .where(reduce(Column.__or__, [covers(rank) for rank in ranks.values()]))
+        .select(*keys, "__b", "__n", (F.col("__hi") - F.col("__c")).alias("__start"))
     )
-    bucket_totals = bucketed.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
-    before_bucket = Window.partitionBy(*keys).orderBy("__b").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = bucket_totals.withColumn(
-        "__start", F.coalesce(F.sum("__bc").over(before_bucket), F.lit(0))
-    ).drop("__bc")
     within = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = (
-        bucketed.join(offsets, keys + ["__b"])
-        .withColumn("__hi", F.col("__start") + F.sum("__c").over(within))
-        .withColumn("__lo", F.col("__hi") - F.col("__c"))
-    )
-    picks = []
-    for name, p in percents.items():
-        k = F.floor((F.lit(int(p)) * F.col("__n") + F.lit(99)) / F.lit(100))
-        hit = (F.col("__lo") < k) & (k <= F.col("__hi"))
-        picks.append(F.min(F.when(hit, F.col("__v"))).alias(name))
+    ranked = counts.join(answers, keys + ["__b"]).withColumn("__hi", F.col("__start") + F.sum("__c").over(within))
+    picks = [F.min(F.when(covers(rank), F.col("__v"))).alias(name) for name, rank in ranks.items()]
     return ranked.groupBy(*keys).agg(F.first("__n").cast("bigint").alias("n"), *picks)
 
 

@@ -7,9 +7,6 @@ rows are never re-grouped by a row id; the only shuffles are by skill.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,21 +59,19 @@ def skill_salary_premium(salaried: DataFrame, min_rows: int = 20, source: str =
     mean salary, the mean salary of all other salaried rows, and the difference.
 
     The "all other rows" mean comes from the overall total minus the skill's own
-    rows, summed as decimals so the subtraction is exact; the totals are one
-    scalar subquery.
+    rows; the totals are one scalar subquery.
     """
-    money = F.col(SALARY).cast("decimal(38,10)")
     per_skill = (
         explode_array(salaried, F.array_distinct(skill_tokens(source)), "skill", [SALARY])
         .groupBy("skill")
         .agg(
             F.count(F.lit(1)).alias("with_count"),
             F.avg(SALARY).alias("with_avg"),
-            F.sum(money).alias("__with_sum"),
+            F.sum(SALARY).alias("__with_sum"),
         )
         .where(F.col("with_count") >= min_rows)
     )
-    totals = salaried.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum(money).alias("s")))
+    totals = salaried.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum(SALARY).alias("s")))
     total = totals.scalar()
     rest_n = total["n"] - F.col("with_count")
     without = F.when(
@@ -92,37 +87,13 @@ def skill_salary_premium(salaried: DataFrame, min_rows: int = 20, source: str =
 
 
 def approx_top_skills(
-    raw: DataFrame, k: int = 20, capacity: int = 4000, source: str = "preferred_skills"
+    raw: DataFrame, k: int = 20, tracked: int = 10000, source: str = "preferred_skills"
 ) -> DataFrame:
     """Approximately the ``k`` most mentioned skills with bounded memory per task.
 
-    Each partition keeps a Misra-Gries summary of at most ``capacity`` skills
-    (Arrow batches in, one small summary out); summaries are added per skill and
-    the top ``k`` are kept. Every count is at most M / (capacity + 1) below the
-    exact count, M being the total number of mentions, so with the default
-    capacity it is within 0.00025 M.
+    A mergeable sketch tracks ``tracked`` skills. Its counts are off by at most
+    3.5 / ``tracked`` of all mentions.
     """
     mentions = explode_array(raw, skill_tokens(source), "skill")
-
-    def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Counts are kept for at most `capacity` skills; when more appear, every
-        # count drops by the (capacity+1)-th largest and non-positive ones go.
-        # Defined inside the job so Python workers need only pandas.
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["skill"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"skill": summary.index.astype(str), "mention_count": summary.values})
-
-    summaries = mentions.mapInPandas(misra_gries, "skill string, mention_count bigint")
-    return (
-        summaries.groupBy("skill")
-        .agg(F.sum("mention_count").cast("bigint").alias("mention_count"))
-        .orderBy(F.col("mention_count").desc(), F.col("skill").asc())
-        .limit(k)
-    )
+    top = mentions.agg(F.expr(f"approx_top_k(skill, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top").alias("skill", "mention_count"))

@@ -124,7 +124,8 @@ def version_history(export: DataFrame, feed: DataFrame) -> DataFrame:
 
     A version found in the export ranks as an export record; otherwise as a
     feed record with its earliest ``received_at``. Versions are numbered in
-    ascending winner order; ``valid_to`` is the next version's ``valid_from``.
+    ascending winner order, exported ones that tie by their last delivery in the
+    feed; ``valid_to`` is the next version's ``valid_from``.
 
     Versions are told apart by their record hash: the aggregate that finds
     them, and the numbering window after it, move only the hash and the few
@@ -137,6 +138,7 @@ def version_history(export: DataFrame, feed: DataFrame) -> DataFrame:
     versions = records.groupBy(*POSTING_KEY, "__hash", *kept).agg(
         F.min("__feed").alias("__feed"),
         F.min("received_at").alias("__first_received"),
+        F.max("received_at").alias("__last_received"),
     )
     received = F.when(F.col("__feed") == 1, F.col("__first_received"))
     key = F.struct(
@@ -144,6 +146,7 @@ def version_history(export: DataFrame, feed: DataFrame) -> DataFrame:
         parsing.utc_timestamp19("process_date").alias("pts"),
         F.col("__feed").alias("feed"),
         received.alias("received_at"),
+        F.when(F.col("__feed") == 0, F.col("__last_received")).alias("delivered"),
         F.col("__hash").alias("hash"),
     )
     keyed = versions.withColumn("__k", key)

@@ -60,11 +60,11 @@ def write_by_year(raw: DataFrame, output_path: str) -> DataFrame:
     """Write the processed rows partitioned by ``posting_year`` (NULL years in their own
     partition), replacing the folder; return rows per partition, read back.
 
-    Rows are not shuffled by year first: each task writes the years it holds,
-    so a year with a third of all rows does not become one task.
+    Rows are rebalanced by year, so a small year is one file and a large one is
+    split over several tasks.
     """
     table = processed_table(raw)
-    table.write.mode("overwrite").partitionBy("posting_year").parquet(output_path)
+    table.hint("rebalance", "posting_year").write.mode("overwrite").partitionBy("posting_year").parquet(output_path)
     back = raw.sparkSession.read.parquet(output_path)
     return back.groupBy(F.col("posting_year").cast("int").alias("posting_year")).agg(
         F.count(F.lit(1)).alias("row_count")
@@ -86,7 +86,8 @@ def load_feed_days(feed: DataFrame, output_path: str, days: list | None = None)
     if days is not None:
         table = table.where(F.col("process_day").isin(days))
     (
-        table.write.mode("overwrite")
+        table.hint("rebalance", "process_day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("process_day")
         .parquet(output_path)

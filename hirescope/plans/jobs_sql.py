@@ -656,6 +656,7 @@ POSTINGS_QUALITY_PROFILE = " UNION ALL ".join(
 _VERSIONS = _RECORDS + r""",
 versions AS (
   SELECT """ + ", ".join(_RAW_LIST) + r""", min(feed) AS feed, min(received_at) AS first_received,
+    max(received_at) AS last_received,
     any_value(ts) AS ts, any_value(pts) AS pts, any_value(h) AS h
   FROM keyed GROUP BY """ + ", ".join(_RAW_LIST) + r"""
 ),
@@ -664,7 +665,8 @@ ordered AS (
     lead(1) OVER w IS NULL AS is_current
   FROM versions
   WINDOW w AS (PARTITION BY job_id, posting_type ORDER BY ts ASC NULLS FIRST, pts ASC NULLS FIRST, feed,
-    CASE WHEN feed = 1 THEN first_received END ASC NULLS FIRST, h ASC)
+    CASE WHEN feed = 1 THEN first_received END ASC NULLS FIRST,
+    CASE WHEN feed = 0 THEN last_received END ASC NULLS FIRST, h ASC)
 ),
 history AS (
   SELECT job_id, posting_type, CAST(version_no AS INTEGER) AS version_no, ts AS valid_from, valid_to,

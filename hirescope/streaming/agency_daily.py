@@ -2,90 +2,87 @@
 
 Event time is ``posting_updated`` read as a UTC timestamp; records without one
 are dropped. A record is late, and dropped, when it is received more than
-``allowed_lateness`` after the end of its day window. The rule depends only on
-the record, so the counts do not depend on batch boundaries.
-
-Counts are kept in streaming state and emitted in update mode; each
-micro-batch's changed windows are upserted into a result table published as a
-snapshot numbered ``batch_id + 1`` (a replayed batch finds its snapshot and
-does nothing). A window's row stops changing once arrivals have passed its end
-plus the allowed lateness, and its state is then evicted by the watermark, so
-state stays bounded by the windows still open.
+``LATENESS`` after the end of its day window. The rule depends only on the
+record, so one with a wrong date, far in the future, costs no other record.
+
+Each micro-batch writes its own counts in a folder named after the batch; a
+replayed batch writes the same folder again. A window is published once, by the
+batch that shows that records now arrive too late for it. Files of the feed must
+come in the order in which their records were received.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirescope.functions import parsing
 from hirescope.functions.text import blank_to_null
-from hirescope.sources import snapshots
 
-RESULT_SCHEMA = "agency string, window_start timestamp, window_end timestamp, updates bigint"
+LATENESS = dt.timedelta(days=3)
+WINDOW = ["agency", "window_start", "window_end"]
+COUNT_SCHEMA = "agency string, window_start timestamp, window_end timestamp, updates bigint, batch bigint"
 
 
-def daily_counts(feed_stream: DataFrame, allowed_lateness_days: int = 3, watermark: str = "7 days") -> DataFrame:
-    """Running count of on-time records per (agency, UTC day window).
-
-    The watermark only bounds state: it trails the latest event time by more
-    than the allowed lateness, so it never drops a record the lateness rule keeps.
-    """
-    events = feed_stream.select(
+def daily_counts(feed: DataFrame) -> DataFrame:
+    """On-time records per agency and UTC day window."""
+    events = feed.select(
         blank_to_null("agency").alias("agency"),
-        parsing.utc_timestamp19("posting_updated").alias("event_time"),
+        F.window(parsing.utc_timestamp19("posting_updated"), "1 day").alias("w"),
         "received_at",
-    ).where(F.col("event_time").isNotNull())
-    windowed = events.withColumn("w", F.window("event_time", "1 day"))
-    on_time = windowed.where(
-        F.col("received_at") <= F.col("w.end") + F.expr(f"INTERVAL {int(allowed_lateness_days)} DAYS")
-    )
-    return (
-        on_time.withWatermark("event_time", watermark)
-        .groupBy("agency", F.window("event_time", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("updates"))
-        .select(
-            "agency",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "updates",
-        )
-    )
-
-
-def upsert_counts(spark: SparkSession, table_root: str, batch: DataFrame, batch_id: int) -> None:
-    """Replace the rows of the windows this batch changed."""
-    target = batch_id + 1
-    if target in snapshots.published_versions(spark, table_root):
-        return
-    batch = batch.persist()
-    current = snapshots.read_current(spark, table_root)
-    changed = batch.select(F.col("agency").alias("b_agency"), F.col("window_start").alias("b_start"))
-    kept = current.join(
-        changed,
-        current["agency"].eqNullSafe(changed["b_agency"]) & (current["window_start"] == changed["b_start"]),
-        "left_anti",
-    )
-    snapshots.publish_snapshot(kept.unionByName(batch), table_root, version=target)
-    batch.unpersist()
+    ).select("agency", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "received_at")
+    on_time = events.where(F.col("received_at") <= F.col("window_end") + F.lit(LATENESS))
+    return on_time.groupBy(*WINDOW).agg(F.count(F.lit(1)).alias("updates"))
+
+
+def window_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of all batches so far, by window."""
+    counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts")
+    return counts.groupBy(*WINDOW).agg(F.sum("updates").alias("updates"))
+
+
+def closed_before(spark: SparkSession, root: str, batch_id: int | None = None) -> dt.datetime:
+    """The end up to which windows are closed, before the given batch or after all of them."""
+    marks = spark.read.schema("newest timestamp, batch bigint").parquet(f"{root}/marks")
+    if batch_id is not None:
+        marks = marks.where(F.col("batch") < batch_id)
+    first = F.lit("1900-01-01").cast("timestamp")
+    return marks.agg(F.coalesce(F.max("newest") - F.lit(LATENESS), first)).first()[0]
+
+
+def count_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Add one micro-batch and publish the windows that it closes."""
+
+    def write(rows: DataFrame, table: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{root}/{table}/batch={batch_id}")
+
+    write(daily_counts(batch), "counts")
+    write(batch.agg(F.max("received_at").alias("newest")), "marks")
+    since, until = closed_before(spark, root, batch_id), closed_before(spark, root, batch_id + 1)
+    end = F.col("window_end")
+    write(window_totals(spark, root).where((end >= F.lit(since)) & (end < F.lit(until))), "windows")
+
+
+def all_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Published windows, and those still open with their counts so far."""
+    published = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/windows").drop("batch")
+    still_open = F.col("window_end") >= F.lit(closed_before(spark, root))
+    return published.unionByName(window_totals(spark, root).where(still_open))
 
 
 def start_agency_daily(
     spark: SparkSession,
     feed_stream: DataFrame,
-    table_root: str,
+    root: str,
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the counting query; results accumulate in the table at ``table_root``."""
-    empty = spark.createDataFrame([], RESULT_SCHEMA)
-    snapshots.publish_snapshot(empty, table_root, version=0)
-    writer = (
-        daily_counts(feed_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: upsert_counts(spark, table_root, batch, batch_id))
-        .option("checkpointLocation", checkpoint_path)
-    )
+    """Start the counting query; :func:`all_windows` reads its results under ``root``."""
+    writer = feed_stream.writeStream.foreachBatch(
+        lambda batch, batch_id: count_batch(spark, root, batch, batch_id)
+    ).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from hirescope.operators import cleaning, features, metrics, profiling, quality
+from hirescope.operators import cleaning, features, metrics, profiling, quality, quantiles, versions
 from hirescope.plans.analysis import processed_table
 from hirescope.schema import RAW_COLUMNS
 
@@ -325,3 +325,31 @@ def test_agency_resolution_match_types(spark):
     assert got[""] == (1, "none", None) and got[None] == (1, "none", None)
     messy = [k for k in got if k and k.startswith(" dept")][0]
     assert got[messy] == (1, "name", 1)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_nearest_rank_percentiles_equal_those_of_a_sort(spark, partitions):
+    values = {"a": [-5.0, 0.0, 0.004, 3.0, 3.0, 3.01, 1e30], "b": [float(i * i % 997) for i in range(500)], "c": [7.5]}
+    rows = [(k, v) for k, vs in values.items() for v in vs] + [("a", None), ("d", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(partitions)
+    got = quantiles.nearest_rank_percentiles(df, ["k"], "v", {"p1": 1, "p50": 50, "p90": 90})
+    expected = {
+        (k, len(vs), *(sorted(vs)[-(-p * len(vs) // 100) - 1] for p in (1, 50, 90))) for k, vs in values.items()
+    }
+    assert set(map(tuple, got.collect())) == expected
+
+
+def test_current_version_is_the_merged_record_when_exported_ones_tie(spark):
+    def record(pay):
+        values = dict.fromkeys(RAW_COLUMNS) | {"job_id": "1", "posting_type": "External", "salary_range_from": pay}
+        return tuple((values | {"salary_range_to": pay, "posting_updated": "2024-01-01T00:00:00"}).values())
+
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    export = spark.createDataFrame([record("50000"), record("60000")], schema)
+    for delivered in ("50000", "60000"):
+        feed = spark.createDataFrame([record(delivered)], schema)
+        feed = feed.withColumn("received_at", F.lit("2024-01-02").cast("timestamp"))
+        current = versions.version_history(export, feed).where("is_current").collect()
+        merged = versions.merge_current(export, feed).collect()
+        assert [r["salary_mid_annual"] for r in current] == [float(delivered)]
+        assert [r["salary_range_from"] for r in merged] == [delivered]

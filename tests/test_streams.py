@@ -74,9 +74,7 @@ def test_quarantine_stream_restart_neither_loses_nor_duplicates(spark, split_fee
 def test_agency_daily_stream_batches_do_not_matter(spark, split_feed, tmp_path):
     feed = read_feed_stream(spark, split_feed, max_files_per_trigger=1)
     agency_daily.start_agency_daily(spark, feed, str(tmp_path / "t"), str(tmp_path / "ck")).awaitTermination()
-    from hirescope.sources import snapshots
-
-    got = snapshots.read_current(spark, str(tmp_path / "t"))
+    got = agency_daily.all_windows(spark, str(tmp_path / "t"))
     expected = duck_rows(tables_dir("sf0.01"), jobs_sql.STREAM_AGENCY_DAILY_UPDATES)
     assert_same_rows(got.collect(), expected, "daily")
     assert got.where(F.col("updates") <= 0).count() == 0
@@ -106,7 +104,6 @@ def test_agency_daily_lateness_boundary(spark, tmp_path):
     import datetime as dt
 
     from hirescope.schema import FEED_COLUMNS, feed_schema
-    from hirescope.sources import snapshots
 
     def record(agency, updated, received):
         values = dict.fromkeys(FEED_COLUMNS)
@@ -124,5 +121,30 @@ def test_agency_daily_lateness_boundary(spark, tmp_path):
     spark.createDataFrame(rows, feed_schema()).coalesce(1).write.parquet(str(folder))
     feed = read_feed_stream(spark, str(folder))
     agency_daily.start_agency_daily(spark, feed, str(tmp_path / "t"), str(tmp_path / "ck")).awaitTermination()
-    got = {(r["agency"], r["window_start"].date()): r["updates"] for r in snapshots.read_current(spark, str(tmp_path / "t")).collect()}
+    got = {(r["agency"], r["window_start"].date()): r["updates"] for r in agency_daily.all_windows(spark, str(tmp_path / "t")).collect()}
     assert got == {("A", dt.date(2024, 7, 4)): 1, (None, dt.date(2024, 7, 5)): 1}
+
+
+def test_a_record_from_the_future_costs_no_other(spark, tmp_path):
+    import datetime as dt
+
+    from hirescope.schema import FEED_COLUMNS, feed_schema
+
+    day = dt.datetime(2024, 7, 5, 12, tzinfo=dt.timezone.utc)
+    updates = [("2034-01-01T00:00:00", day), ("2024-07-05T09:00:00", day + dt.timedelta(days=1))]
+    updates.append(("2024-07-12T00:00:00", day + dt.timedelta(days=7)))
+    for i, (updated, received) in enumerate(updates):
+        values = dict.fromkeys(FEED_COLUMNS) | {"agency": "A", "posting_updated": updated, "received_at": received}
+        row = spark.createDataFrame([tuple(values.values())], feed_schema())
+        row.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        # A restart for each new file.
+        feed = read_feed_stream(spark, str(tmp_path / "feed"))
+        agency_daily.start_agency_daily(spark, feed, str(tmp_path / "t"), str(tmp_path / "ck")).awaitTermination()
+    got = agency_daily.all_windows(spark, str(tmp_path / "t")).collect()
+    assert sorted((str(r["window_start"].date()), r["updates"]) for r in got) == [
+        ("2024-07-05", 1),
+        ("2024-07-12", 1),
+        ("2034-01-01", 1),
+    ]
+    published = spark.read.parquet(str(tmp_path / "t" / "windows")).collect()
+    assert [(str(r["window_start"].date()), r["batch"]) for r in published] == [("2024-07-05", 2)]
