@@ -383,14 +383,14 @@ def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def description_term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings using each description word, and its total occurrences."""
-    text = tables.spread(tables.postings(spark, tables_dir).select("job_description"))
+    text = tables.postings(spark, tables_dir).select("job_description")
     return terms.term_document_frequency(text)
 
 
 def top_terms_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most characteristic description words of each category, by tf-idf."""
     raw = tables.postings(spark, tables_dir).select("job_category", "job_description")
-    return terms.top_terms_per_category(tables.spread(raw.transform(cleaning.fill_category)))
+    return terms.top_terms_per_category(raw.transform(cleaning.fill_category))
 
 
 # ---------------------------------------------------------------- calendar
@@ -564,7 +564,7 @@ def stratified_posting_sample(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of different jobs whose descriptions are near copies (Jaccard >= 0.8)."""
-    raw = tables.spread(tables.postings(spark, tables_dir).select("job_id", "job_description"))
+    raw = tables.postings(spark, tables_dir).select("job_id", "job_description")
     return similarity.near_duplicate_jobs(raw)
 
 
@@ -587,10 +587,10 @@ def category_imputation_model(spark: SparkSession, tables_dir: str) -> DataFrame
     raw = tables.postings(spark, tables_dir).select(
         "job_id", "posting_type", "job_category", "business_title", "civil_service_title", "job_description"
     )
-    return models.category_imputation(tables.spread(raw.transform(cleaning.fill_category)))
+    return models.category_imputation(raw.transform(cleaning.fill_category))
 
 
 def posting_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each posting's description topic, with the terms that characterize the topic."""
     raw = tables.postings(spark, tables_dir).select("job_id", "posting_type", "business_title", "job_description")
-    return models.topic_clusters(tables.spread(raw))
+    return models.topic_clusters(raw)

@@ -36,22 +36,3 @@ def agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Civil service titles with their official pay floor and ceiling."""
     return read_table(spark, tables_dir, "title_codes")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over the cluster before CPU-heavy per-row work.
-
-    When the scan yields fewer partitions than the cluster runs tasks at once
-    (a small export in one Parquet row group, say), the rows are dealt round
-    robin to ``defaultParallelism`` partitions. A large input already scans in
-    at least that many partitions and is returned unchanged, so no shuffle is
-    added at scale. Select the needed columns first so only they move.
-    """
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    if "Exchange" in plan or "Subquery" in plan:
-        # Already spread by a shuffle (and counting its partitions could start work).
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -31,6 +31,8 @@ from hirescope.sources import snapshots
 
 STATE_COLUMNS = RAW_COLUMNS + ["__feed", "received_at"]
 MANIFEST_SCHEMA = "bucket int, path string, buckets int"
+#: A micro-batch rewrites whole buckets: a larger table needs more of them.
+BUCKETS = 64
 
 
 def _bucket(buckets: int):
@@ -47,10 +49,10 @@ def _winners_with_tags(records: DataFrame) -> DataFrame:
 
 def _write_buckets(state: DataFrame, folder: str, buckets: int) -> list[int]:
     """Write rows into ``folder/b=<bucket>`` folders; return the buckets written."""
-    # Rows are clustered by bucket first, so each bucket is written by one task
-    # as one file rather than as a small file from every task.
+    # Rows are clustered by bucket, so that not every task writes a file into every
+    # bucket; large buckets are split over several tasks and small ones share a task.
     rows = state.select(*STATE_COLUMNS, _bucket(buckets).alias("b"))
-    rows.repartition(buckets, "b").write.mode("overwrite").partitionBy("b").parquet(folder)
+    rows.hint("rebalance", "b").write.mode("overwrite").partitionBy("b").parquet(folder)
     return sorted(int(v) for v in snapshots.partition_values(state.sparkSession, folder, "b"))
 
 
@@ -59,7 +61,7 @@ def _manifest(spark: SparkSession, table_root: str) -> list:
     return snapshots.read_current(spark, f"{table_root}/manifest").collect()
 
 
-def initialize(export: DataFrame, table_root: str, buckets: int = 16) -> None:
+def initialize(export: DataFrame, table_root: str, buckets: int = BUCKETS) -> None:
     """Publish the export's current records as the initial state (kept if already there)."""
     spark = export.sparkSession
     if 0 in snapshots.published_versions(spark, f"{table_root}/manifest"):
@@ -79,7 +81,7 @@ def upsert_batch(spark: SparkSession, table_root: str, batch: DataFrame, batch_i
         return
     current = _manifest(spark, table_root)
     entries = {r["bucket"]: r["path"] for r in current}
-    buckets = current[0]["buckets"] if current else 16
+    buckets = current[0]["buckets"] if current else BUCKETS
     feed = versions.tagged_records(None, batch).persist()
     touched = [r["b"] for r in feed.select(_bucket(buckets).alias("b")).distinct().collect()]
     if not touched:
@@ -123,7 +125,7 @@ def start_current_postings(
     table_root: str,
     checkpoint_path: str,
     available_now: bool = True,
-    buckets: int = 16,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Load the export as the initial state, then upsert every feed micro-batch."""
     initialize(export, table_root, buckets)
