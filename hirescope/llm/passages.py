@@ -2,19 +2,21 @@
 
 Every stretch of a text has a shingle whose hash is the smallest in it. Stretches
 with the same smallest shingle form a compact window: the node of a Cartesian tree
-over the hashes, reaching left and right to the next smaller one. A text has few
-windows as wide as a passage, and two documents that share a passage have windows
-around the same shingle with the same neighbours on at least one side.
+over the hashes, reaching left and right to the next smaller one.
 
-Documents with such windows are joined to the first document that has them. Windows
-of several hash functions are taken together, and the words they cover are compared
-with the other text.
+An edit changes several shingles in a row, so a passage that is similar enough has room
+for few edits and keeps an unchanged run between them. Windows as wide as the shortest
+such run are looked up: two documents that share a passage have windows around the same
+shingle with the same neighbours on at least one side.
+
+Documents are compared with the first document that has their windows.
 
 All joins are merge joins: every side grows with the corpus, so none is sent to every task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +29,6 @@ from hirescope.sources.files import stored
 from hirescope.sources.tables import read_table
 
 SHINGLE = 5
-#: Hash functions. Exact repeats need one; each further one makes it less likely
-#: that an edit lies next to all shared windows' smallest shingles.
-HASH_FUNCTIONS = 2
-
 
 def compact_windows(values: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Windows at least ``width`` wide, as arrays of left end, smallest value and right end.
@@ -73,15 +71,27 @@ def compact_windows(values: np.ndarray, first: np.ndarray, width: int) -> tuple[
     return left[wide], at[wide], right[wide]
 
 
-def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """Windows of each document with a key that documents sharing the passage have too.
+def unchanged_run(width: int, threshold: float) -> int:
+    """Shingles in a row that stay unchanged in any passage of at least ``width`` of them.
 
-    Columns ``key``, ``id``, ``begin`` and ``end`` (shingles). A window has two
-    keys: its smallest shingle with those after it, and with those before it. A
-    shared passage holds all shingles of one of them.
+    At least ``threshold`` of a passage's shingles are shared. Each edit inside it, even
+    a dropped word, takes ``SHINGLE - 1`` or more of them, so many edits need a long passage.
     """
-    width = min_words - SHINGLE + 1
-    context = width // 2
+    shortest = width
+    for edits in range(1, width) if threshold < 1 else ():
+        length = max(width, edits * (SHINGLE - 1) / (1 - threshold))
+        shortest = min(shortest, math.ceil(threshold * length / (edits + 1) - 1e-9))
+    return max(shortest, 1)
+
+
+def passage_windows(docs: DataFrame, width: int) -> DataFrame:
+    """Windows of each document with a key that documents sharing ``width`` shingles have too.
+
+    Columns ``key``, ``id`` and ``at``, the place of the smallest shingle. A window has
+    two keys: its smallest shingle with those after it, and with those before it. A
+    shared run holds all shingles of one of them.
+    """
+    context = width // 2 + width % 2
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,24 +102,21 @@ def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
                 sums = np.zeros(max(len(hashes) - context + 1, 0), dtype=np.uint64)
                 for k, factor in enumerate(powers(context)):
                     sums += hashes[k : k + len(sums)] * factor
-                for function in range(HASH_FUNCTIONS):
-                    left, at, right = compact_windows(mix(hashes, function + 1), first, width)
-                    text = np.searchsorted(first, at, side="right") - 1
-                    for side, begin in enumerate((at, at - context + 1)):
-                        inside = (begin >= left) & (begin + context <= right)
-                        of = text[inside]
-                        key = mix(sums[begin[inside]], 2 * function + side + 1)
-                        yield pa.record_batch(
-                            [
-                                pa.array(key.view(np.int64)),
-                                pa.array(ids[start + of]),
-                                pa.array((left[inside] - first[of]).astype(np.int32)),
-                                pa.array((right[inside] - first[of]).astype(np.int32)),
-                            ],
-                            names=["key", "id", "begin", "end"],
-                        )
-
-    return docs.mapInArrow(windows, "key long, id long, begin int, end int")
+                left, at, right = compact_windows(mix(hashes, 1), first, width)
+                text = np.searchsorted(first, at, side="right") - 1
+                for side, begin in enumerate((at, at - context + 1)):
+                    inside = (begin >= left) & (begin + context <= right)
+                    of = text[inside]
+                    yield pa.record_batch(
+                        [
+                            pa.array(mix(sums[begin[inside]], side + 1).view(np.int64)),
+                            pa.array(ids[start + of]),
+                            pa.array((at[inside] - first[of]).astype(np.int32)),
+                        ],
+                        names=["key", "id", "at"],
+                    )
+
+    return docs.mapInArrow(windows, "key long, id long, at int")
 
 
 def repeated_stretches(shared: np.ndarray, width: int, threshold: float) -> list[tuple[int, int]]:
@@ -126,28 +133,31 @@ def repeated_stretches(shared: np.ndarray, width: int, threshold: float) -> list
     return [(begin, end) for begin, end, _ in stretches if end - begin >= width]
 
 
-PASSAGE_SCHEMA = "id long, first_id long, start_byte long, end_byte long, n_words long"
+def shared_share(similarity: float) -> float:
+    """The share of their shingles that passages of equal size with a Jaccard similarity have in common."""
+    return 2 * similarity / (1 + similarity)
+
+
+PASSAGE_SCHEMA = "id long, first_id long, first_word long, start_byte long, end_byte long, n_words long"
 
 
 def compare_passages(
     pairs: DataFrame, texts: DataFrame, min_words: int, similarity: float
 ) -> DataFrame:
-    """The passages of ``id`` between ``begin`` and ``end`` that document ``first_id`` has too."""
-    # Passages of equal size with this share of their shingles have that Jaccard similarity.
-    threshold = 2 * similarity / (1 + similarity)
+    """The passages of document ``id`` that document ``first_id`` has too."""
+    threshold = shared_share(similarity)
     names = [field.split()[0] for field in PASSAGE_SCHEMA.split(", ")]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, other, begin, end, text, other_text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, other, text, other_text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = find_words([text, other_text])
                 hashes, first = shingle_hashes(words, SHINGLE)
-                own = hashes[begin : min(end, first[1])]
-                shared = np.isin(own, hashes[first[1] :])
+                shared = np.isin(hashes[: first[1]], hashes[first[1] :])
                 for a, b in repeated_stretches(shared, min_words - SHINGLE + 1, threshold):
-                    a, last = begin + a, begin + b + SHINGLE - 2
-                    rows.append((doc, other, words.starts[a], words.ends[last], last - a + 1))
+                    last = b + SHINGLE - 2
+                    rows.append((doc, other, a, words.starts[a], words.ends[last], last - a + 1))
             columns = zip(*rows) if rows else [()] * len(names)
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=names)
 
@@ -156,7 +166,7 @@ def compare_passages(
     return (
         pairs.join(needed.hint("merge"), "id")
         .join(needed.toDF("first_id", "first_text").hint("merge"), "first_id")
-        .select("id", "first_id", "begin", "end", "text", "first_text")
+        .select("id", "first_id", "text", "first_text")
         .mapInArrow(compare, PASSAGE_SCHEMA)
     )
 
@@ -170,31 +180,31 @@ def repeated_passages(
 ) -> DataFrame:
     """Passages of at least ``min_words`` words that an earlier document has too.
 
-    One row per passage and earlier document: the id column, ``first_id`` (the
-    smaller id), ``start_byte`` and ``end_byte`` in the UTF-8 text, and ``n_words``.
+    One row per passage: the id column, ``first_id`` (the smallest id among the earlier
+    documents compared that have it), ``start_byte`` and ``end_byte`` in the UTF-8 text,
+    and ``n_words``.
     Passages may be edited as long as the Jaccard similarity of their 5-word
-    shingles stays at ``similarity``. Repeats within a document don't count. Null
-    texts, shorter texts and rows with a null id have no passages.
+    shingles stays at ``similarity``. Repeats within a document don't count. Null texts,
+    shorter texts and rows with a null id have no passages.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = rows.filter("id IS NOT NULL AND text IS NOT NULL")
-    windows = passage_windows(texts, min_words)
+    windows = passage_windows(texts, unchanged_run(min_words - SHINGLE + 1, shared_share(similarity)))
     firsts = stored(
         windows.groupBy("key")
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .filter("first_id < last_id")
         .drop("last_id"),
-        "shared-windows",
+        "first-documents",
     )
-    pairs = stored(
-        windows.join(firsts.hint("merge"), "key")
-        .filter("id <> first_id")
-        .groupBy("id", "first_id")
-        .agg(F.min("begin").alias("begin"), F.max("end").alias("end")),
-        "passage-pairs",
+    shared = stored(windows.join(firsts.hint("merge"), "key"), "shared-windows")
+    pairs = stored(shared.filter("id <> first_id").select("id", "first_id").distinct(), "passage-pairs")
+    found = stored(compare_passages(pairs, texts, min_words, similarity), "first-passages")
+    return (
+        found.groupBy("id", "start_byte", "end_byte", "n_words")
+        .agg(F.min("first_id").alias("first_id"))
+        .select(F.col("id").alias(id_col), "first_id", "start_byte", "end_byte", "n_words")
     )
-    found = compare_passages(pairs, texts, min_words, similarity)
-    return found.withColumnRenamed("id", id_col)
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

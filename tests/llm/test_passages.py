@@ -89,3 +89,19 @@ def test_no_documents_and_repeated_ids(spark, corpus):
     docs = spark.createDataFrame([(1, text, "", "", 1), (1, text, "", "", 1), (None, text, "", "", 1)], SCHEMA)
     assert repeated_passages(docs).count() == 0
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def found_pairs(spark, texts: dict[int, list[str]]) -> set[tuple[int, int]]:
+    rows = [(i, " ".join(text), "en", "x", 0) for i, text in texts.items()]
+    return {(r["doc_id"], r["first_id"]) for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+
+
+def test_short_passages_with_one_word_changed_in_the_middle(spark):
+    draw, texts, expected = random.Random(3), {}, set()
+    for i in range(0, 60, 2):
+        passage = words(draw, 50)
+        changed = [*passage[:24], "other", *passage[25:]]
+        texts[i] = words(draw, 70) + passage + words(draw, 70)
+        texts[i + 1] = words(draw, 40) + changed + words(draw, 90)
+        expected.add((i + 1, i))
+    assert found_pairs(spark, texts) == expected
