@@ -9,7 +9,9 @@ for few edits and keeps an unchanged run between them. Windows as wide as the sh
 such run are looked up: two documents that share a passage have windows around the same
 shingle with the same neighbours on at least one side.
 
-Documents are compared with the first document that has their windows.
+Documents are first compared with the first document that has their windows. Those with
+windows that no passage found so far covers are then compared with all earlier ones
+that have these.
 
 All joins are merge joins: every side grows with the corpus, so none is sent to every task.
 """
@@ -182,8 +184,7 @@ def repeated_passages(
 
     One row per passage: the id column, ``first_id`` (the smallest id among the earlier
     documents compared that have it), ``start_byte`` and ``end_byte`` in the UTF-8 text,
-    and ``n_words``.
-    Passages may be edited as long as the Jaccard similarity of their 5-word
+    and ``n_words``. Passages may be edited as long as the Jaccard similarity of their 5-word
     shingles stays at ``similarity``. Repeats within a document don't count. Null texts,
     shorter texts and rows with a null id have no passages.
     """
@@ -200,6 +201,8 @@ def repeated_passages(
     shared = stored(windows.join(firsts.hint("merge"), "key"), "shared-windows")
     pairs = stored(shared.filter("id <> first_id").select("id", "first_id").distinct(), "passage-pairs")
     found = stored(compare_passages(pairs, texts, min_words, similarity), "first-passages")
+    later = uncovered_pairs(shared, found).join(pairs.hint("merge"), ["id", "first_id"], "left_anti")
+    found = found.union(compare_passages(stored(later, "later-pairs"), texts, min_words, similarity))
     return (
         found.groupBy("id", "start_byte", "end_byte", "n_words")
         .agg(F.min("first_id").alias("first_id"))
@@ -207,6 +210,18 @@ def repeated_passages(
     )
 
 
+def uncovered_pairs(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents with windows outside the passages ``found``, and all earlier ones that have these."""
+    covers = found.select("id", "first_word", (F.col("first_word") + F.col("n_words") - SHINGLE).alias("last"))
+    own, cover = shared.filter("id <> first_id").alias("own"), covers.hint("merge").alias("cover")
+    is_covered = F.expr("own.id = cover.id AND own.at BETWEEN cover.first_word AND cover.last")
+    uncovered = stored(own.join(cover, is_covered, "left_anti").select("key", "id").distinct(), "uncovered-windows")
+    earlier = shared.select("key", F.col("id").alias("first_id")).distinct()
+    return (
+        earlier.join(uncovered.hint("merge"), "key").filter("first_id < id").select("id", "first_id").distinct()
+    )
+
+
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of the ``documents`` table that repeat across documents."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))

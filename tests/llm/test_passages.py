@@ -105,3 +105,13 @@ def test_short_passages_with_one_word_changed_in_the_middle(spark):
         texts[i + 1] = words(draw, 40) + changed + words(draw, 90)
         expected.add((i + 1, i))
     assert found_pairs(spark, texts) == expected
+
+
+def test_passages_that_an_earlier_document_holds_in_part(spark):
+    draw, texts, expected = random.Random(4), {}, set()
+    for i in range(0, 90, 3):
+        passage = words(draw, 55)
+        for k, part in enumerate((passage[:49], passage, passage)):
+            texts[i + k] = words(draw, 60) + part + words(draw, 60)
+        expected.add((i + 2, i + 1))
+    assert found_pairs(spark, texts) == expected
