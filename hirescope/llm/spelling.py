@@ -55,7 +55,7 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_length: int = 6, mi
 
 
 def word_blocks(words: DataFrame) -> DataFrame:
-    """Stored blocks of words of one length with columns ``length``, ``block``, ``words`` and ``counts``.
+    """Stored blocks of words of one length: ``block`` (a name), ``length``, ``words`` and ``counts``.
 
     The number of blocks follows the words of each length, and a hash deals them out.
     """
@@ -64,25 +64,23 @@ def word_blocks(words: DataFrame) -> DataFrame:
     sizes = words.groupBy(length).agg(F.count(F.lit(1)).alias("words"))
     sizes = sizes.select("length", F.ceil(F.col("words") / per_block).alias("blocks"))
     dealt = words.select("word", "n", length).join(sizes, "length")
-    block = F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int").alias("block")
-    return stored(
-        dealt.groupBy("length", block).agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts")),
-        "word-blocks",
-    )
+    # One name for length and number, so that blocks of one length don't meet in a task.
+    block = F.concat_ws("-", "length", F.pmod(F.xxhash64("word"), F.col("blocks"))).alias("block")
+    lists = [F.min("length").alias("length"), F.collect_list("word").alias("words"), F.collect_list("n").alias("counts")]
+    return stored(dealt.groupBy(block).agg(*lists), "word-blocks")
 
 
 def block_pairs(blocks: DataFrame) -> DataFrame:
     """Each pair of blocks whose lengths differ by at most one, once, dealt out evenly."""
-    names = blocks.select("length", "block")
-    longer = names.toDF("other_length", "other_block")
+    names = blocks.select("block", "length")
+    longer = names.toDF("other", "other_length")
     reach = names.withColumn("other_length", F.explode(F.array("length", F.col("length") + 1)))
-    pairs = reach.join(longer, "other_length").filter("length < other_length OR block <= other_block")
-    left = blocks.toDF("length", "block", "words", "counts")
-    right = blocks.toDF("other_length", "other_block", "other_words", "other_counts")
+    pairs = reach.join(longer, "other_length").filter("length < other_length OR block <= other")
+    left = blocks.select("block", "words", "counts")
     return (
-        stored(pairs, "block-pairs")
-        .join(left, ["length", "block"])
-        .join(right, ["other_length", "other_block"])
+        stored(pairs.select("block", "other"), "block-pairs")
+        .join(left, "block")
+        .join(left.toDF("other", "other_words", "other_counts"), "other")
         .select("words", "counts", "other_words", "other_counts")
     )
 
