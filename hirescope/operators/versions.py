@@ -111,6 +111,32 @@ def merge_change_log(export: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def feed_churn(export: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per agency and export day of the feed: postings inserted, updated or left unchanged.
+
+    Days are merged in order, an unknown day last. A posting counts once for each day
+    that has records of it, for the agency of its winner after that day. Records are first
+    reduced to the best one of each posting and day; the winner is then a running maximum
+    over the days of a posting.
+    """
+    records = tagged_records(export, feed)
+    key = winner_key(F.col("__feed"), F.col("received_at"), with_record=False)
+    of_feed = F.col("__feed") == 1
+    daily = records.groupBy(
+        *POSTING_KEY, of_feed.alias("of_feed"), F.when(of_feed, parsing.leading_date("process_date")).alias("process_day")
+    ).agg(F.max(F.struct(key.alias("key"), blank_to_null("agency").alias("agency"))).alias("best"))
+    in_order = Window.partitionBy(*POSTING_KEY).orderBy("of_feed", F.col("process_day").asc_nulls_last())
+    before = F.max("best").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.max("best").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = daily.select("of_feed", "process_day", before.alias("before"), after.alias("after")).filter("of_feed")
+    is_new, is_same = F.col("before").isNull(), F.col("before.key.hash") == F.col("after.key.hash")
+    return merged.groupBy(F.col("after.agency").alias("agency"), "process_day").agg(
+        F.count_if(is_new).alias("inserted"),
+        F.count_if(~is_new & ~is_same).alias("updated"),
+        F.count_if(~is_new & is_same).alias("unchanged"),
+    )
+
+
 def mid_salary(df: DataFrame) -> Column:
     """Annual pay midpoint of raw values, by the annualization rules."""
     factor = pay_factor(blank_to_null("salary_frequency"))

@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from hirescope.functions import rules
 from hirescope.functions.text import blank_to_null
 from hirescope.operators import (
     aggregates,
     calendar,
     cleaning,
+    correlation,
     features,
+    forecast,
     lookups,
     metrics,
     models,
+    phrases,
     profiling,
     quality,
     quantiles,
@@ -229,6 +233,15 @@ def degree_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.degree_salary(salaried_analysis_table(spark, tables_dir))
 
 
+def degree_pay_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of required degree and pay, overall and within each category."""
+    return correlation.degree_pay_correlation(
+        salaried_analysis_table(spark, tables_dir),
+        [d for d in rules.DEGREE_LADDER if d != rules.DEGREE_DEFAULT],
+        rules.DEGREE_DEFAULT,
+    )
+
+
 def top_posting_per_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each agency's single best-paid posting."""
     return metrics.top_posting_per_agency(salaried_analysis_table(spark, tables_dir))
@@ -417,6 +430,14 @@ def posting_lifetime_by_category(spark: SparkSession, tables_dir: str) -> DataFr
     return calendar.posting_lifetime(analysis_table(spark, tables_dir))
 
 
+def agency_hiring_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings each agency will open in each of the next twelve months, and how well the last twelve were met."""
+    agencies = tables.agencies(spark, tables_dir)
+    raw = tables.postings(spark, tables_dir).select("job_id", "posting_type", "agency", "posting_date")
+    openings = forecast.monthly_openings(raw.transform(cleaning.parse_dates, ["posting_date"]), agencies)
+    return forecast.hiring_forecast(files.stored(openings, "monthly-openings"), agencies)
+
+
 # ---------------------------------------------------------------- lookups
 
 
@@ -455,6 +476,12 @@ def title_codes_without_postings(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def job_category_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw job category mapped to the single categories it names."""
+    found = phrases.split_combined(tables.postings(spark, tables_dir), "job_category", rules.CATEGORY_DEFAULT)
+    return found.toDF("raw_category", "row_count", "categories")
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -511,6 +538,13 @@ def merge_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_update_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings the feed inserted, updated or left unchanged, per agency and export day."""
+    return versions.feed_churn(
+        tables.postings(spark, tables_dir), tables.posting_updates(spark, tables_dir)
+    )
+
+
 def posting_record_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings whose current record is ambiguous: different records tie on every ranking key."""
     return versions.record_ties(

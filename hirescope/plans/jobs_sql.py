@@ -815,3 +815,47 @@ SELECT agency, CAST(month AS DATE) AS month,
   count(DISTINCT (job_id, posting_type)) FILTER (WHERE kind = 'close') AS closing
 FROM events GROUP BY agency, month
 """
+
+DEGREE_PAY_CORRELATION = "WITH " + ANALYSIS_ROWS + r""",
+counted AS (
+  SELECT job_category, salary_mid_annual AS pay,
+    list_position(['High School', 'Associate', 'Bachelor', 'Master', 'PhD'], degree_level) AS degree
+  FROM salaried WHERE degree_level <> 'Unspecified'
+),
+scoped AS (SELECT job_category, pay, degree FROM counted UNION ALL SELECT NULL, pay, degree FROM counted),
+ranked AS (
+  SELECT job_category,
+    rank() OVER (PARTITION BY job_category ORDER BY pay)
+      + (count(*) OVER (PARTITION BY job_category, pay) - 1) / 2.0 AS pay_rank,
+    rank() OVER (PARTITION BY job_category ORDER BY degree)
+      + (count(*) OVER (PARTITION BY job_category, degree) - 1) / 2.0 AS degree_rank
+  FROM scoped
+)
+SELECT job_category, count(*) AS posting_count,
+  CASE WHEN min(pay_rank) < max(pay_rank) AND min(degree_rank) < max(degree_rank)
+    THEN round(corr(pay_rank, degree_rank), 9) END AS rank_correlation
+FROM ranked GROUP BY job_category
+"""
+
+# Each posting's winner is looked up anew before and after every day of the feed.
+FEED_UPDATE_CHURN = "WITH " + _RECORDS + r""",
+dated AS (
+  SELECT job_id, posting_type, nullif(trim(agency, ' '), '') AS agency, h, feed,
+    row_number() OVER (ORDER BY ts NULLS FIRST, pts NULLS FIRST, feed, received_at NULLS FIRST, h) AS place,
+    TRY_CAST(regexp_extract(process_date, '^ *(\d{4}-\d{1,2}-\d{1,2})(?:[^0-9]|$)', 1) AS DATE) AS day
+  FROM keyed
+),
+ordered AS (SELECT *, CASE WHEN feed = 1 THEN coalesce(day, DATE '9999-12-31') ELSE DATE '0001-01-01' END AS due FROM dated),
+touched AS (SELECT DISTINCT job_id, posting_type, day, due FROM ordered WHERE feed = 1),
+merged AS (
+  SELECT t.job_id, t.posting_type, t.day,
+    max_by(o.h, o.place) FILTER (o.due < t.due) AS before, max_by(o.h, o.place) AS after,
+    max_by(coalesce(o.agency, ''), o.place) AS agency
+  FROM touched t JOIN ordered o
+    ON o.job_id = t.job_id AND o.posting_type IS NOT DISTINCT FROM t.posting_type AND o.due <= t.due
+  GROUP BY ALL
+)
+SELECT nullif(agency, '') AS agency, day AS process_day, count(*) FILTER (before IS NULL) AS inserted,
+  count(*) FILTER (before <> after) AS updated, count(*) FILTER (before = after) AS unchanged
+FROM merged GROUP BY ALL
+"""

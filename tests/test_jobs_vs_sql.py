@@ -79,6 +79,7 @@ PAIRS = [
         "category_pay_dispersion",
         "posting_record_ties",
         "agency_posting_churn",
+        "feed_update_churn",
     ]
 ]
 
