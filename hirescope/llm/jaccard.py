@@ -144,6 +144,9 @@ def similar_groups(
     shared = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "tiles")
     tiles = stored(keys.join(shared, "key").select("key", "id"), "tile-members")
 
+    # Only documents that share a tile are ever compared; the others' texts are left behind here.
+    texts = stored(texts.join(tiles.select("id").distinct(), "id", "left_semi"), "tile-texts")
+
     links, groups = None, None
     for choose in (pairs_with_smallest, pairs_with_any, pairs_in_bands):
         pairs = choose(open_tiles(tiles, groups), own, threshold)

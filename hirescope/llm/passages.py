@@ -1,37 +1,47 @@
 """Passages that repeat, exactly or nearly, across documents.
 
-Every stretch of a text has a shingle whose hash is the smallest in it. Stretches
-with the same smallest shingle form a compact window: the node of a Cartesian tree
-over the hashes, reaching left and right to the next smaller one.
+A hash function gives every stretch of a text a smallest shingle. Stretches with the same
+one form a compact window: the node of a Cartesian tree over the hashes, reaching left and
+right to the next smaller one. Passages in two documents are similar when the windows
+around them have the same smallest shingle under enough of several functions.
 
-An edit changes several shingles in a row, so a passage that is similar enough has room
-for few edits and keeps an unchanged run between them. Windows as wide as the shortest
-such run are looked up: two documents that share a passage have windows around the same
-shingle with the same neighbours on at least one side.
-
-Documents are first compared with the first document that has their windows. Those with
-windows that no passage found so far covers are then compared with all earlier ones
-that have these.
+A window is looked up in the first document that has its smallest shingle. Where windows
+of enough functions overlap and lead to the same document, both texts are compared. Windows
+that no passage found so far covers are then looked up in the first document among those
+that have them uncovered too. So the work grows with the text, not with the pairs of copies.
 
 All joins are merge joins: every side grows with the corpus, so none is sent to every task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.llm.words import blocks, find_words, mix, powers, shingle_hashes
+from hirescope.llm.words import blocks, find_words, mix, shingle_hashes
 from hirescope.sources.files import stored
 from hirescope.sources.tables import read_table
 
 SHINGLE = 5
 
+#: Of so many functions, so many must agree. Passages with a similarity of 0.8 are missed
+#: with a chance of 1 in 150, more similar ones more seldom and equal ones never.
+FUNCTIONS, AGREEING = 5, 2
+
+
+def slide(fold: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
+    """``fold``, such as the minimum, over each run of ``length`` values."""
+    span = 1
+    while 2 * span <= length:
+        values, span = fold(values[:-span], values[span:]), 2 * span
+    rest = length - span
+    return fold(values[: len(values) - rest], values[rest:])
+
+
 def compact_windows(values: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Windows at least ``width`` wide, as arrays of left end, smallest value and right end.
 
@@ -47,16 +57,9 @@ def compact_windows(values: np.ndarray, first: np.ndarray, width: int) -> tuple[
         half = 2 ** (len(least) - 1)
         least.append(np.minimum(least[-1][:-half], least[-1][half:]))
 
-    def smallest_in_runs(table: list[np.ndarray], length: int) -> np.ndarray:
-        j = length.bit_length() - 1
-        return np.minimum(table[j][: n - length + 1], table[j][length - 2**j :][: n - length + 1])
-
     # A value heads a window when it is the smallest of a run of ``width`` values.
-    run_least = smallest_in_runs(least, width)
-    heads = np.zeros(n, dtype=bool)
-    for begin in range(0, width):
-        heads[begin : begin + len(run_least)] |= values[begin : begin + len(run_least)] == run_least
-    at = np.flatnonzero(heads)
+    runs = np.pad(slide(np.minimum, values, width), width - 1)
+    at = np.flatnonzero(slide(np.maximum, runs, width) == values)
     own = values[at]
 
     right, left = at + 1, at  # exclusive right end, inclusive left end
@@ -73,52 +76,50 @@ def compact_windows(values: np.ndarray, first: np.ndarray, width: int) -> tuple[
     return left[wide], at[wide], right[wide]
 
 
-def unchanged_run(width: int, threshold: float) -> int:
-    """Shingles in a row that stay unchanged in any passage of at least ``width`` of them.
-
-    At least ``threshold`` of a passage's shingles are shared. Each edit inside it, even
-    a dropped word, takes ``SHINGLE - 1`` or more of them, so many edits need a long passage.
-    """
-    shortest = width
-    for edits in range(1, width) if threshold < 1 else ():
-        length = max(width, edits * (SHINGLE - 1) / (1 - threshold))
-        shortest = min(shortest, math.ceil(threshold * length / (edits + 1) - 1e-9))
-    return max(shortest, 1)
-
-
 def passage_windows(docs: DataFrame, width: int) -> DataFrame:
-    """Windows of each document with a key that documents sharing ``width`` shingles have too.
+    """Windows of each document under each function, with columns ``key``, ``id``, ``begin`` and ``end``.
 
-    Columns ``key``, ``id`` and ``at``, the place of the smallest shingle. A window has
-    two keys: its smallest shingle with those after it, and with those before it. A
-    shared run holds all shingles of one of them.
+    ``key`` stands for the smallest shingle and the function. Stretches of ``width`` shingles
+    that start from ``begin`` to ``end`` have it.
     """
-    context = width // 2 + width % 2
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for start, block in blocks(batch.column("text").to_pylist()):
                 hashes, first = shingle_hashes(find_words(block), SHINGLE)
-                # Sums over a run of shingles tell where and which they are.
-                sums = np.zeros(max(len(hashes) - context + 1, 0), dtype=np.uint64)
-                for k, factor in enumerate(powers(context)):
-                    sums += hashes[k : k + len(sums)] * factor
-                left, at, right = compact_windows(mix(hashes, 1), first, width)
-                text = np.searchsorted(first, at, side="right") - 1
-                for side, begin in enumerate((at, at - context + 1)):
-                    inside = (begin >= left) & (begin + context <= right)
-                    of = text[inside]
+                for function in range(1, FUNCTIONS + 1):
+                    values = mix(hashes, function)
+                    left, at, right = compact_windows(values, first, width)
+                    text = np.searchsorted(first, at, side="right") - 1
+                    begin, end = np.maximum(left, at - width + 1), np.minimum(at, right - width)
                     yield pa.record_batch(
                         [
-                            pa.array(mix(sums[begin[inside]], side + 1).view(np.int64)),
-                            pa.array(ids[start + of]),
-                            pa.array((at[inside] - first[of]).astype(np.int32)),
+                            pa.array(values[at].view(np.int64)),
+                            pa.array(ids[start + text]),
+                            pa.array((begin - first[text]).astype(np.int32)),
+                            pa.array((end - first[text]).astype(np.int32)),
                         ],
-                        names=["key", "id", "at"],
+                        names=["key", "id", "begin", "end"],
                     )
 
-    return docs.mapInArrow(windows, "key long, id long, at int")
+    return docs.mapInArrow(windows, "key long, id long, begin int, end int")
+
+
+def agreeing_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``id`` and ``first_id`` with a place where windows of enough functions overlap."""
+    windows = shared.filter("id <> first_id")
+    opened = windows.select("id", "first_id", F.col("begin").alias("at"), F.lit(1).alias("change"))
+    closed = windows.select("id", "first_id", (F.col("end") + 1).alias("at"), F.lit(-1).alias("change"))
+    so_far = Window.partitionBy("id", "first_id").orderBy("at", "change")
+    agreeing = F.sum("change").over(so_far)
+    return (
+        opened.union(closed)
+        .select("id", "first_id", agreeing.alias("agreeing"))
+        .filter(F.col("agreeing") >= AGREEING)
+        .select("id", "first_id")
+        .distinct()
+    )
 
 
 def repeated_stretches(shared: np.ndarray, width: int, threshold: float) -> list[tuple[int, int]]:
@@ -151,12 +152,15 @@ def compare_passages(
     names = [field.split()[0] for field in PASSAGE_SCHEMA.split(", ")]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, others = None, np.zeros(0, dtype=np.uint64)
         for batch in batches:
             rows = []
             for doc, other, text, other_text in zip(*(c.to_pylist() for c in batch.columns)):
-                words = find_words([text, other_text])
-                hashes, first = shingle_hashes(words, SHINGLE)
-                shared = np.isin(hashes[: first[1]], hashes[first[1] :])
+                if other != known:  # pairs come in order of the other document
+                    known, others = other, np.unique(shingle_hashes(find_words([other_text]), SHINGLE)[0])
+                words = find_words([text])
+                hashes, _ = shingle_hashes(words, SHINGLE)
+                shared = np.isin(hashes, others)
                 for a, b in repeated_stretches(shared, min_words - SHINGLE + 1, threshold):
                     last = b + SHINGLE - 2
                     rows.append((doc, other, a, words.starts[a], words.ends[last], last - a + 1))
@@ -185,24 +189,21 @@ def repeated_passages(
     One row per passage: the id column, ``first_id`` (the smallest id among the earlier
     documents compared that have it), ``start_byte`` and ``end_byte`` in the UTF-8 text,
     and ``n_words``. Passages may be edited as long as the Jaccard similarity of their 5-word
-    shingles stays at ``similarity``. Repeats within a document don't count. Null texts,
+    shingles stays at ``similarity``. Each passage is given with one document that has it, not
+    with all of them. Repeats within a document don't count. Null texts,
     shorter texts and rows with a null id have no passages.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = rows.filter("id IS NOT NULL AND text IS NOT NULL")
-    windows = passage_windows(texts, unchanged_run(min_words - SHINGLE + 1, shared_share(similarity)))
-    firsts = stored(
-        windows.groupBy("key")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .filter("first_id < last_id")
-        .drop("last_id"),
-        "first-documents",
-    )
+    width = min_words - SHINGLE + 1
+    windows = passage_windows(texts, width)
+    firsts = stored(first_documents(windows), "first-documents")
     shared = stored(windows.join(firsts.hint("merge"), "key"), "shared-windows")
-    pairs = stored(shared.filter("id <> first_id").select("id", "first_id").distinct(), "passage-pairs")
+    pairs = stored(agreeing_pairs(shared), "passage-pairs")
     found = stored(compare_passages(pairs, texts, min_words, similarity), "first-passages")
-    later = uncovered_pairs(shared, found).join(pairs.hint("merge"), ["id", "first_id"], "left_anti")
-    found = found.union(compare_passages(stored(later, "later-pairs"), texts, min_words, similarity))
+    left = stored(uncovered(shared.filter("id <> first_id").drop("first_id"), found, width), "uncovered-windows")
+    again = left.join(first_documents(left).hint("merge"), "key")
+    found = found.union(compare_passages(stored(agreeing_pairs(again), "later-pairs"), texts, min_words, similarity))
     return (
         found.groupBy("id", "start_byte", "end_byte", "n_words")
         .agg(F.min("first_id").alias("first_id"))
@@ -210,16 +211,19 @@ def repeated_passages(
     )
 
 
-def uncovered_pairs(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """Documents with windows outside the passages ``found``, and all earlier ones that have these."""
-    covers = found.select("id", "first_word", (F.col("first_word") + F.col("n_words") - SHINGLE).alias("last"))
-    own, cover = shared.filter("id <> first_id").alias("own"), covers.hint("merge").alias("cover")
-    is_covered = F.expr("own.id = cover.id AND own.at BETWEEN cover.first_word AND cover.last")
-    uncovered = stored(own.join(cover, is_covered, "left_anti").select("key", "id").distinct(), "uncovered-windows")
-    earlier = shared.select("key", F.col("id").alias("first_id")).distinct()
-    return (
-        earlier.join(uncovered.hint("merge"), "key").filter("first_id < id").select("id", "first_id").distinct()
-    )
+def first_documents(windows: DataFrame) -> DataFrame:
+    """``first_id``, the smallest document of each ``key`` that several have."""
+    ends = windows.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    return ends.filter("first_id < last_id").drop("last_id")
+
+
+def uncovered(windows: DataFrame, found: DataFrame, width: int) -> DataFrame:
+    """The windows whose middle lies in none of the passages ``found``."""
+    last = F.col("first_word") + F.col("n_words") - SHINGLE
+    covers = found.select("id", "first_word", last.alias("last_word")).hint("merge").alias("cover")
+    middle = f"(own.begin + own.end + {width}) / 2"
+    is_covered = F.expr(f"own.id = cover.id AND {middle} BETWEEN cover.first_word AND cover.last_word")
+    return windows.alias("own").join(covers, is_covered, "left_anti")
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,19 +234,18 @@ def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFram
 def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without the given passages, which stay in the document that had them first.
 
-    ``n_chars`` follows the new text. White space around a cut is kept, and a text
-    that was repeated as a whole becomes empty. Rows and columns stay as they are.
+    ``n_chars``, if there is one, follows the new text. White space around a cut is kept,
+    and a text that was repeated as a whole becomes empty. Rows and columns stay as they are.
     """
-    cuts = stored(
-        passages.groupBy("doc_id").agg(F.collect_set(F.struct("start_byte", "end_byte")).alias("cuts")),
-        "cuts",
-    )
+    added = max(docs.columns, key=len) + "_cuts"  # longer than any name, so it is free
+    spans = F.collect_set(F.struct("start_byte", "end_byte")).alias(added)
+    cuts = stored(passages.groupBy("doc_id").agg(spans), "cuts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column(added).to_pylist()):
                 if spans:
                     data, kept, end = text.encode(), [], 0
                     for span in sorted((s["start_byte"], s["end_byte"]) for s in spans):
@@ -253,5 +256,7 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
             columns = [*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1 : -1]]
             yield pa.record_batch(columns, names=batch.schema.names[:-1])
 
-    shorter = docs.join(cuts, "doc_id", "left").select(*docs.columns, "cuts").mapInArrow(cut, docs.schema)
+    shorter = docs.join(cuts, "doc_id", "left").select(*docs.columns, added).mapInArrow(cut, docs.schema)
+    if "n_chars" not in docs.columns:
+        return shorter
     return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -1,8 +1,8 @@
 """A linear quality classifier on n-gram indicators scaled by naive Bayes.
 
-Words enter by their shape, such as a capital followed by small letters and a comma,
-and by whether they repeat the word before. The features of a text are the runs of
-one to three shapes in it, each counted once and hashed to a bucket.
+The features of a text are its words, pairs of neighbouring words and runs of one to three
+word shapes, such as a capital followed by small letters and a comma. Each is counted once
+and hashed to a bucket; words and shapes have buckets of their own.
 
 Each bucket is scaled by its log-count ratio: how much more often it occurs in good
 texts than in bad ones. A support vector machine is then fitted to the scaled
@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm.words import IS_GAP, blocks, find_words, mix, span_hashes
-from hirescope.sources.files import stored
 from hirescope.sources.tables import read_table
 
-BUCKETS = 1 << 16
+#: Buckets for words, and after them those for shapes.
+WORD_BUCKETS, SHAPE_BUCKETS = 1 << 18, 1 << 16
+BUCKETS = WORD_BUCKETS + SHAPE_BUCKETS
 RUN = 3
-#: The most labelled texts that the support vector machine is fitted to. The
-#: log-count ratios come from all of them.
+#: The most labelled texts that the classifier is fitted to.
 FIT_ROWS = 10_000
+#: A bucket in fewer of these texts tells nothing.
+LEAST_TEXTS = 5
 ACCEPTED = 0.7  #: the least score of a text that is kept
 
 # Small letters and bytes of other scripts, capitals and digits are one class each;
@@ -51,25 +53,16 @@ def text_features(texts: list[str | None]) -> Iterator[np.ndarray]:
         repeats = np.append(False, words.hashes[1:] == words.hashes[:-1])[: len(tokens)]
         repeats[words.first[:-1][words.first[:-1] < len(tokens)]] = False
         tokens = np.where(repeats, mix(tokens), tokens)
+        pairs = mix(words.hashes[:-1], 1) + words.hashes[1:]
         for begin, end in zip(words.first, words.first[1:]):
+            spoken = np.concatenate([words.hashes[begin:end], pairs[begin : max(end - 1, begin)]])
             own, run = tokens[begin:end], np.zeros(0, dtype=np.uint64)
             found = [run] if len(own) else [np.zeros(1, dtype=np.uint64)]
             for n in range(1, min(RUN, len(own)) + 1):
                 run = own if n == 1 else mix(run[:-1] + np.uint64(n)) + own[n - 1 :]
                 found.append(mix(run, n))
-            yield np.unique(np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int32)
-
-
-def with_features(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Columns ``id`` and ``features``."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = [f.tolist() for f in text_features(batch.column("text").to_pylist())]
-            yield pa.record_batch([batch.column("id"), pa.array(features, pa.list_(pa.int32()))], names=["id", "features"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(describe, "id long, features array<int>")
+            shapes = np.concatenate(found) % np.uint64(SHAPE_BUCKETS) + np.uint64(WORD_BUCKETS)
+            yield np.unique(np.concatenate([mix(spoken) % np.uint64(WORD_BUCKETS), shapes])).astype(np.int32)
 
 
 class Classifier(NamedTuple):
@@ -84,22 +77,18 @@ class Classifier(NamedTuple):
 
     def score(self, features: np.ndarray) -> float:
         """How likely a text with these features is good, from 0 to 1."""
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(features) + self.offset, -500, 500))))
+        odds = self.slope * self.margin(features) + self.offset
+        return float(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
 
 
-def log_count_ratios(labelled: DataFrame) -> np.ndarray:
+def log_count_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     """Log of each bucket's share among good texts over its share among bad ones."""
-    counts = (
-        labelled.select("good", F.explode("features").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-        .collect()  # at most one row per bucket
-    )
-    table = np.ones((2, BUCKETS))
-    for bucket, good, bad in counts:
-        table[:, bucket] += good, bad
-    good, bad = table / table.sum(axis=1, keepdims=True)
-    return np.log(good / bad)
+    counts = [
+        np.bincount(np.concatenate([row for row, g in zip(rows, good) if g == kind]), minlength=BUCKETS)
+        for kind in (True, False)
+    ]
+    shares = [(count + 1) / (count + 1).sum() for count in counts]
+    return np.where(counts[0] + counts[1] >= LEAST_TEXTS, np.log(shares[0] / shares[1]), 0.0)
 
 
 def fit_hinge(rows: list[np.ndarray], ratios: np.ndarray, signs: np.ndarray, cost: float = 1.0) -> np.ndarray:
@@ -134,50 +123,52 @@ def fit_odds(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(values[0]), float(values[1])
 
 
-def train_classifier(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
-    """Fit to a stored table with ``id``, ``features`` and the boolean ``good``.
+def train_classifier(rows: list[np.ndarray], good: np.ndarray) -> Classifier:
+    """Fit to the features of labelled texts; a fifth of them only turns margins into scores.
 
-    A fifth of the ``fit_rows`` texts drawn by a hash of their id only serves to turn
-    margins into scores. Both kinds of text must occur.
+    Where all texts are of one kind nothing can be told apart: every text then scores the
+    share of good ones, and 1 when there are no labels at all.
     """
-    ratios = log_count_ratios(labelled)
-    drawn = labelled.orderBy(F.xxhash64("id"), "id").limit(fit_rows).select("good", "features").toArrow()
-    good = np.array(drawn.column("good").to_pylist(), dtype=bool)
     if good.all() or not good.any():
-        raise ValueError("training needs both good and bad texts")
-    rows = [np.array(f, dtype=np.int64) for f in drawn.column("features").to_pylist()]
+        odds = np.inf if good.all() else -np.inf
+        return Classifier(np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0, odds)
     held = np.arange(len(rows)) % 5 == 4
-    if good[held].all() or not good[held].any():
+    if good[held].all() or not good[held].any() or good[~held].all() or not good[~held].any():
         held[:] = True  # too few rows to set any aside
     fitted = ~held if not held.all() else held
-    weights = fit_hinge([r for r, f in zip(rows, fitted) if f], ratios, np.where(good[fitted], 1.0, -1.0))
+    chosen = [row for row, f in zip(rows, fitted) if f]
+    ratios = log_count_ratios(chosen, good[fitted])
+    weights = fit_hinge(chosen, ratios, np.where(good[fitted], 1.0, -1.0))
     raw = Classifier(ratios, weights, 1.0, 0.0)
     margins = np.array([raw.margin(row) for row, h in zip(rows, held) if h])
     return Classifier(ratios, weights, *fit_odds(margins, good[held]))
 
 
-def labelled_features(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Features of the texts whose label may be learned: not those held out."""
-    known = labels.filter("quality IS NOT NULL").select(
-        F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good")
-    )
-    return features.join(known.filter(~is_held_out("id")), "id")
-
+def learn_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
+    """Fit a classifier to up to ``fit_rows`` labelled texts, drawn by a hash of their id.
 
-def is_held_out(id_col: str):
-    """Whether a document belongs to the quarter that is kept for measuring."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
+    Labels of the documents held out are not learned.
+    """
+    known = labels.filter("quality IS NOT NULL").filter(~is_held_out("doc_id"))
+    known = known.select(F.col("doc_id").cast("long").alias("id"), (F.col("quality") == 1).alias("good"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    drawn = texts.select("id").join(known, "id").orderBy(F.xxhash64("id"), "id").limit(fit_rows).distinct()
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = pa.array(list(text_features(batch.column("text").to_pylist())), pa.list_(pa.int32()))
+            yield pa.record_batch([batch.column("id"), batch.column("good"), features], names=["id", "good", "features"])
 
-def score_features(features: DataFrame, classifier: Classifier) -> DataFrame:
-    """Columns ``id`` and ``score``."""
+    # The drawn ids are few, so the texts need not be shuffled to find them.
+    found = texts.join(F.broadcast(drawn), "id").select("id", "good", "text")
+    table = found.mapInArrow(describe, "id long, good boolean, features array<int>").toArrow().sort_by("id")
+    rows = [row.values.to_numpy() for row in table.column("features")]
+    return train_classifier(rows, np.array(table.column("good").to_pylist(), dtype=bool))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [classifier.score(f.values.to_numpy()) for f in batch.column("features")]
-            yield pa.record_batch([batch.column("id"), pa.array(scores, pa.float64())], names=["id", "score"])
 
-    return features.mapInArrow(score, "id long, score double")
+def is_held_out(id_col: str):
+    """Whether a document belongs to the quarter that is kept for measuring."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -185,13 +176,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Columns ``doc_id``, ``held_out`` (its label was not learned), ``score`` (0 to 1) and
     ``predicted`` (1 if the score reaches ``ACCEPTED``). Only the text is scored; a null
-    text counts as empty. Repeated rows are scored alike.
+    text counts as empty. Repeated rows are scored alike. No documents give no rows.
     """
-    features = stored(with_features(docs, "doc_id", "text"), "features")
-    classifier = train_classifier(stored(labelled_features(features, labels), "labelled-features"))
-    return score_features(features, classifier).select(
-        F.col("id").alias("doc_id"),
-        F.coalesce(is_held_out("id"), F.lit(False)).alias("held_out"),
+    classifier = learn_quality(docs, labels)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [classifier.score(f) for f in text_features(batch.column("text").to_pylist())]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+
+    scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
+    return scored.select(
+        "doc_id",
+        F.coalesce(is_held_out("doc_id"), F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"),
     )
@@ -199,8 +196,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text the classifier accepts, with all their columns."""
-    features = stored(with_features(docs, "doc_id", "text"), "features")
-    classifier = train_classifier(stored(labelled_features(features, labels), "labelled-features"))
+    classifier = learn_quality(docs, labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

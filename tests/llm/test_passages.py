@@ -115,3 +115,43 @@ def test_passages_that_an_earlier_document_holds_in_part(spark):
             texts[i + k] = words(draw, 60) + part + words(draw, 60)
         expected.add((i + 2, i + 1))
     assert found_pairs(spark, texts) == expected
+
+
+def edited(draw: random.Random, passage: list[str]) -> list[str]:
+    """The passage with some words replaced, as many as leave a similarity of 0.8."""
+    text = passage[:]
+    while True:
+        changed = text[:]
+        changed[draw.randrange(len(text))] = f"new{draw.randrange(10**6)}"
+        one, other = ({tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in (passage, changed))
+        if len(one & other) < 0.8 * len(one | other):
+            return text
+        text = changed
+
+
+def test_nearly_all_edited_passages_are_found(spark):
+    draw, texts, expected = random.Random(12), {}, set()
+    for i in range(0, 800, 2):
+        passage = words(draw, draw.randrange(50, 130))
+        texts[i] = words(draw, 60) + passage + words(draw, 60)
+        texts[i + 1] = words(draw, 60) + edited(draw, passage) + words(draw, 60)
+        expected.add((i + 1, i))
+    found = found_pairs(spark, texts)
+    assert found <= expected
+    assert len(found) >= 0.98 * len(expected)
+
+
+def test_results_grow_with_the_text_and_not_with_pairs(spark):
+    draw = random.Random(13)
+    text, counts = words(draw, 400), []
+    for copies in (40, 160):
+        texts = {}
+        for i in range(copies):
+            texts[i] = text[:]
+            for at in draw.sample(range(400), 6):
+                texts[i][at] = f"new{i}-{at}"
+        rows = [(i, " ".join(t), "en", "x", 0) for i, t in texts.items()]
+        found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert {row["doc_id"] for row in found} == set(range(1, copies))
+        counts.append(len(found))
+    assert counts[1] < 6 * counts[0]

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from zlib import crc32
 
+import pytest
+
 from hirescope.llm.quality import good_documents, quality_scores
 
 
@@ -36,3 +38,23 @@ def test_held_out_documents_are_told_apart(spark):
     kept = good_documents(docs, labels)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in by_id.items() if i is not None and i < 600 and r["predicted"]}
+
+
+LABELS = "doc_id long, quality int"
+
+
+def test_words_of_one_shape_are_told_apart(spark):
+    draw = random.Random(4)
+    good, bad = ("proof holds prime lemma".split(), "pills money cheap offer".split())
+    rows = [(i, " ".join(draw.choices(good if i % 2 else bad, k=8)) + ".") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], LABELS)
+    assert all(row.predicted == row.doc_id % 2 for row in quality_scores(docs, labels).collect())
+
+
+@pytest.mark.parametrize("quality, score", [([], 1.0), ([1, 1], 1.0), ([0, 0], 0.0)])
+def test_labels_of_one_kind_tell_nothing_apart(spark, quality, score):
+    docs = spark.createDataFrame([(0, "A text."), (1, None)], "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(quality)), LABELS)
+    assert [row.score for row in quality_scores(docs, labels).collect()] == pytest.approx([score, score])
+    assert quality_scores(docs.limit(0), labels).count() == 0
