@@ -1,168 +1,158 @@
 """Sharding by fixed virtual slots.
 
-A record's slot is a hash of its content and never changes, so equal texts share
-one. Which shard serves a slot is a small versioned table, built to give shards
-equal bytes and edited, not rebuilt, when the number of shards or the data
-change: only the slots that must move do.
-
-A slot may hold more than its fair part, for instance when a third of the corpus
-is one repeated text. Such a slot is split by record key into parts that are
-placed on their own.
+A record's slot is a hash of its text, so equal texts share one. Which shard serves a
+slot is a small versioned table, built to give shards equal bytes. When the number of
+shards or the data change, the newest version is read, edited and appended as the next:
+only the slots that must move do.
+
+Equal texts stay together, with one exception: a text that alone outweighs a shard, for
+instance when a third of the corpus is one repeated text, is dealt out over all slots.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
-from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.sources.files import stored
+from hirescope.sources.files import stored, work_dir
 from hirescope.sources.tables import read_table
 
 SLOTS = 4096
-#: Parts of a heavy slot; also the bins in which the records of a slot are numbered.
-PARTS = 64
-#: A slot is split when it outweighs this fraction of one shard.
-HEAVY = 1 / 16
-
-WHOLE = -1  #: the ``part`` of a slot that is not split
-MAP_SCHEMA = "version int, slot int, part int, shard int"
-
-
-class Unit(NamedTuple):
-    """What is placed in one piece: a slot, or a part of a heavy one."""
+#: Bins in which the records of a slot are numbered.
+BINS = 64
 
-    slot: int
-    part: int
+MAP_SCHEMA = "version int, slot int, shard int"
 
 
-def assign_units(weights: dict[Unit, int], n_shards: int) -> dict[Unit, int]:
-    """A first map: heaviest unit first, each to the lightest shard."""
+def assign_slots(weights: dict[int, int], n_shards: int) -> dict[int, int]:
+    """A first map: heaviest slot first, each to the lightest shard."""
     return edit_map({}, weights, n_shards)
 
 
-def edit_map(current: dict[Unit, int], weights: dict[Unit, int], n_shards: int) -> dict[Unit, int]:
+def edit_map(current: dict[int, int], weights: dict[int, int], n_shards: int) -> dict[int, int]:
     """The next version of a map for new weights or another number of shards.
 
-    Units keep their shard unless it is gone or overfull. An overfull shard gives
-    away its lightest units, but never so many that it falls below the mean; a
-    further shard thus takes units only into itself.
+    Slots keep their shard unless it is gone or overfull. An overfull shard gives
+    away its lightest slots, but never so many that it falls below the mean; a
+    further shard thus takes slots only into itself.
     """
     mean = sum(weights.values()) / n_shards
-    held: list[list[Unit]] = [[] for _ in range(n_shards)]
+    held: list[list[int]] = [[] for _ in range(n_shards)]
     moving = []
-    for unit in weights:
-        shard = current.get(unit, n_shards)
-        (held[shard] if shard < n_shards else moving).append(unit)
-    load = [sum(weights[unit] for unit in units) for units in held]
-    for shard, units in enumerate(held):
-        units.sort(key=lambda unit: (-weights[unit], unit))
-        while units and load[shard] - weights[units[-1]] >= mean:
-            load[shard] -= weights[units[-1]]
-            moving.append(units.pop())
-    # Among equally light shards, the one that serves the fewest units comes first.
+    for slot in weights:
+        shard = current.get(slot, n_shards)
+        (held[shard] if shard < n_shards else moving).append(slot)
+    load = [sum(weights[slot] for slot in slots) for slots in held]
+    for shard, slots in enumerate(held):
+        slots.sort(key=lambda slot: (-weights[slot], slot))
+        while slots and load[shard] - weights[slots[-1]] >= mean:
+            load[shard] -= weights[slots[-1]]
+            moving.append(slots.pop())
+    # Among equally light shards, the one that serves the fewest slots comes first.
     lightest = [(load[shard], len(held[shard]), shard) for shard in range(n_shards)]
     heapq.heapify(lightest)
-    for unit in sorted(moving, key=lambda unit: (-weights[unit], unit)):
+    for slot in sorted(moving, key=lambda slot: (-weights[slot], slot)):
         weight, _, shard = heapq.heappop(lightest)
-        held[shard].append(unit)
-        heapq.heappush(lightest, (weight + weights[unit], len(held[shard]), shard))
-    return {unit: shard for shard, units in enumerate(held) for unit in units}
+        held[shard].append(slot)
+        heapq.heappush(lightest, (weight + weights[slot], len(held[shard]), shard))
+    return {slot: shard for shard, slots in enumerate(held) for slot in slots}
 
 
-def with_slots(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS
-) -> DataFrame:
-    """The id column with ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``slot`` and ``part``.
+def with_slots(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Stored table of the id column with ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``slot`` and ``bin``.
 
     A null text counts as empty.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(
-        F.col(id_col),
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(slots)).cast("int").alias("slot"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(PARTS)).cast("int").alias("part"),
+    records = stored(
+        docs.select(
+            F.col(id_col),
+            (F.octet_length(text) + 1).cast("long").alias("size"),
+            F.crc32(text.cast("binary")).alias("text_crc32"),
+            F.xxhash64(text).alias("text_hash"),
+        ),
+        "records",
+    )
+    # Fewer texts than shards can outweigh one.
+    total = records.agg(F.sum("size").alias("total")).scalar()
+    weights = records.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
+    heavy = [row.text_hash for row in weights.filter(F.col("bytes") * n_shards > total).select("text_hash").collect()]
+    spread = F.when(F.col("text_hash").isin(heavy), F.xxhash64("text_hash", id_col)).otherwise(F.col("text_hash"))
+    return records.select(
+        id_col,
+        "size",
+        "text_crc32",
+        F.pmod(spread, F.lit(SLOTS)).cast("int").alias("slot"),
+        F.pmod(F.xxhash64(id_col), F.lit(BINS)).cast("int").alias("bin"),
     )
 
 
-def unit_weights(records: DataFrame, n_shards: int, slots: int = SLOTS) -> dict[Unit, int]:
-    """Bytes of each slot, or of each part of a slot that must be split; 0 for unused ones.
+def slot_weights(records: DataFrame) -> dict[int, int]:
+    """Bytes of each slot, 0 for unused ones; as many entries as there are slots."""
+    rows = records.groupBy("slot").agg(F.sum("size")).collect()
+    return dict.fromkeys(range(SLOTS), 0) | {slot: size for slot, size in rows}
 
-    The result has one entry per slot and at most ``PARTS`` for each of the
-    ``n_shards / HEAVY`` slots that can be heavy, however many records there are.
-    """
-    by_part = records.groupBy("slot", "part").agg(F.sum("size").alias("bytes"))
-    by_slot = by_part.groupBy("slot").agg(
-        F.sum("bytes").alias("bytes"),
-        F.map_from_entries(F.collect_list(F.struct("part", "bytes"))).alias("parts"),
-    )
-    total = by_slot.agg(F.sum("bytes").alias("total"))
-    limit = total.select(F.col("total") * HEAVY / n_shards).scalar()
-    rows = by_slot.select(
-        "slot", "bytes", F.when(F.col("bytes") > limit, F.col("parts")).alias("parts")
-    ).collect()
-    weights = {Unit(slot, WHOLE): 0 for slot in range(slots)}
-    for slot, size, parts in rows:
-        if parts is None:
-            weights[Unit(slot, WHOLE)] = size
-        else:
-            del weights[Unit(slot, WHOLE)]
-            weights |= {Unit(slot, part): parts.get(part, 0) for part in range(PARTS)}
-    return weights
-
-
-def map_table(spark: SparkSession, version: int, shards: dict[Unit, int]) -> DataFrame:
-    """A slot-to-shard map as a table, to be appended to the earlier versions."""
-    rows = json.dumps([[version, unit.slot, unit.part, shard] for unit, shard in shards.items()])
+
+def map_table(spark: SparkSession, version: int, shards: dict[int, int]) -> DataFrame:
+    """A slot-to-shard map as a table."""
+    rows = json.dumps([[version, slot, shard] for slot, shard in shards.items()])
     entry = F.explode(F.from_json(F.lit(rows), "array<array<int>>")).alias("e")
     names = [field.split()[0] for field in MAP_SCHEMA.split(", ")]
     return spark.range(1).select(entry).select(*(F.col("e")[i].alias(c) for i, c in enumerate(names)))
 
 
+def newest_map(spark: SparkSession, folder: str) -> tuple[int, dict[int, int]]:
+    """The newest version of the map stored in ``folder`` and its number; 0 and no slots if there is none."""
+    try:
+        versions = spark.read.schema(MAP_SCHEMA).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
+    newest = versions.agg(F.max("version")).scalar()
+    rows = versions.filter(F.col("version") == newest).collect()
+    return (rows[0].version, {row.slot: row.shard for row in rows}) if rows else (0, {})
+
+
+def rebalance(spark: SparkSession, folder: str, weights: dict[int, int], n_shards: int) -> DataFrame:
+    """Edit the newest map in ``folder`` for these weights, append the next version and return it."""
+    version, current = newest_map(spark, folder)
+    map_table(spark, version + 1, edit_map(current, weights, n_shards)).write.mode("append").parquet(folder)
+    return spark.read.schema(MAP_SCHEMA).parquet(folder).filter(F.col("version") == version + 1)
+
+
 def place_records(records: DataFrame, shard_map: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Give each record its ``shard`` and its ``place`` there, numbered from 0 without gaps.
 
     ``shard_map`` is one version of the map. Records are numbered in bins, so no
     task handles a whole shard or slot.
     """
-    in_map = shard_map.select("slot", F.col("part").alias("_part"), "shard")
-    whole = in_map.filter(F.col("_part") == WHOLE).select("slot", F.col("shard").alias("_whole"))
-    split = in_map.filter(F.col("_part") != WHOLE).withColumnRenamed("_part", "part")
-    bins = (
-        records.groupBy("slot", "part")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .join(whole, "slot", "left")
-        .join(split, ["slot", "part"], "left")
-        .withColumn("shard", F.coalesce("_whole", "shard"))
-    )
-    before = Window.partitionBy("shard").orderBy("slot", "part")
-    starts = bins.select(
-        "slot", "part", "shard", (F.sum("_n").over(before) - F.col("_n")).alias("_start")
-    )
-    in_bin = Window.partitionBy("slot", "part").orderBy(id_col)
+    bins = records.groupBy("slot", "bin").agg(F.count(F.lit(1)).alias("_n")).join(shard_map.select("slot", "shard"), "slot")
+    before = Window.partitionBy("shard").orderBy("slot", "bin")
+    starts = bins.select("slot", "bin", "shard", (F.sum("_n").over(before) - F.col("_n")).alias("_start"))
+    in_bin = Window.partitionBy("slot", "bin").orderBy(id_col)
     return (
         records.withColumn("_row", F.row_number().over(in_bin))
-        .join(starts, ["slot", "part"])
+        .join(starts, ["slot", "bin"])
         .withColumn("place", F.col("_start") + F.col("_row") - 1)
         .drop("_start", "_row")
     )
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str, n_shards: int = 8) -> DataFrame:
-    """Put the ``documents`` table into shards of nearly equal bytes.
+    """Put the ``documents`` table into shards of nearly equal bytes, equal texts together.
 
     ``slot`` is the record's place in its shard, ``law`` names what the sharding
     keeps: equal ``bytes``. ``grown_shard`` is null, as a further shard is filled
-    by editing the map for the bytes at that time.
+    by editing the map for the bytes at that time. Only a text that alone outweighs
+    a shard is spread over several.
     """
-    records = stored(with_slots(read_table(spark, tables_dir, "documents")), "slots")
-    shards = assign_units(unit_weights(records, n_shards), n_shards)
-    shard_map = stored(map_table(spark, 1, shards), "slot-map")
+    records = with_slots(read_table(spark, tables_dir, "documents"), n_shards)
+    shard_map = rebalance(spark, work_dir(spark, "slot-map"), slot_weights(records), n_shards)
     return place_records(records, shard_map).select(
         "doc_id",
         "size",
