@@ -13,9 +13,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     Nodes without an edge to another node don't appear. Each pass points every node
     at its smallest neighbour, follows the pointers to their ends by repeated
-    doubling and merges each tree into its root. A pass at least halves the nodes
-    that still have edges, so even a long chain takes a number of steps that only
-    grows with the logarithm of its length.
+    doubling and merges each tree into its root. Every tree of two or more nodes
+    becomes one, so few passes are needed for most graphs and long chains; it ends
+    when no edge joins different trees.
     """
     pairs = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).filter("a <> b")
     open_edges = stored(pairs.union(pairs.select("b", "a")).distinct(), "edges")

@@ -17,6 +17,7 @@ from hirescope.operators import (
     aggregates,
     calendar,
     cleaning,
+    comparables,
     correlation,
     features,
     forecast,
@@ -602,6 +603,12 @@ def near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFra
     return similarity.near_duplicate_jobs(raw)
 
 
+def comparable_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten jobs with the most similar duties to each job, with their average pay."""
+    raw = tables.postings(spark, tables_dir).select("job_id", "job_description")
+    return comparables.comparable_jobs(raw, salaried_analysis_table(spark, tables_dir))
+
+
 def repost_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs grouped into chains that reuse each other's exact description text."""
     raw = tables.postings(spark, tables_dir).select("job_id", "job_description")
