@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from hirescope.llm import licenses
 from hirescope.llm.licenses import file_licences
 
 
@@ -26,3 +27,44 @@ def test_files_have_their_own_licence_or_that_of_the_nearest_directory(spark):
         None: (None, None),
     }
     assert file_licences(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+MIT = """Copyright (c) 2020 Somebody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+GPL = """/* tool.c
+ *
+ * This program is free software; you can redistribute it and/or modify it
+ * under the terms of the GNU General Public License as published by the Free
+ * Software Foundation; either version {} of the License, or (at your option)
+ * any later version.
+ */
+int main;
+"""
+
+
+def test_whole_texts_and_wrapped_headers_are_recognised(spark):
+    bsd = f"Copyright 2021, Somebody\n\n{licenses.BSD_TERMS}\n\n{licenses.BSD_DISCLAIMER}"
+    files = {
+        "mit/LICENSE": (MIT, "MIT"),
+        "bsd2/COPYING": (bsd, "BSD-2-Clause"),
+        "bsd3/COPYING": (bsd.replace("\n\nTHIS", f"\n\n{licenses.BSD_NAMES}\n\nTHIS"), "BSD-3-Clause"),
+        "old.c": (GPL.format(2), "GPL-2.0"),
+        "new.c": (GPL.format(3), "GPL-3.0"),
+        "apache/LICENSE": (
+            "\n   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS",
+            "Apache-2.0",
+        ),
+        "essay.txt": ("We asked for permission to sing, and nobody gave it.", None),
+    }
+    found = file_licences(spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string"))
+    assert {r.path: r.licence for r in found.collect()} == {path: licence for path, (_, licence) in files.items()}
