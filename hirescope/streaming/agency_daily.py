@@ -7,8 +7,9 @@ record, so one with a wrong date, far in the future, costs no other record.
 
 Each micro-batch writes its own counts in a folder named after the batch; a
 replayed batch writes the same folder again. A window is published once, by the
-batch that shows that records now arrive too late for it. Files of the feed must
-come in the order in which their records were received.
+batch that shows that records now arrive too late for it. Records may come out of
+order by up to ``DISORDER``: a window waits that much longer. :func:`all_windows`
+takes its totals from the counts of all batches, so it also has what came later still.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from hirescope.functions import parsing
 from hirescope.functions.text import blank_to_null
 
 LATENESS = dt.timedelta(days=3)
+DISORDER = dt.timedelta(days=1)
 WINDOW = ["agency", "window_start", "window_end"]
 COUNT_SCHEMA = "agency string, window_start timestamp, window_end timestamp, updates bigint, batch bigint"
 
@@ -38,19 +40,18 @@ def daily_counts(feed: DataFrame) -> DataFrame:
     return on_time.groupBy(*WINDOW).agg(F.count(F.lit(1)).alias("updates"))
 
 
-def window_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of all batches so far, by window."""
+def all_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of all batches so far by window, published or not."""
     counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts")
     return counts.groupBy(*WINDOW).agg(F.sum("updates").alias("updates"))
 
 
-def closed_before(spark: SparkSession, root: str, batch_id: int | None = None) -> dt.datetime:
-    """The end up to which windows are closed, before the given batch or after all of them."""
+def closed_before(spark: SparkSession, root: str, batch_id: int) -> dt.datetime:
+    """The end up to which windows are closed, before the given batch."""
     marks = spark.read.schema("newest timestamp, batch bigint").parquet(f"{root}/marks")
-    if batch_id is not None:
-        marks = marks.where(F.col("batch") < batch_id)
+    closed = F.max("newest") - F.lit(LATENESS + DISORDER)
     first = F.lit("1900-01-01").cast("timestamp")
-    return marks.agg(F.coalesce(F.max("newest") - F.lit(LATENESS), first)).first()[0]
+    return marks.where(F.col("batch") < batch_id).agg(F.coalesce(closed, first)).first()[0]
 
 
 def count_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
@@ -63,14 +64,7 @@ def count_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int)
     write(batch.agg(F.max("received_at").alias("newest")), "marks")
     since, until = closed_before(spark, root, batch_id), closed_before(spark, root, batch_id + 1)
     end = F.col("window_end")
-    write(window_totals(spark, root).where((end >= F.lit(since)) & (end < F.lit(until))), "windows")
-
-
-def all_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Published windows, and those still open with their counts so far."""
-    published = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/windows").drop("batch")
-    still_open = F.col("window_end") >= F.lit(closed_before(spark, root))
-    return published.unionByName(window_totals(spark, root).where(still_open))
+    write(all_windows(spark, root).where((end >= F.lit(since)) & (end < F.lit(until))), "windows")
 
 
 def start_agency_daily(

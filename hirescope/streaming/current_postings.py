@@ -1,22 +1,16 @@
-"""Keep the current postings table up to date from the change feed, as a stream.
-
-The table starts as the current records of the export. Every micro-batch is
-upserted by the winner order of :mod:`hirescope.operators.versions`: the
-batch's records and the table's records compete per posting, and the maximum
-wins. That maximum is associative and idempotent, so the final table does not
-depend on batch boundaries, arrival disorder or repeated deliveries.
-
-Layout: the table is hash-partitioned by posting into ``buckets`` folders.
-A micro-batch rewrites only the buckets its records fall into, so its cost
-follows the batch, not the table. Which folder holds each bucket's current
-rows is recorded in a manifest (one row per bucket), published as a complete
-snapshot numbered ``batch_id + 1`` after the data is written (the initial
-state is manifest 0). Readers follow the latest complete manifest, so they
-never see a half-written batch; a batch replayed after a restart finds its
-manifest complete and does nothing, so no record is lost or applied twice.
-
-The table keeps each record's feed flag and ``received_at`` next to its 30 raw
-values, since both take part in the winner order of later batches.
+"""Keep the current postings up to date from the change feed, as a stream.
+
+Export and feed records compete per posting in the winner order of
+:mod:`hirescope.operators.versions`. Every micro-batch is reduced to its own
+winners, which are written as plain Parquet in a folder named after the batch;
+the export's winners are in the folder ``batch=-1``. The current table is the
+maximum over all folders. As that maximum is associative and idempotent, it does
+not depend on batch boundaries, disorder or repeated deliveries. A batch that is
+replayed after a restart writes its folder again, so no record is lost or counted
+twice, and no batch touches rows of an earlier one.
+
+Winners keep their feed flag and ``received_at`` next to the 30 raw values, since
+both take part in the winner order.
 """
 
 from __future__ import annotations
@@ -27,121 +21,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirescope.operators import versions
 from hirescope.schema import POSTING_KEY, RAW_COLUMNS
-from hirescope.sources import snapshots
-
-STATE_COLUMNS = RAW_COLUMNS + ["__feed", "received_at"]
-MANIFEST_SCHEMA = "bucket int, path string, buckets int"
-#: A micro-batch rewrites whole buckets: a larger table needs more of them.
-BUCKETS = 64
 
+EXPORT = -1  #: the export's place among the batches
+WINNER_SCHEMA = ", ".join([*(f"{c} string" for c in RAW_COLUMNS), "__feed int", "received_at timestamp", "batch bigint"])
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*POSTING_KEY), F.lit(buckets)).cast("int")
 
-
-def _winners_with_tags(records: DataFrame) -> DataFrame:
+def write_winners(records: DataFrame, root: str, batch_id: int) -> None:
+    """Write the best record of each posting among ``records`` as those of one batch."""
     key = versions.winner_key(F.col("__feed"), F.col("received_at"))
     best = records.groupBy(*POSTING_KEY).agg(F.max(key).alias("w"))
-    return best.select(
-        "w.rec.*", F.col("w.feed").alias("__feed"), F.col("w.received_at").alias("received_at")
+    best.select("w.rec.*", F.col("w.feed").alias("__feed"), "w.received_at").write.mode("overwrite").parquet(
+        f"{root}/batch={batch_id}"
     )
 
 
-def _write_buckets(state: DataFrame, folder: str, buckets: int) -> list[int]:
-    """Write rows into ``folder/b=<bucket>`` folders; return the buckets written."""
-    # Rows are clustered by bucket, so that not every task writes a file into every
-    # bucket; large buckets are split over several tasks and small ones share a task.
-    rows = state.select(*STATE_COLUMNS, _bucket(buckets).alias("b"))
-    rows.hint("rebalance", "b").write.mode("overwrite").partitionBy("b").parquet(folder)
-    return sorted(int(v) for v in snapshots.partition_values(state.sparkSession, folder, "b"))
-
-
-def _manifest(spark: SparkSession, table_root: str) -> list:
-    """Current (bucket, path, buckets) rows; bounded by the bucket count."""
-    return snapshots.read_current(spark, f"{table_root}/manifest").collect()
-
-
-def initialize(export: DataFrame, table_root: str, buckets: int = BUCKETS) -> None:
-    """Publish the export's current records as the initial state (kept if already there)."""
-    spark = export.sparkSession
-    if 0 in snapshots.published_versions(spark, f"{table_root}/manifest"):
-        return
-    state = _winners_with_tags(versions.tagged_records(export, None))
-    folder = f"{table_root}/data/v=0"
-    written = _write_buckets(state, folder, buckets)
-    rows = [(b, f"{folder}/b={b}", buckets) for b in written]
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-    snapshots.publish_snapshot(manifest, f"{table_root}/manifest", version=0)
-
-
-def upsert_batch(spark: SparkSession, table_root: str, batch: DataFrame, batch_id: int) -> None:
-    """Upsert one micro-batch of feed records into the buckets it touches."""
-    target = batch_id + 1
-    if target in snapshots.published_versions(spark, f"{table_root}/manifest"):
-        return
-    current = _manifest(spark, table_root)
-    entries = {r["bucket"]: r["path"] for r in current}
-    buckets = current[0]["buckets"] if current else BUCKETS
-    feed = versions.tagged_records(None, batch).persist()
-    touched = [r["b"] for r in feed.select(_bucket(buckets).alias("b")).distinct().collect()]
-    if not touched:
-        feed.unpersist()
-        manifest = spark.createDataFrame(
-            [(b, p, buckets) for b, p in entries.items()], MANIFEST_SCHEMA
-        ).coalesce(1)
-        snapshots.publish_snapshot(manifest, f"{table_root}/manifest", version=target)
-        return
-    old_paths = [entries[b] for b in touched if b in entries]
-    parts = [feed]
-    if old_paths:
-        parts.append(spark.read.schema(_state_schema(spark)).parquet(*old_paths).select(*STATE_COLUMNS))
-    merged = _winners_with_tags(parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0])
-    folder = f"{table_root}/data/v={target}"
-    written = _write_buckets(merged.select(*STATE_COLUMNS), folder, buckets)
-    feed.unpersist()
-    for b in written:
-        entries[b] = f"{folder}/b={b}"
-    manifest = spark.createDataFrame(
-        [(b, p, buckets) for b, p in sorted(entries.items())], MANIFEST_SCHEMA
-    ).coalesce(1)
-    snapshots.publish_snapshot(manifest, f"{table_root}/manifest", version=target)
-
-
-def _state_schema(spark: SparkSession):
-    from pyspark.sql import types as T
-
-    fields = [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS]
-    fields += [
-        T.StructField("__feed", T.IntegerType(), True),
-        T.StructField("received_at", T.TimestampType(), True),
-    ]
-    return T.StructType(fields)
+def load_export(export: DataFrame, root: str) -> None:
+    """Make the export the table's initial state. Run it once, before the stream first starts."""
+    write_winners(versions.tagged_records(export, None), root, EXPORT)
 
 
 def start_current_postings(
     spark: SparkSession,
-    export: DataFrame,
     feed_stream: DataFrame,
-    table_root: str,
+    root: str,
     checkpoint_path: str,
     available_now: bool = True,
-    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Load the export as the initial state, then upsert every feed micro-batch."""
-    initialize(export, table_root, buckets)
-    writer = (
-        feed_stream.writeStream.foreachBatch(
-            lambda batch, batch_id: upsert_batch(spark, table_root, batch, batch_id)
-        )
-        .option("checkpointLocation", checkpoint_path)
-    )
+    """Start the query that adds every feed micro-batch to the table at ``root``."""
+    writer = feed_stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_winners(versions.tagged_records(None, batch), root, batch_id)
+    ).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_table(spark: SparkSession, table_root: str) -> DataFrame:
+def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The current postings: 30 raw values per posting."""
-    paths = [r["path"] for r in _manifest(spark, table_root)]
-    if not paths:
-        return spark.createDataFrame([], _state_schema(spark)).select(*RAW_COLUMNS)
-    return spark.read.schema(_state_schema(spark)).parquet(*paths).select(*RAW_COLUMNS)
+    return versions.current_records(spark.read.schema(WINNER_SCHEMA).parquet(root))

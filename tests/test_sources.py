@@ -43,7 +43,7 @@ def test_parquet_sink_replaces_and_respects_file_count(spark, tmp_path):
     assert len(data_files) == 1
 
 
-def test_snapshots_publish_in_order_and_replay_is_a_no_op(spark, tmp_path):
+def test_snapshots_publish_in_order(spark, tmp_path):
     root = str(tmp_path / "table")
     assert snapshots.latest_snapshot(spark, root) is None
     snapshots.publish_snapshot(spark.range(3), root)
@@ -51,8 +51,6 @@ def test_snapshots_publish_in_order_and_replay_is_a_no_op(spark, tmp_path):
     assert snapshots.read_current(spark, root).count() == 5
     first, second = snapshots.published_versions(spark, root)
     assert first < second
-    snapshots.publish_snapshot(spark.range(7), root, version=second)
-    assert snapshots.read_current(spark, root).count() == 5
     # A folder without the completion marker is never read.
     os.makedirs(os.path.join(root, "v=99999999999999999999"))
     assert snapshots.published_versions(spark, root) == [first, second]

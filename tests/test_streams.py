@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, duck_rows, tables_dir
 from hirescope.operators import versions
 from hirescope.plans import jobs_sql
+from hirescope.schema import FEED_COLUMNS, feed_schema
 from hirescope.sources import tables
 from hirescope.streaming import agency_daily, current_postings, jobs, quarantine
 from hirescope.streaming.feed import read_feed_stream
@@ -42,22 +44,43 @@ def split_feed(tmp_path_factory):
 def test_current_postings_stream_batches_do_not_matter(spark, split_feed, tmp_path):
     where = tables_dir("sf0.01")
     export = tables.postings(spark, where)
-    feed = read_feed_stream(spark, split_feed, max_files_per_trigger=1)
-    q = current_postings.start_current_postings(
-        spark, export, feed, str(tmp_path / "t"), str(tmp_path / "ck")
-    )
-    q.awaitTermination()
-    got = current_postings.current_table(spark, str(tmp_path / "t"))
-    expected = versions.merge_current(export, tables.posting_updates(spark, where))
-    assert_same_rows(got.collect(), expected.collect(), "stream vs merge")
-    # Replaying the same feed from a new checkpoint onto the same table changes nothing.
-    feed2 = read_feed_stream(spark, split_feed, max_files_per_trigger=3)
-    q2 = current_postings.start_current_postings(
-        spark, export, feed2, str(tmp_path / "t2"), str(tmp_path / "ck2")
-    )
-    q2.awaitTermination()
-    again = current_postings.current_table(spark, str(tmp_path / "t2"))
-    assert_same_rows(again.collect(), expected.collect(), "second run")
+    expected = versions.merge_current(export, tables.posting_updates(spark, where)).collect()
+    root = str(tmp_path / "t")
+    current_postings.load_export(export, root)
+    # A new checkpoint delivers the whole feed again, in other batches.
+    for files_per_batch in (1, 3):
+        feed = read_feed_stream(spark, split_feed, max_files_per_trigger=files_per_batch)
+        checkpoint = str(tmp_path / f"ck{files_per_batch}")
+        current_postings.start_current_postings(spark, feed, root, checkpoint).awaitTermination()
+        assert_same_rows(current_postings.current_table(spark, root).collect(), expected, "stream vs merge")
+
+
+def posting_record(**values):
+    return tuple((dict.fromkeys(FEED_COLUMNS) | values)[c] for c in FEED_COLUMNS)
+
+
+def test_a_replayed_batch_changes_nothing(spark, tmp_path):
+    day = dt.datetime(2024, 7, 5, tzinfo=dt.timezone.utc)
+    # Made-up versions: job 1 is updated, job 2 gets a stale record, job 3 is new.
+    exported = [
+        posting_record(job_id=job, posting_type="Internal", level=level, posting_updated="2024-07-02T00:00:00")
+        for job, level in [("1", "old"), ("2", "kept")]
+    ]
+    updates = [
+        posting_record(job_id=job, posting_type="Internal", level=level, posting_updated=updated, received_at=day)
+        for job, level, updated in [
+            ("1", "new", "2024-07-03T00:00:00"),
+            ("2", "stale", "2024-07-01T00:00:00"),
+            ("3", "first", None),
+        ]
+    ]
+    root = str(tmp_path / "t")
+    current_postings.load_export(spark.createDataFrame(exported, feed_schema()), root)
+    batch = versions.tagged_records(None, spark.createDataFrame(updates, feed_schema()))
+    for _ in range(2):
+        current_postings.write_winners(batch, root, 0)
+        got = current_postings.current_table(spark, root).collect()
+        assert sorted((r["job_id"], r["level"]) for r in got) == [("1", "new"), ("2", "kept"), ("3", "first")]
 
 
 def test_quarantine_stream_restart_neither_loses_nor_duplicates(spark, split_feed, tmp_path):
@@ -80,31 +103,23 @@ def test_agency_daily_stream_batches_do_not_matter(spark, split_feed, tmp_path):
     assert got.where(F.col("updates") <= 0).count() == 0
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
-    from hirescope.sources import snapshots
-
-    where = tables_dir("sf0.01")
-    root = str(tmp_path / "t")
-    export = tables.postings(spark, where)
-    current_postings.initialize(export, root, buckets=16)
-    feed = tables.posting_updates(spark, where)
-    one = feed.orderBy("received_at").limit(1)
-    current_postings.upsert_batch(spark, root, one, 0)
-    assert len(snapshots.partition_values(spark, f"{root}/data/v=1", "b")) == 1
-    manifest = snapshots.read_current(spark, f"{root}/manifest").collect()
-    assert len({r["bucket"] for r in manifest}) == len(manifest) <= 16
-    # Replaying the same batch id leaves the published state as it is.
-    current_postings.upsert_batch(spark, root, feed, 0)
-    expected = versions.merge_current(export, one)
-    got = current_postings.current_table(spark, root)
-    assert_same_rows(got.collect(), expected.collect(), "one-record batch")
+def test_swapped_neighbours_in_different_batches_both_count(spark, tmp_path):
+    day = dt.datetime(2024, 7, 5, tzinfo=dt.timezone.utc)
+    last = day + dt.timedelta(days=3)
+    # Made-up arrivals: the second is just in time for its window, but comes after a newer record.
+    for i, received in enumerate([last + dt.timedelta(seconds=1), last, last + dt.timedelta(days=9)]):
+        updated = "2024-07-04T10:00:00" if i < 2 else "2024-07-16T00:00:00"
+        first = posting_record(agency="A", posting_updated="2024-07-04T09:00:00", received_at=day)
+        row = posting_record(agency="A", posting_updated=updated, received_at=received)
+        batch = spark.createDataFrame([first, row] if i == 0 else [row], feed_schema())
+        agency_daily.count_batch(spark, str(tmp_path), batch, i)
+    got = agency_daily.all_windows(spark, str(tmp_path)).collect()
+    assert sorted((r["window_start"].day, r["updates"]) for r in got) == [(4, 2), (16, 1)]
+    published = spark.read.parquet(str(tmp_path / "windows")).collect()
+    assert [(r["window_start"].day, r["updates"], r["batch"]) for r in published] == [(4, 2, 2)]
 
 
 def test_agency_daily_lateness_boundary(spark, tmp_path):
-    import datetime as dt
-
-    from hirescope.schema import FEED_COLUMNS, feed_schema
-
     def record(agency, updated, received):
         values = dict.fromkeys(FEED_COLUMNS)
         values.update(job_id="1", agency=agency, posting_updated=updated, received_at=received)
@@ -126,10 +141,6 @@ def test_agency_daily_lateness_boundary(spark, tmp_path):
 
 
 def test_a_record_from_the_future_costs_no_other(spark, tmp_path):
-    import datetime as dt
-
-    from hirescope.schema import FEED_COLUMNS, feed_schema
-
     day = dt.datetime(2024, 7, 5, 12, tzinfo=dt.timezone.utc)
     updates = [("2034-01-01T00:00:00", day), ("2024-07-05T09:00:00", day + dt.timedelta(days=1))]
     updates.append(("2024-07-12T00:00:00", day + dt.timedelta(days=7)))
