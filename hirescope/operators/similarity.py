@@ -12,8 +12,10 @@ Near duplicates use MinHash with banding (locality-sensitive hashing):
   hash aggregate with map-side combining, not per-element lambdas;
 * two descriptions become candidates when all ``rows`` minima agree in at
   least two bands (see :func:`candidate_pairs` for the recall this keeps);
-* the candidates' Jaccard similarity is computed exactly on their shingle
-  strings, so reported similarities are exact and false candidates are dropped.
+* the candidates' Jaccard similarity is computed exactly on their whole sets of
+  64-bit shingle hashes, and false candidates are dropped;
+* where a job of a found pair has several descriptions, all of them are compared, so
+  the similarity is the largest of the two jobs.
 
 Repost chains are connected components of the graph that links jobs with the same
 description.
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from hirescope.functions import parsing
 from hirescope.functions.text import explode_array, terms
 from hirescope.operators.graph import connected_components
-from hirescope.sources.files import ensure_checkpoint_dir, stored
+from hirescope.sources.files import stored
 
 
 def _job_order(job: str) -> Column:
@@ -59,19 +61,6 @@ def shingles_of_terms(t: Column, size: int = 3) -> Column:
     )
 
 
-def shingle_sets(raw: DataFrame, size: int = 3, text: str = "job_description") -> DataFrame:
-    """``(did, shingles)`` per row with a description.
-
-    Rows are tokenized where they are read (no shuffle of the text first); a
-    description repeated by many rows yields the same ``did`` and set, and the
-    signature aggregate folds the repeats together. Sets are empty for texts
-    with fewer than ``size`` terms and then take part in nothing."""
-    rows = raw.where(F.col(text).isNotNull()).select(
-        F.sha2(F.col(text), 256).alias("did"), terms(F.col(text)).alias("__terms")
-    )
-    return rows.select("did", shingles_of_terms(F.col("__terms"), size).alias("shingles"))
-
-
 def band_keys(sets: DataFrame, bands: int, rows: int) -> DataFrame:
     """``(did, band, key)``: MinHash signatures of ``bands * rows`` hash functions, cut
     into bands; a band's key hashes its ``rows`` minima.
@@ -118,6 +107,14 @@ def _jaccard(a: str, b: str) -> Column:
     return inter.cast("double") / (F.size(a) + F.size(b) - inter).cast("double")
 
 
+def exact_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the ``similarity`` of the sets of ``did_a`` and ``did_b`` to ``pairs``."""
+    a = sets.select(F.col("did").alias("did_a"), F.col("hs").alias("set_a"))
+    b = sets.select(F.col("did").alias("did_b"), F.col("hs").alias("set_b"))
+    with_sets = pairs.join(a, "did_a").join(b, "did_b")
+    return with_sets.withColumn("similarity", _jaccard("set_a", "set_b")).drop("set_a", "set_b")
+
+
 def near_duplicate_jobs(
     raw: DataFrame,
     threshold: float = 0.8,
@@ -131,65 +128,43 @@ def near_duplicate_jobs(
     ``(job_a, job_b, similarity)`` with ``job_a`` the numerically smaller id and the
     similarity the largest over the two jobs' descriptions.
 
-    Descriptions are tokenized once, into a reliable checkpoint of per-row
-    shingle hashes that feeds both the job membership and the signatures (and
-    that a lost executor recomputes from, instead of from the raw text). Only
-    the candidate descriptions are tokenized again, as strings, for the exact
-    similarity that is reported.
+    Descriptions are tokenized once, into stored sets of shingle hashes that serve
+    the job membership, the signatures and the exact similarities.
     """
-    ensure_checkpoint_dir(raw.sparkSession)
-    per_row = (
-        raw.where(F.col(text).isNotNull())
-        .select(
-            F.sha2(F.col(text), 256).alias("did"),
-            F.col(job).alias("job_id"),
-            terms(F.col(text)).alias("__terms"),
-        )
-        .select("did", "job_id", shingles_of_terms(F.col("__terms")).alias("shingles"))
-        .select(
-            "did",
-            "job_id",
-            F.array_sort(F.transform(F.col("shingles"), lambda x: F.xxhash64(x))).alias("hs"),
-        )
-        .checkpoint()
+    rows = raw.where(F.col(text).isNotNull()).select(
+        F.sha2(F.col(text), 256).alias("did"), F.col(job).alias("job_id"), terms(F.col(text)).alias("__terms")
     )
-    usable = per_row.where(F.size("hs") > 0)
+    shingled = rows.select("did", "job_id", shingles_of_terms(F.col("__terms")).alias("shingles"))
+    hashed = shingled.select("did", "job_id", F.transform("shingles", lambda x: F.xxhash64(x)).alias("hs"))
+    # Stored before the filter, which would tokenize each text once more.
+    usable = stored(hashed, "description-shingles").where(F.size("hs") > 0)
     members = usable.select("did", "job_id").distinct()
-    sets = usable.select("did", "hs").distinct()
-    cands = candidate_pairs(band_keys(sets, bands, rows_per_band), min_bands)
-    involved = cands.select(F.col("did_a").alias("did")).union(cands.select(F.col("did_b").alias("did")))
-    exact_sets = (
-        raw.where(F.col(text).isNotNull())
-        .select(F.sha2(F.col(text), 256).alias("did"), F.col(text).alias("t"))
-        .join(involved.distinct(), "did", "left_semi")
-        .distinct()
-        .select("did", terms(F.col("t")).alias("__terms"))
-        .select("did", shingles_of_terms(F.col("__terms")).alias("shingles"))
-    )
-    sa = exact_sets.select(F.col("did").alias("did_a"), F.col("shingles").alias("sa"))
-    sb = exact_sets.select(F.col("did").alias("did_b"), F.col("shingles").alias("sb"))
-    similar = (
-        cands.join(sa, "did_a").join(sb, "did_b")
-        .select("did_a", "did_b", _jaccard("sa", "sb").alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    sets = usable.select("did", "hs").dropDuplicates(["did"])
+    candidates = candidate_pairs(band_keys(sets, bands, rows_per_band), min_bands)
+    similar = exact_similarity(candidates, sets).where(F.col("similarity") >= threshold)
+
     ma = members.select(F.col("did").alias("did_a"), F.col("job_id").alias("j1"))
     mb = members.select(F.col("did").alias("did_b"), F.col("job_id").alias("j2"))
     across = similar.join(ma, "did_a").join(mb, "did_b").select("j1", "j2", "similarity")
     # Jobs sharing one exact description: similarity 1 (its shingle set is non-empty).
     m1 = members.select("did", F.col("job_id").alias("j1"))
     m2 = members.select("did", F.col("job_id").alias("j2"))
-    same = m1.join(m2, "did").where(F.col("j1") != F.col("j2")).select(
-        "j1", "j2", F.lit(1.0).alias("similarity")
-    )
-    pairs = across.unionByName(same).where(F.col("j1") != F.col("j2"))
-    first_is_a = _job_order("j1") < _job_order("j2")
-    ordered = pairs.select(
-        F.when(first_is_a, F.col("j1")).otherwise(F.col("j2")).alias("job_a"),
-        F.when(first_is_a, F.col("j2")).otherwise(F.col("j1")).alias("job_b"),
-        "similarity",
+    same = m1.join(m2, "did").select("j1", "j2", F.lit(1.0).alias("similarity"))
+    in_order = _job_order("j1") < _job_order("j2")
+    first, second = (F.when(in_order, F.col(x)).otherwise(F.col(y)) for x, y in [("j1", "j2"), ("j2", "j1")])
+    pairs = across.unionByName(same).where("j1 != j2").groupBy(first.alias("job_a"), second.alias("job_b"))
+    found = stored(pairs.agg(F.max("similarity").alias("similarity")), "similar-jobs")
+
+    # A pair's best descriptions may have been missed where a weaker pair of them was found.
+    several = members.groupBy("job_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("job_id")
+    unsure = found.where("similarity < 1").select("job_a", "job_b")
+    unsure = unsure.join(several.toDF("job_a"), "job_a", "left_semi").unionByName(
+        unsure.join(several.toDF("job_b"), "job_b", "left_semi")
     )
-    return ordered.groupBy("job_a", "job_b").agg(F.max("similarity").alias("similarity"))
+    descriptions = unsure.distinct().join(ma.withColumnRenamed("j1", "job_a"), "job_a")
+    descriptions = descriptions.join(mb.withColumnRenamed("j2", "job_b"), "job_b")
+    compared = exact_similarity(descriptions, sets).select("job_a", "job_b", "similarity")
+    return found.union(compared).groupBy("job_a", "job_b").agg(F.max("similarity").alias("similarity"))
 
 
 def repost_chains(raw: DataFrame, job: str = "job_id", text: str = "job_description") -> DataFrame:

@@ -3,6 +3,7 @@ brute-force versions computed here; plus the laws of the versioning jobs."""
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter
 from itertools import combinations
@@ -135,6 +136,26 @@ def test_near_duplicates_small_edits(spark):
     assert got[("10", "13")] == 1.0
 
 
+def test_near_duplicates_report_the_best_pair_of_descriptions(spark, monkeypatch):
+    # Made-up jobs with two descriptions each; the closest pair is withheld from the candidates.
+    base = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
+    closest = " ".join(base), " ".join(base[:-1] + ["other"])
+    weaker = " ".join(["first", *base[1:]]), " ".join(base[:99] + ["middle"] + base[100:])
+    rows = [("1", closest[0]), ("1", weaker[0]), ("2", closest[1]), ("2", weaker[1]), ("3", "unlike the other texts")]
+    exact = _jaccard_pairs(rows, 0.8)
+    df = spark.createDataFrame(rows, "job_id string, job_description string")
+    dids = {hashlib.sha256(text.encode()).hexdigest() for text in closest}
+    candidates = similarity.candidate_pairs
+
+    def without_closest(*args):
+        pairs = candidates(*args)
+        return pairs.where(~(F.col("did_a").isin(dids) & F.col("did_b").isin(dids)))
+
+    monkeypatch.setattr(similarity, "candidate_pairs", without_closest)
+    got = {(r["job_a"], r["job_b"]): r["similarity"] for r in similarity.near_duplicate_jobs(df).collect()}
+    assert got == pytest.approx(exact)
+
+
 def test_repost_chains_against_union_find(spark, folder):
     raw = tables.postings(spark, folder).select("job_id", "job_description").toPandas()
     parent: dict[str, str] = {}
