@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import math
 import struct
 import uuid
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ from hirescope.sources.tables import read_table
 
 FRAME_BYTES = 1 << 18  #: records are added to a frame until it holds this much
 BUNDLE_BYTES = 1 << 30  #: a new bundle is begun when one has grown to this size
+MOST_READ_BYTES = 1 << 27  #: compressed bytes of frames that one task reads back
+LEAST_READ_BYTES = 1 << 20  #: fewer are read by one task only when there is no more for others
 
 # The seekable format: a skippable frame with one (compressed size, decompressed
 # size) pair per frame, then the number of frames, a flag byte and a magic number.
@@ -231,13 +234,25 @@ def write_bundles(marked: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     return stored(marked.select(*columns).mapInArrow(write, INDEX_SCHEMA), "warc-index")
 
 
+def read_tasks(frame_bytes: int, cores: int) -> int:
+    """Tasks for reading frames of this compressed size: all cores, and more for large archives."""
+    return max(1, math.ceil(frame_bytes / MOST_READ_BYTES), min(cores, math.ceil(frame_bytes / LEAST_READ_BYTES)))
+
+
 def read_pages(index: DataFrame) -> DataFrame:
-    """Read the records named by ``index`` (all of it, or a selection) from their bundles."""
+    """Read the records named by ``index`` (all of it, or a selection) from their bundles.
+
+    The index is small next to the archives, so its own size doesn't tell how many
+    tasks the reading needs; the frames' sizes do.
+    """
     names = [field.split()[0] for field in PAGE_SCHEMA.split(", ")]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
     frames = index.groupBy("bundle", "frame", "frame_bytes").agg(
         F.collect_list(F.struct("record_offset", "record_bytes")).alias("records")
     )
+    frames = stored(frames, "warc-frames")
+    total = frames.agg(F.coalesce(F.sum("frame_bytes"), F.lit(0))).first()[0]
+    frames = frames.repartition(read_tasks(total, index.sparkSession.sparkContext.defaultParallelism))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress

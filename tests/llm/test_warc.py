@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import zstandard
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from hirescope.llm import warc
 from hirescope.sources.files import work_dir
@@ -63,3 +64,15 @@ def test_bundles_are_plain_zstandard_with_a_seek_table(spark):
 def test_one_record_is_read_from_its_frame(spark):
     rows = warc.read_pages(archive(spark, PAGES).filter("record_id = '<urn:page:6>'").limit(1)).collect()
     assert [r["payload"] for r in rows] == [b"<p>alone</p>"]
+
+
+def test_reading_is_spread_by_the_size_of_the_archives(spark):
+    assert warc.read_tasks(0, 8) == 1
+    assert warc.read_tasks(3 * warc.LEAST_READ_BYTES, 8) == 3
+    assert warc.read_tasks(100 * warc.LEAST_READ_BYTES, 8) == 8
+    assert warc.read_tasks(50 * warc.MOST_READ_BYTES, 8) == 50
+    # Random text hardly compresses, so these pages fill several frames.
+    pages = spark.range(64).selectExpr("id page_id", "'' url", "randstr(100000, 7) html")
+    read = warc.read_pages(warc.write_bundles(warc.mark_repeats(pages), work_dir(spark, "warc-test")))
+    tasks = read.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 64
