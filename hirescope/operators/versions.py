@@ -61,9 +61,11 @@ def record_hash(columns: list[str] | None = None) -> Column:
     return F.sha2(F.concat_ws("|", *parts), 256)
 
 
-def winner_key(feed_flag: Column, received_at: Column, with_record: bool = True) -> Column:
+def winner_key(
+    feed_flag: Column, received_at: Column, with_record: bool = True, columns: list[str] = RAW_COLUMNS
+) -> Column:
     """Ordering struct of a record; its maximum is the winning record (with its values
-    in ``rec`` when ``with_record``)."""
+    of ``columns`` in ``rec`` when ``with_record``)."""
     fields = [
         parsing.utc_timestamp19("posting_updated").alias("ts"),
         parsing.utc_timestamp19("process_date").alias("pts"),
@@ -72,14 +74,14 @@ def winner_key(feed_flag: Column, received_at: Column, with_record: bool = True)
         record_hash().alias("hash"),
     ]
     if with_record:
-        fields.append(F.struct(*RAW_COLUMNS).alias("rec"))
+        fields.append(F.struct(*columns).alias("rec"))
     return F.struct(*fields)
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """One row per posting: the 30 raw values of its winning record."""
+def current_records(records: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
+    """One row per posting: the raw values of its winning record, or only those of ``columns``."""
     best = records.groupBy(*POSTING_KEY).agg(
-        F.max(winner_key(F.col("__feed"), F.col("received_at"))).alias("w")
+        F.max(winner_key(F.col("__feed"), F.col("received_at"), columns=columns)).alias("w")
     )
     return best.select("w.rec.*")
 
@@ -148,10 +150,9 @@ def mid_salary(df: DataFrame) -> Column:
 def version_history(export: DataFrame, feed: DataFrame) -> DataFrame:
     """Every distinct record of a posting as a numbered version with its validity interval.
 
-    A version found in the export ranks as an export record; otherwise as a
-    feed record with its earliest ``received_at``. Versions are numbered in
-    ascending winner order, exported ones that tie by their last delivery in the
-    feed; ``valid_to`` is the next version's ``valid_from``.
+    A version that the feed delivered ranks as a feed record with its latest
+    ``received_at``, also where the export holds it too. Versions are numbered in
+    ascending winner order; ``valid_to`` is the next version's ``valid_from``.
 
     Versions are told apart by their record hash: the aggregate that finds
     them, and the numbering window after it, move only the hash and the few
@@ -162,17 +163,13 @@ def version_history(export: DataFrame, feed: DataFrame) -> DataFrame:
         *POSTING_KEY, *kept, "__feed", "received_at", record_hash().alias("__hash")
     )
     versions = records.groupBy(*POSTING_KEY, "__hash", *kept).agg(
-        F.min("__feed").alias("__feed"),
-        F.min("received_at").alias("__first_received"),
-        F.max("received_at").alias("__last_received"),
+        F.max("__feed").alias("__feed"), F.max("received_at").alias("received_at")
     )
-    received = F.when(F.col("__feed") == 1, F.col("__first_received"))
     key = F.struct(
         parsing.utc_timestamp19("posting_updated").alias("ts"),
         parsing.utc_timestamp19("process_date").alias("pts"),
         F.col("__feed").alias("feed"),
-        received.alias("received_at"),
-        F.when(F.col("__feed") == 0, F.col("__last_received")).alias("delivered"),
+        F.col("received_at"),
         F.col("__hash").alias("hash"),
     )
     keyed = versions.withColumn("__k", key)
