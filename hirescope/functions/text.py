@@ -68,6 +68,16 @@ def skill_tokens(
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 
+def text_key(c: str | Column) -> Column:
+    """A short key that stands for a text: up to 32 characters as they are, longer texts as SHA-256.
+
+    The first letter tells the two apart, so different texts have different keys
+    (barring a collision of digests). NULL stays NULL.
+    """
+    text = col_of(c)
+    return F.when(F.length(text) <= 32, F.concat(F.lit("v"), text)).otherwise(F.concat(F.lit("h"), F.sha2(text, 256)))
+
+
 def terms(c: str | Column) -> Column:
     """Array of terms: maximal runs of Unicode letters in the lower-cased text.
 

@@ -7,10 +7,10 @@ rows are never re-grouped by a row id; the only shuffles are by skill.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.text import explode_array, skill_tokens, with_counted_distinct
+from hirescope.functions.text import explode_array, skill_tokens, terms, with_counted_distinct
 
 SALARY = "salary_mid_annual"
 
@@ -86,6 +86,44 @@ def skill_salary_premium(salaried: DataFrame, min_rows: int = 20, source: str =
     )
 
 
+def skill_names(source: str = "preferred_skills") -> Column:
+    """Array of the skills a text mentions, each as its terms joined by single spaces."""
+    names = F.transform(skill_tokens(source), lambda mention: F.array_join(terms(mention), " "))
+    return F.filter(names, lambda name: name != "")
+
+
+def known_skills(raw: DataFrame, min_mentions: int = 5, source: str = "preferred_skills") -> DataFrame:
+    """Skills with at least ``min_mentions`` mentions, with their number of terms (``length``)."""
+    counted = explode_array(raw, skill_names(source), "skill").groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
+    return counted.where(F.col("n") >= min_mentions).select("skill", F.size(F.split("skill", " ")).alias("length"))
+
+
+def unlisted_skills(
+    raw: DataFrame, known: DataFrame, texts: list[str], source: str = "preferred_skills"
+) -> DataFrame:
+    """``(job_id, skill)`` for each known skill that a job's texts name but none of its skill lists mention.
+
+    A text names a skill when the skill's terms follow one another in it. Each text
+    gives its distinct runs of as many terms as known skills have. These are looked up in
+    ``known``, which Spark sends to every task only while it is small.
+    """
+    # A mention is at most 60 characters long, so there are at most 30 different lengths.
+    lengths = known.agg(F.array_sort(F.collect_set("length"))).scalar()
+    words = F.explode(F.array(*[terms(text) for text in texts])).alias("words")
+    named = raw.select("job_id", words).withColumn("lengths", lengths)
+
+    def runs(length: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size("words") - length + 1)
+        of_length = F.transform(starts, lambda at: F.array_join(F.slice("words", at, length), " "))
+        return F.when(F.size("words") >= length, of_length).otherwise(F.array().cast("array<string>"))
+
+    phrases = explode_array(named, F.array_distinct(F.flatten(F.transform("lengths", runs))), "skill", ["job_id"])
+    found = phrases.join(known, "skill", "left_semi").select("job_id", "skill", F.lit(False).alias("listed"))
+    listed = explode_array(raw, skill_names(source), "skill", ["job_id"]).withColumn("listed", F.lit(True))
+    per_job = found.unionByName(listed).groupBy("job_id", "skill").agg(F.max("listed").alias("listed"))
+    return per_job.where(~F.col("listed")).select("job_id", "skill")
+
+
 def approx_top_skills(
     raw: DataFrame, k: int = 20, tracked: int = 10000, source: str = "preferred_skills"
 ) -> DataFrame:

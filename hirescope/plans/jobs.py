@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from hirescope.functions import rules
+from hirescope.functions import parsing, rules
 from hirescope.functions.text import blank_to_null
 from hirescope.operators import (
     aggregates,
@@ -19,11 +19,14 @@ from hirescope.operators import (
     cleaning,
     comparables,
     correlation,
+    dependencies,
+    drift,
     features,
     forecast,
     lookups,
     metrics,
     models,
+    pay_index,
     phrases,
     profiling,
     quality,
@@ -34,10 +37,10 @@ from hirescope.operators import (
     terms,
     versions,
 )
-from hirescope.plans import etl, report
+from hirescope.plans import etl, mart, report
 from hirescope.plans.analysis import analysis_table as _analysis_table
 from hirescope.plans.analysis import salaried_table as _salaried_table
-from hirescope.schema import DATE_COLUMNS, PROCESSED_TEXT_COLUMNS, SALARY_COLUMNS
+from hirescope.schema import DATE_COLUMNS, PROCESSED_TEXT_COLUMNS, RAW_COLUMNS, SALARY_COLUMNS
 from hirescope.sources import files, snapshots, tables
 
 # ---------------------------------------------------------------- cleaning
@@ -209,6 +212,11 @@ def postings_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.column_profile(tables.postings(spark, tables_dir))
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two raw columns, how many rows keep one from determining the other."""
+    return dependencies.column_dependencies(tables.postings(spark, tables_dir).select(*RAW_COLUMNS))
+
+
 # ---------------------------------------------------------------- hiring and pay metrics
 
 
@@ -349,6 +357,11 @@ def salary_yoy_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.salary_yoy_by_category(salaried_analysis_table(spark, tables_dir))
 
 
+def pay_index_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How advertised pay for the same civil service titles moved over the years."""
+    return pay_index.pay_index_by_year(salaried_analysis_table(spark, tables_dir))
+
+
 def agency_pay_rank_in_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agencies ranked by average pay within each category."""
     return aggregates.agency_pay_rank_in_category(salaried_analysis_table(spark, tables_dir))
@@ -395,6 +408,13 @@ def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.approx_top_skills(tables.postings(spark, tables_dir))
 
 
+def unlisted_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known skills that a job's description or requirements name but its skills list omits."""
+    raw = tables.postings(spark, tables_dir)
+    known = files.stored(skills.known_skills(raw), "known-skills")
+    return skills.unlisted_skills(raw, known, ["job_description", "minimum_qual_requirements"])
+
+
 def description_term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings using each description word, and its total occurrences."""
     text = tables.postings(spark, tables_dir).select("job_description")
@@ -515,6 +535,17 @@ def current_postings_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def current_postings_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current postings, typed and linked to agencies and titles; published, checked and read back."""
+    current = mart.postings_mart(
+        tables.postings(spark, tables_dir),
+        tables.posting_updates(spark, tables_dir),
+        tables.agencies(spark, tables_dir),
+        tables.title_codes(spark, tables_dir),
+    )
+    return mart.publish_mart(spark, current, files.table_root(spark, "current_postings_mart"))
+
+
 def posting_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct version of every posting with its validity interval; published."""
     history = versions.version_history(
@@ -546,6 +577,14 @@ def feed_update_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed day compared with the exported postings, column by column."""
+    day = {"process_day": parsing.leading_date("process_date")}
+    daily = drift.value_counts(tables.posting_updates(spark, tables_dir), RAW_COLUMNS, day)
+    exported = drift.value_counts(tables.postings(spark, tables_dir), RAW_COLUMNS)
+    return drift.drift_report(files.stored(daily, "feed-values"), files.stored(exported, "exported-values"))
+
+
 def posting_record_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings whose current record is ambiguous: different records tie on every ranking key."""
     return versions.record_ties(

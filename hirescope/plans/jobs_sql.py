@@ -650,13 +650,12 @@ POSTINGS_QUALITY_PROFILE = " UNION ALL ".join(
     for i, c in enumerate(_RAW_LIST)
 )
 
-# Versions: distinct records of both tables; an export record ranks as such,
-# otherwise as a feed record with its earliest arrival. Ascending winner order,
-# NULL lowest, ties by the record values (NULL lowest).
+# Versions: distinct records of both tables; one that the feed delivered ranks as a
+# feed record with its latest arrival. Ascending winner order, NULL lowest, ties by
+# the record's hash.
 _VERSIONS = _RECORDS + r""",
 versions AS (
-  SELECT """ + ", ".join(_RAW_LIST) + r""", min(feed) AS feed, min(received_at) AS first_received,
-    max(received_at) AS last_received,
+  SELECT """ + ", ".join(_RAW_LIST) + r""", max(feed) AS feed, max(received_at) AS received_at,
     any_value(ts) AS ts, any_value(pts) AS pts, any_value(h) AS h
   FROM keyed GROUP BY """ + ", ".join(_RAW_LIST) + r"""
 ),
@@ -665,8 +664,7 @@ ordered AS (
     lead(1) OVER w IS NULL AS is_current
   FROM versions
   WINDOW w AS (PARTITION BY job_id, posting_type ORDER BY ts ASC NULLS FIRST, pts ASC NULLS FIRST, feed,
-    CASE WHEN feed = 1 THEN first_received END ASC NULLS FIRST,
-    CASE WHEN feed = 0 THEN last_received END ASC NULLS FIRST, h ASC)
+    received_at ASC NULLS FIRST, h ASC)
 ),
 history AS (
   SELECT job_id, posting_type, CAST(version_no AS INTEGER) AS version_no, ts AS valid_from, valid_to,
@@ -859,3 +857,127 @@ SELECT nullif(agency, '') AS agency, day AS process_day, count(*) FILTER (before
   count(*) FILTER (before <> after) AS updated, count(*) FILTER (before = after) AS unchanged
 FROM merged GROUP BY ALL
 """
+
+# Every current posting with the agency and title it resolves to.
+CURRENT_POSTINGS_MART = "WITH merged AS (" + CURRENT_POSTINGS_MERGE + r"""),
+typed AS (
+  SELECT *,
+    TRY_CAST(replace(replace(salary_range_from, '$', ''), ',', '') AS DOUBLE) AS f,
+    TRY_CAST(replace(replace(salary_range_to, '$', ''), ',', '') AS DOUBLE) AS t,
+    CASE WHEN contains(lower(salary_frequency), 'hour') THEN 2080.0
+         WHEN contains(lower(salary_frequency), 'day') OR contains(lower(salary_frequency), 'daily') THEN 260.0
+         ELSE 1.0 END AS factor,
+    lower(minimum_qual_requirements) AS quals
+  FROM merged
+),
+spellings AS (
+  SELECT agency AS raw_agency, nullif(upper(trim(regexp_replace(agency, '[ \t\n\r\x0B\f\x{00A0}\x{0085}\x{2028}\x{2029}]+', ' ', 'g'), ' ')), '') AS norm
+  FROM (SELECT DISTINCT agency FROM merged)
+),
+agency_names AS (
+  SELECT a.agency_id, 1 AS level, a.agency_name AS name FROM agencies a
+  UNION SELECT agency_id, 2, unnest(aliases) FROM agencies
+),
+matches AS (
+  SELECT s.raw_agency, n.agency_id, n.level
+  FROM spellings s JOIN agency_names n
+    ON s.norm = upper(trim(regexp_replace(n.name, '[ \t\n\r\x0B\f\x{00A0}\x{0085}\x{2028}\x{2029}]+', ' ', 'g'), ' '))
+),
+linked AS (
+  SELECT raw_agency, min(agency_id) AS agency_id
+  FROM matches m WHERE level = (SELECT min(level) FROM matches o WHERE o.raw_agency = m.raw_agency)
+  GROUP BY raw_agency HAVING count(DISTINCT agency_id) = 1
+)
+SELECT m.job_id, m.posting_type, l.agency_id, c.title_code,
+  nullif(trim(m.business_title, ' '), '') AS business_title,
+  coalesce(nullif(trim(m.job_category, ' '), ''), 'Unspecified') AS job_category,
+  TRY_CAST(regexp_replace(m.num_of_positions, '[^0-9]', '', 'g') AS INTEGER) AS num_positions,
+  TRY_CAST(regexp_extract(m.posting_date, '^ *(\d{4}-\d{1,2}-\d{1,2})(?:[^0-9]|$)', 1) AS DATE) AS posting_date,
+  TRY_CAST(regexp_extract(m.post_until, '^ *(\d{4}-\d{1,2}-\d{1,2})(?:[^0-9]|$)', 1) AS DATE) AS post_until,
+  (CASE WHEN isfinite(m.f) THEN m.f END * m.factor + CASE WHEN isfinite(m.t) THEN m.t END * m.factor) / 2.0 AS salary_mid_annual,
+  CASE
+    WHEN regexp_matches(quals, 'ph\.?d|doctorate|doctoral') THEN 'PhD'
+    WHEN regexp_matches(quals, 'master[''\\]?s|m\.b\.a|m\.s\.|graduate degree') THEN 'Master'
+    WHEN regexp_matches(quals, 'baccalaureate|bachelor|four.?year college|college degree') THEN 'Bachelor'
+    WHEN regexp_matches(quals, 'associate|60 semester credit') THEN 'Associate'
+    WHEN regexp_matches(quals, 'high school|h\.?s\.|ged|equivalent') THEN 'High School'
+    ELSE 'Unspecified'
+  END AS degree_level,
+  CAST(CASE upper(m.full_time_part_time_indicator) WHEN 'F' THEN 1 WHEN 'P' THEN 0 END AS INTEGER) AS is_full_time,
+  coalesce(list_sort(list_distinct(""" + _SKILL_SPLIT + r""")), []) AS skills
+FROM typed m
+LEFT JOIN linked l ON l.raw_agency = m.agency
+LEFT JOIN title_codes c ON c.title_code = trim(m.title_code_no, ' ')
+"""
+
+# Every column of every row as one row, a missing value as NULL.
+_CELLS = "unnest([" + ", ".join(
+    f"{{'name': '{c}', 'text': CASE WHEN trim({c}, ' ') != '' THEN {c} END}}" for c in _RAW_LIST
+) + "], recursive := true)"
+
+FEED_DRIFT_REPORT = r"""
+WITH cells AS (
+  SELECT 'export' AS origin, NULL AS day, """ + _CELLS + r""" FROM postings
+  UNION ALL
+  SELECT 'feed', TRY_CAST(regexp_extract(process_date, '^ *(\d{4}-\d{1,2}-\d{1,2})(?:[^0-9]|$)', 1) AS DATE), """ + _CELLS + r"""
+  FROM posting_updates
+),
+kinds AS (
+  SELECT origin, day, name, 'value' AS kind, text AS key FROM cells
+  UNION ALL
+  SELECT origin, day, name, 'form', regexp_replace(regexp_replace(text, '\p{L}+', 'a', 'g'), '\p{Nd}+', '9', 'g') FROM cells
+),
+shares AS (
+  SELECT origin, day, name, kind, key, count(*) / sum(count(*)) OVER (PARTITION BY origin, day, name, kind) AS share
+  FROM kinds GROUP BY origin, day, name, kind, key
+),
+days AS (SELECT DISTINCT day FROM shares WHERE origin = 'feed'),
+differences AS (
+  SELECT day, name, kind, key, share AS of_day, 0 AS of_export FROM shares WHERE origin = 'feed'
+  UNION ALL
+  SELECT d.day, name, kind, key, 0, share FROM shares CROSS JOIN days d WHERE origin = 'export'
+),
+summed AS (
+  SELECT day, name, kind, key, sum(of_day) AS of_day, sum(of_export) AS of_export FROM differences GROUP BY ALL
+),
+sizes AS (SELECT day, name, count(*) AS row_count FROM cells WHERE origin = 'feed' GROUP BY ALL)
+SELECT s.day AS process_day, s.name AS column_name, z.row_count,
+  coalesce(sum(of_day) FILTER (WHERE kind = 'value' AND key IS NULL), 0) AS missing_share,
+  CASE WHEN sum(of_export) > 0 THEN coalesce(sum(of_export) FILTER (WHERE kind = 'value' AND key IS NULL), 0) END
+    AS exported_missing_share,
+  CASE WHEN sum(of_export) > 0 THEN sum(abs(of_day - of_export)) FILTER (WHERE kind = 'value') / 2 END AS value_distance,
+  CASE WHEN sum(of_export) > 0 THEN sum(abs(of_day - of_export)) FILTER (WHERE kind = 'form') / 2 END AS form_distance
+FROM summed s JOIN sizes z ON z.name = s.name AND z.day IS NOT DISTINCT FROM s.day
+GROUP BY s.day, s.name, z.row_count
+"""
+
+UNLISTED_SKILLS = r"""
+WITH mentions AS (
+  SELECT job_id, array_to_string(regexp_extract_all(mention, '\p{L}+'), ' ') AS skill
+  FROM (SELECT job_id, unnest(""" + _SKILL_SPLIT + r""") AS mention FROM postings)
+),
+known AS (SELECT skill FROM mentions WHERE skill != '' GROUP BY skill HAVING count(*) >= 5),
+texts AS (
+  SELECT DISTINCT job_id, ' ' || array_to_string(regexp_extract_all(lower(text), '\p{L}+'), ' ') || ' ' AS text
+  FROM (SELECT job_id, unnest([job_description, minimum_qual_requirements]) AS text FROM postings)
+)
+SELECT DISTINCT t.job_id, k.skill FROM texts t JOIN known k ON contains(t.text, ' ' || k.skill || ' ')
+EXCEPT
+SELECT job_id, skill FROM mentions
+"""
+
+COLUMN_DEPENDENCIES = r"""
+WITH rows AS (SELECT row_number() OVER () AS id, * FROM postings),
+cells AS (
+  SELECT id, unnest([""" + ", ".join(f"{{'name': '{c}', 'text': {c}}}" for c in _RAW_LIST) + r"""], recursive := true) FROM rows
+),
+pairs AS (
+  SELECT a.name AS determinant, b.name AS dependent, a.text AS value, count(*) AS n
+  FROM cells a JOIN cells b USING (id) WHERE a.name != b.name GROUP BY a.name, b.name, a.text, b.text
+),
+kept AS (SELECT determinant, dependent, value, max(n) AS n, sum(n) AS total FROM pairs GROUP BY ALL),
+largest AS (SELECT name, max(n) AS n FROM (SELECT name, text, count(*) AS n FROM cells GROUP BY ALL) GROUP BY name)
+SELECT determinant, dependent, count(*) AS determinant_values, sum(kept.total - kept.n) AS error_rows,
+  sum(kept.total) - any_value(largest.n) AS unaided_error_rows
+FROM kept JOIN largest ON largest.name = dependent GROUP BY determinant, dependent
+"""

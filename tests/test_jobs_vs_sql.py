@@ -80,6 +80,10 @@ PAIRS = [
         "posting_record_ties",
         "agency_posting_churn",
         "feed_update_churn",
+        "current_postings_mart",
+        "feed_drift_report",
+        "unlisted_skills",
+        "column_dependencies",
     ]
 ]
 
