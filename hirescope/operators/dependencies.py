@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import col_of
@@ -25,9 +25,8 @@ def value_pair_counts(df: DataFrame) -> DataFrame:
     )
     first = df.select(keys.alias("keys")).select("keys", F.posexplode("keys").alias("one", "a"))
     both = first.select("one", "a", F.posexplode("keys").alias("other", "b")).where("one <= other")
-    return both.groupBy(
-        "one", "other", F.col("a.h").alias("ah"), F.col("a.g").alias("ag"), F.col("b.h").alias("bh"), F.col("b.g").alias("bg")
-    ).agg(F.count(F.lit(1)).alias("n"))
+    hashes = [F.col(f"{side}.{part}").alias(side + part) for side in "ab" for part in "hg"]
+    return both.groupBy("one", "other", *hashes).agg(F.count(F.lit(1)).alias("n"))
 
 
 def column_dependencies(df: DataFrame) -> DataFrame:
@@ -42,10 +41,14 @@ def column_dependencies(df: DataFrame) -> DataFrame:
     pairs found once therefore leave after the first count.
     """
     counts = value_pair_counts(df).where("n > 1 or one = other")
-    one_way = F.struct(F.col("one").alias("x"), F.col("other").alias("y"), F.col("ah").alias("h"), F.col("ag").alias("g"))
-    other_way = F.struct(F.col("other").alias("x"), F.col("one").alias("y"), F.col("bh").alias("h"), F.col("bg").alias("g"))
+
+    def way(*fields: str) -> Column:
+        return F.struct(*[F.col(field).alias(name) for field, name in zip(fields, "xyhg")])
+
+    one_way, other_way = way("one", "other", "ah", "ag"), way("other", "one", "bh", "bg")
     ways = F.when(F.col("one") == F.col("other"), F.array(one_way)).otherwise(F.array(one_way, other_way))
-    most = counts.select("n", F.explode(ways).alias("way")).groupBy("way.x", "way.y", "way.h", "way.g").agg(F.max("n").alias("n"))
+    directed = counts.select("n", F.explode(ways).alias("way"))
+    most = directed.groupBy("way.x", "way.y", "way.h", "way.g").agg(F.max("n").alias("n"))
     found = most.groupBy("x", "y").agg(
         F.count(F.lit(1)).alias("values"), F.sum(F.col("n") - 1).alias("repeats"), F.max("n").alias("largest")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.text import col_of
+from hirescope.functions.text import col_of, text_key
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -72,19 +72,13 @@ def column_profile(df: DataFrame) -> DataFrame:
             ]
         )
     )
-    # A cell travels as a short key: values up to 32 characters as themselves,
-    # longer ones as their SHA-256 digest (tagged, so a key never equals another
-    # kind of key). Long free text thus costs ~70 bytes per cell in the shuffle,
-    # and distinct keys correspond one-to-one to distinct values barring a
-    # SHA-256 collision. Missing is decided on the value before hashing.
+    # A cell travels as a short key, so long free text costs ~70 bytes in the
+    # shuffle. Missing is decided on the value before hashing.
     v = F.col("cell.value")
-    key = F.when(F.length(v) <= 32, F.concat(F.lit("v"), v)).otherwise(
-        F.concat(F.lit("h"), F.sha2(v, 256))
-    )
     missing_cell = v.isNull() | (F.trim(v) == F.lit(""))
     per_value = (
         df.select(cells.alias("cell"))
-        .select("cell.position", key.alias("key"), missing_cell.alias("missing"))
+        .select("cell.position", text_key(v).alias("key"), missing_cell.alias("missing"))
         .groupBy("position", "key", "missing")
         .agg(F.count(F.lit(1)).alias("n"))
     )
