@@ -34,6 +34,16 @@ def test_csv_write_read_round_trip(spark, tmp_path):
     assert [tuple(r) for r in back] == [("1", " x ", 'q"uote'), ("2", None, "line\nbreak"), ("3", None, "é, ü")]
 
 
+def test_csv_files_are_bounded_so_that_tasks_share_the_reading(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 10)
+    df = spark.range(95).selectExpr("string(id) AS job_id", "'two\nlines' AS agency").coalesce(1)
+    out = str(tmp_path / "csv")
+    files.write_postings_csv(df, out)
+    assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 10
+    back = files.read_postings_csv(spark, out, df.columns)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_parquet_sink_replaces_and_respects_file_count(spark, tmp_path):
     out = str(tmp_path / "pq")
     files.save_parquet(spark.range(100).repartition(4), out)
