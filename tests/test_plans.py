@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hirescope.plans import jobs
+from hirescope.plans import etl, jobs
 
 # Jobs built only from built-in expressions (no writes, no models, no Python).
 PURE_JOBS = [
@@ -95,3 +95,12 @@ def test_group_winners_are_aggregates_not_windows(spark, sf0001):
     for plan in (best, merged):
         assert "Window" not in plan
         assert "partial_min" in plan or "partial_max" in plan
+
+
+def test_processed_etl_reads_an_export_of_many_files(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 20)
+    raw = tables.postings(spark, sf0001).coalesce(1)
+    files.write_postings_csv(raw, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == -(-raw.count() // 20)
+    back = etl.run_processed_etl(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+    assert back.count() == raw.count()
