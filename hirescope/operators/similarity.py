@@ -8,10 +8,10 @@ Near duplicates use MinHash with banding (locality-sensitive hashing):
 
 * a description's shingles are its distinct runs of 3 consecutive terms;
 * its signature is, for each of ``bands * rows`` hash functions, the minimum
-  over its shingle hashes: one grouped ``min`` per function, a code-generated
-  hash aggregate with map-side combining, not per-element lambdas;
-* two descriptions become candidates when all ``rows`` minima agree in at
-  least two bands (see :func:`candidate_pairs` for the recall this keeps);
+  over its shingle hashes;
+* two descriptions become candidates when all ``rows`` minima of a band agree. With
+  40 bands of 10, that finds 98.9% of the pairs at similarity 0.8 and nearly all above
+  0.85, but only 1 in 4000 at 0.3, so the candidates don't outgrow the table;
 * the candidates' Jaccard similarity is computed exactly on their whole sets of
   64-bit shingle hashes, and false candidates are dropped;
 * where a job of a found pair has several descriptions, all of them are compared, so
@@ -23,14 +23,23 @@ description.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import parsing
-from hirescope.functions.text import explode_array, terms
+from hirescope.functions.text import terms
 from hirescope.operators.graph import connected_components
 from hirescope.sources.files import stored
 
+SHINGLE = 3  #: terms
+#: Texts signed at once, few enough for a processor's cache.
+BLOCK_TEXTS = 256
+
 
 def _job_order(job: str) -> Column:
     """Ordering of job ids: as numbers, then ids that are not all digits, as text."""
@@ -61,45 +70,68 @@ def shingles_of_terms(t: Column, size: int = 3) -> Column:
     )
 
 
-def band_keys(sets: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``(did, band, key)``: MinHash signatures of ``bands * rows`` hash functions, cut
-    into bands; a band's key hashes its ``rows`` minima.
-
-    The minima are one grouped ``min`` per hash function over the exploded
-    shingle hashes: a code-generated hash aggregate, not per-element lambdas."""
-    n = bands * rows
-    h = explode_array(sets, F.col("hs"), "h", ["did"])
-    sig = h.groupBy("did").agg(*[F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"m{i}") for i in range(n)])
-    per_band = F.array(
-        *[
-            F.struct(
-                F.lit(b).alias("band"),
-                F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("key"),
-            )
-            for b in range(bands)
-        ]
-    )
-    return sig.select("did", F.explode(per_band).alias("bk")).select("did", "bk.band", "bk.key")
-
-
-def candidate_pairs(keys: DataFrame, min_bands: int = 2) -> DataFrame:
-    """``(did_a, did_b)``, ``did_a < did_b``, whose keys agree in at least ``min_bands`` bands.
+def band_keys(described: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``did``, ``job_id`` and ``keys``: one hash per band of the MinHash signature of each text's shingles.
 
-    Requiring two agreeing bands instead of one keeps nearly all similar pairs
-    (with 20 bands of 6 rows: 98% at similarity 0.8, 99.9% at 0.85) while
-    dropping most of the moderately similar ones that shared boilerplate
-    produces (3.6% instead of 27% at similarity 0.5), before any set is
-    compared. The join emits one small row per agreeing band."""
-    a = keys.select(F.col("did").alias("did_a"), "band", "key")
-    b = keys.select(F.col("did").alias("did_b"), "band", "key")
-    return (
-        a.join(b, ["band", "key"])
-        .where(F.col("did_a") < F.col("did_b"))
-        .groupBy("did_a", "did_b")
-        .agg(F.count(F.lit(1)).alias("bands"))
-        .where(F.col("bands") >= min_bands)
-        .select("did_a", "did_b")
-    )
+    ``described`` has ``words``, the hashes of each text's terms in order. A band's key stands for
+    the smallest shingle under each of ``rows`` hash functions. Texts without shingles are left out.
+    """
+    odd = np.random.default_rng(5).integers(1, 1 << 63, (bands, rows), dtype=np.uint64) | np.uint64(1)
+    a, b, c = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for begin in range(0, whole.num_rows, BLOCK_TEXTS):
+                batch = whole.slice(begin, BLOCK_TEXTS)
+                batch = batch.filter(pc.greater_equal(pc.list_value_length(batch.column("words")), SHINGLE))
+                if not batch.num_rows:
+                    continue
+                sizes = pc.list_value_length(batch.column("words")).to_numpy()
+                words = batch.column("words").flatten().to_numpy().view(np.uint64)
+                runs = words[:-2] * a + words[1:-1] * b + words[2:] * c
+                runs = (runs ^ (runs >> np.uint64(32))) * a
+                # Runs that reach into the next text don't count.
+                within = np.ones(len(words), dtype=bool)
+                ends = np.cumsum(sizes)
+                within[ends - 1] = within[ends - 2] = False
+                runs = runs[within[:-2]]
+                first = np.concatenate([[0], np.cumsum(sizes - 2)[:-1]])
+                keys = np.empty((len(sizes), bands), dtype=np.uint64)
+                for band, factors in enumerate(odd):
+                    key = np.full(len(sizes), band, dtype=np.uint64)
+                    for factor in factors:
+                        least = np.minimum.reduceat(runs * factor, first)
+                        key = (key ^ (key >> np.uint64(29))) * b + least
+                    keys[:, band] = key
+                lists = pa.array(keys.view(np.int64).tolist(), pa.list_(pa.int64()))
+                yield pa.record_batch([batch.column("did"), batch.column("job_id"), lists], names=["did", "job_id", "keys"])
+
+    return described.select("did", "job_id", "words").mapInArrow(sign, "did string, job_id string, keys array<long>")
+
+
+def candidate_pairs(signed: DataFrame) -> DataFrame:
+    """``(did_a, did_b)``, ``did_a < did_b``, of the texts that have a band's key in common.
+
+    Texts travel as numbers. Most keys belong to a single text and leave before texts are paired.
+    """
+    number = F.xxhash64("did")
+    by_key = Window.partitionBy("key")
+    keys = signed.select(number.alias("text"), F.explode("keys").alias("key"))
+    several = keys.select("text", "key", (F.min("text").over(by_key) < F.max("text").over(by_key)).alias("several"))
+    shared = stored(several.where("several").select("text", "key").distinct(), "shared-keys")
+    pairs = shared.toDF("a", "key").join(shared.toDF("b", "key"), "key").where("a < b").select("a", "b").distinct()
+    texts = signed.select(number.alias("text"), "did").join(shared.select("text").distinct(), "text", "left_semi").distinct()
+    texts = stored(texts, "candidate-texts")
+    named = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    return named.select(F.least("x", "y").alias("did_a"), F.greatest("x", "y").alias("did_b"))
+
+
+def shingle_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``did`` and ``hs``, the hashed shingles, of the texts in ``pairs`` of ``did_a`` and ``did_b``."""
+    needed = pairs.select(F.explode(F.array("did_a", "did_b")).alias("did")).distinct()
+    split = texts.join(needed, "did", "left_semi").dropDuplicates(["did"]).select("did", terms("text").alias("terms"))
+    shingles = split.select("did", shingles_of_terms(F.col("terms"), SHINGLE).alias("shingles"))
+    return stored(shingles.select("did", F.transform("shingles", lambda x: F.xxhash64(x)).alias("hs")), "description-shingles")
 
 
 def _jaccard(a: str, b: str) -> Column:
@@ -107,8 +139,9 @@ def _jaccard(a: str, b: str) -> Column:
     return inter.cast("double") / (F.size(a) + F.size(b) - inter).cast("double")
 
 
-def exact_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the ``similarity`` of the sets of ``did_a`` and ``did_b`` to ``pairs``."""
+def exact_similarity(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``similarity`` of the texts ``did_a`` and ``did_b`` to ``pairs``."""
+    sets = shingle_sets(texts, pairs)
     a = sets.select(F.col("did").alias("did_a"), F.col("hs").alias("set_a"))
     b = sets.select(F.col("did").alias("did_b"), F.col("hs").alias("set_b"))
     with_sets = pairs.join(a, "did_a").join(b, "did_b")
@@ -118,9 +151,8 @@ def exact_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicate_jobs(
     raw: DataFrame,
     threshold: float = 0.8,
-    bands: int = 20,
-    rows_per_band: int = 6,
-    min_bands: int = 2,
+    bands: int = 40,
+    rows_per_band: int = 10,
     job: str = "job_id",
     text: str = "job_description",
 ) -> DataFrame:
@@ -128,20 +160,17 @@ def near_duplicate_jobs(
     ``(job_a, job_b, similarity)`` with ``job_a`` the numerically smaller id and the
     similarity the largest over the two jobs' descriptions.
 
-    Descriptions are tokenized once, into stored sets of shingle hashes that serve
-    the job membership, the signatures and the exact similarities.
+    Only the texts of candidate pairs are made into sets of shingles, so what is stored
+    and shuffled for each description stays small.
     """
-    rows = raw.where(F.col(text).isNotNull()).select(
-        F.sha2(F.col(text), 256).alias("did"), F.col(job).alias("job_id"), terms(F.col(text)).alias("__terms")
+    texts = raw.where(F.col(text).isNotNull()).select(
+        F.sha2(F.col(text), 256).alias("did"), F.col(job).alias("job_id"), F.col(text).alias("text")
     )
-    shingled = rows.select("did", "job_id", shingles_of_terms(F.col("__terms")).alias("shingles"))
-    hashed = shingled.select("did", "job_id", F.transform("shingles", lambda x: F.xxhash64(x)).alias("hs"))
-    # Stored before the filter, which would tokenize each text once more.
-    usable = stored(hashed, "description-shingles").where(F.size("hs") > 0)
-    members = usable.select("did", "job_id").distinct()
-    sets = usable.select("did", "hs").dropDuplicates(["did"])
-    candidates = candidate_pairs(band_keys(sets, bands, rows_per_band), min_bands)
-    similar = exact_similarity(candidates, sets).where(F.col("similarity") >= threshold)
+    words = F.transform(terms("text"), lambda term: F.xxhash64(term)).alias("words")
+    signed = stored(band_keys(texts.select("did", "job_id", words), bands, rows_per_band), "description-keys")
+    members = signed.select("did", "job_id").distinct()
+    candidates = stored(candidate_pairs(signed), "candidate-pairs")
+    similar = stored(exact_similarity(candidates, texts).where(F.col("similarity") >= threshold), "similar-descriptions")
 
     ma = members.select(F.col("did").alias("did_a"), F.col("job_id").alias("j1"))
     mb = members.select(F.col("did").alias("did_b"), F.col("job_id").alias("j2"))
@@ -163,7 +192,7 @@ def near_duplicate_jobs(
     )
     descriptions = unsure.distinct().join(ma.withColumnRenamed("j1", "job_a"), "job_a")
     descriptions = descriptions.join(mb.withColumnRenamed("j2", "job_b"), "job_b")
-    compared = exact_similarity(descriptions, sets).select("job_a", "job_b", "similarity")
+    compared = exact_similarity(stored(descriptions, "compared-descriptions"), texts).select("job_a", "job_b", "similarity")
     return found.union(compared).groupBy("job_a", "job_b").agg(F.max("similarity").alias("similarity"))
 
 

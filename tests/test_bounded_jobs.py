@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -156,6 +157,22 @@ def test_near_duplicates_report_the_best_pair_of_descriptions(spark, monkeypatch
     assert got == pytest.approx(exact)
 
 
+def test_descriptions_are_signed_where_they_are_read(spark, capsys):
+    draw = random.Random(8)
+    texts = [[f"w{draw.randrange(10**6)}" for _ in range(60)] for _ in range(300)]
+    # Pairs at a similarity just above 0.8: two words replaced within one run of shingles.
+    pairs = [(t, t[:20] + ["x", "y"] + t[22:]) for t in texts]
+    rows = [(f"{i}{side}", str(i), words) for i, pair in enumerate(pairs) for side, words in zip("ab", pair)]
+    described = spark.createDataFrame(rows + [("short", "x", ["a", "b"])], "did string, job_id string, w array<string>")
+    signed = similarity.band_keys(described.select("did", "job_id", F.transform("w", lambda w: F.xxhash64(w)).alias("words")), 40, 10)
+    signed.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert signed.count() == 600
+    found = similarity.candidate_pairs(signed).collect()
+    assert {row["did_a"][:-1] == row["did_b"][:-1] for row in found} == {True}
+    assert len(found) >= 0.95 * len(pairs)
+
+
 def test_repost_chains_against_union_find(spark, folder):
     raw = tables.postings(spark, folder).select("job_id", "job_description").toPandas()
     parent: dict[str, str] = {}
