@@ -49,6 +49,13 @@ def test_column_dependencies_of_an_empty_table(spark):
     assert len(found) == 870 and {tuple(row)[2:] for row in found} == {(0, 0, 0)}
 
 
+def test_values_that_occur_once_make_no_pairs(spark):
+    frame = spark.range(50).selectExpr("id", "id + 1 AS next", "id div 25 AS half", "if(id < 2, 0, id) AS mostly")
+    rows = dependencies.value_keys(frame)
+    pairs = dependencies.value_pairs(rows, dependencies.value_counts(rows)).collect()
+    assert [(row["one"], row["other"]) for row in pairs] == [(2, 3)] * 2
+
+
 def drift_of(spark, days, exported):
     daily = drift.value_counts(spark.createDataFrame(days, "day date, pay string"), ["pay"], {"process_day": F.col("day")})
     export = drift.value_counts(spark.createDataFrame(exported, "pay string"), ["pay"])
@@ -96,6 +103,16 @@ def test_unlisted_skills_follow_words_not_punctuation(spark):
     assert skills.unlisted_skills(raw, known.limit(0), ["duties"]).count() == 0
 
 
+def test_phrases_are_runs_of_terms_in_either_text(spark, capsys):
+    raw = spark.createDataFrame([("1", "Plan, roads and", "teach"), ("2", None, "")], "job_id string, duties string, needs string")
+    phrases = skills.phrases_of(raw, ["duties", "needs"], [1, 3])
+    found = sorted(row["skill"] for row in phrases.dropna().collect())
+    assert found == ["and", "plan", "plan roads and", "roads", "teach"]
+    # Functions called for each element of an array are far slower than compiled expressions.
+    phrases.explain()
+    assert "lambda" not in capsys.readouterr().out
+
+
 def index_of(spark, rows):
     frame = spark.createDataFrame(rows, "title_code_no string, posting_year int, salary_mid_annual double")
     return {row[0]: row[1:] for row in map(tuple, pay_index.pay_index_by_year(frame).collect())}
