@@ -98,26 +98,34 @@ def known_skills(raw: DataFrame, min_mentions: int = 5, source: str = "preferred
     return counted.where(F.col("n") >= min_mentions).select("skill", F.size(F.split("skill", " ")).alias("length"))
 
 
+def phrases_of(raw: DataFrame, texts: list[str], lengths: list[int]) -> DataFrame:
+    """``job_id`` and ``skill`` for each run of as many terms as one of the ascending ``lengths`` in its texts.
+
+    Where a text ends too early for a length, ``skill`` is null.
+    """
+    words = F.explode(F.array(*[terms(text) for text in texts])).alias("words")
+    # Each term with those after it; null beyond the end of the text.
+    following = [F.slice("words", at + 1, F.size("words")).alias(f"w{at}") for at in range(lengths[-1])]
+    runs = explode_array(raw.select("job_id", words), F.arrays_zip(*following), "run", ["job_id"])
+    names = [
+        F.when(F.col(f"run.w{length - 1}").isNotNull(), F.concat_ws(" ", *[f"run.w{at}" for at in range(length)]))
+        for length in lengths
+    ]
+    return runs.select("job_id", F.explode(F.array(*names)).alias("skill"))
+
+
 def unlisted_skills(
     raw: DataFrame, known: DataFrame, texts: list[str], source: str = "preferred_skills"
 ) -> DataFrame:
     """``(job_id, skill)`` for each known skill that a job's texts name but none of its skill lists mention.
 
-    A text names a skill when the skill's terms follow one another in it. Each text
-    gives its distinct runs of as many terms as known skills have. These are looked up in
+    A text names a skill when the skill's terms follow one another in it. Each term begins
+    a run of as many terms as each length that known skills have. These are looked up in
     ``known``, which Spark sends to every task only while it is small.
     """
     # A mention is at most 60 characters long, so there are at most 30 different lengths.
-    lengths = known.agg(F.array_sort(F.collect_set("length"))).scalar()
-    words = F.explode(F.array(*[terms(text) for text in texts])).alias("words")
-    named = raw.select("job_id", words).withColumn("lengths", lengths)
-
-    def runs(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size("words") - length + 1)
-        of_length = F.transform(starts, lambda at: F.array_join(F.slice("words", at, length), " "))
-        return F.when(F.size("words") >= length, of_length).otherwise(F.array().cast("array<string>"))
-
-    phrases = explode_array(named, F.array_distinct(F.flatten(F.transform("lengths", runs))), "skill", ["job_id"])
+    lengths = sorted(row["length"] for row in known.select("length").distinct().collect()) or [1]
+    phrases = phrases_of(raw, texts, lengths)
     found = phrases.join(known, "skill", "left_semi").select("job_id", "skill", F.lit(False).alias("listed"))
     listed = explode_array(raw, skill_names(source), "skill", ["job_id"]).withColumn("listed", F.lit(True))
     per_job = found.unionByName(listed).groupBy("job_id", "skill").agg(F.max("listed").alias("listed"))
