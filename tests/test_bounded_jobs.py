@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, duck_rows, tables_dir
-from hirescope.operators import similarity, versions
+from hirescope.operators import similarity, versions, terms
 from hirescope.plans import jobs, jobs_sql
 from hirescope.schema import RAW_COLUMNS
 from hirescope.sources import tables
@@ -312,6 +312,17 @@ def test_topic_clusters_cover_every_row(spark):
     assert got.where(F.size("topic_terms") == 0).count() == 0
 
 
+def test_characteristic_terms_are_counted_in_compiled_code(spark, capsys):
+    rows = [("a", "Roads, roads and bridges"), ("a", "roads"), ("b", "bridges"), (None, None)]
+    top = terms.top_terms_per_category(spark.createDataFrame(rows, "job_category string, job_description string"), 1)
+    assert {(r["job_category"], r["term"]): r["score"] for r in top.collect()} == pytest.approx(
+        {("a", "roads"): 3 * math.log(4 / 2), ("b", "bridges"): math.log(4 / 2)}
+    )
+    # Functions called for each element of an array are far slower than compiled expressions.
+    top.explain()
+    assert "lambda" not in capsys.readouterr().out
+
+
 def test_merge_laws(spark, folder):
     from hirescope.functions import parsing
 
