@@ -10,6 +10,10 @@ of enough functions overlap and lead to the same document, both texts are compar
 that no passage found so far covers are then looked up in the first document among those
 that have them uncovered too. So the work grows with the text, not with the pairs of copies.
 
+Those documents may hold only part of a passage, such as a common line in it. What is still
+open is therefore looked up by the hash of the whole stretch, so no equal passage is lost,
+however many documents have parts of it. An edited one can be lost that way.
+
 All joins are merge joins: every side grows with the corpus, so none is sent to every task.
 """
 
@@ -22,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.llm.words import blocks, find_words, mix, shingle_hashes
+from hirescope.llm.words import blocks, find_words, mix, powers, shingle_hashes
 from hirescope.sources.files import stored
 from hirescope.sources.tables import read_table
 
@@ -203,7 +207,10 @@ def repeated_passages(
     found = stored(compare_passages(pairs, texts, min_words, similarity), "first-passages")
     left = stored(uncovered(shared.filter("id <> first_id").drop("first_id"), found, width), "uncovered-windows")
     again = left.join(first_documents(left).hint("merge"), "key")
-    found = found.union(compare_passages(stored(agreeing_pairs(again), "later-pairs"), texts, min_words, similarity))
+    later = compare_passages(stored(agreeing_pairs(again), "later-pairs"), texts, min_words, similarity)
+    found = stored(found.union(later), "edited-passages")
+    equal = stored(equal_pairs(shared, found, texts, width), "equal-pairs")
+    found = found.union(compare_passages(equal, texts, min_words, similarity))
     return (
         found.groupBy("id", "start_byte", "end_byte", "n_words")
         .agg(F.min("first_id").alias("first_id"))
@@ -226,6 +233,77 @@ def uncovered(windows: DataFrame, found: DataFrame, width: int) -> DataFrame:
     return windows.alias("own").join(covers, is_covered, "left_anti")
 
 
+def outside(windows: DataFrame, found: DataFrame, width: int) -> DataFrame:
+    """The windows that reach beyond each of the passages ``found``."""
+    last = F.col("first_word") + F.col("n_words") - SHINGLE
+    covers = found.select("id", "first_word", last.alias("last_word")).hint("merge").alias("cover")
+    inside = f"own.begin >= cover.first_word AND own.end + {width - 1} <= cover.last_word"
+    return windows.alias("own").join(covers, F.expr(f"own.id = cover.id AND {inside}"), "left_anti")
+
+
+def common_places(windows: DataFrame) -> DataFrame:
+    """Where windows of all functions overlap, as lists ``places`` of ``begin`` and ``end`` for each ``id``.
+
+    Equal stretches have the same smallest shingle under every function.
+    """
+
+    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, places = [], []
+            for doc, begins, ends in zip(*(c.to_pylist() for c in batch.columns)):
+                at = np.concatenate([begins, np.add(ends, 1)])
+                order = np.argsort(at, kind="stable")
+                depth = np.cumsum(np.repeat([1, -1], len(begins))[order])
+                at = at[order]
+                full = np.flatnonzero((depth[:-1] >= FUNCTIONS) & (at[1:] > at[:-1]))
+                if len(full):
+                    ids.append(doc)
+                    places.append([{"begin": b, "end": e - 1} for b, e in zip(at[full].tolist(), at[full + 1].tolist())])
+            place = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(places, place)], names=["id", "places"])
+
+    grouped = windows.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("w"))
+    return (
+        grouped.filter(F.size("w") >= FUNCTIONS)
+        .select("id", "w.begin", "w.end")
+        .mapInArrow(overlap, "id long, places array<struct<begin: int, end: int>>")
+    )
+
+
+def stretch_hashes(places: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``key``, a hash of the ``width`` shingles from ``begin`` on, for all of the places."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = powers(width)
+        for batch in batches:
+            for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes, _ = shingle_hashes(find_words([text]), SHINGLE)
+                at = np.unique(np.concatenate([np.arange(p["begin"], p["end"] + 1) for p in places]))
+                at = at[at + width <= len(hashes)]  # another text may have the same id
+                total = np.zeros(len(at), dtype=np.uint64)
+                for k, factor in enumerate(factors):
+                    total += hashes[at + k] * factor
+                yield pa.record_batch(
+                    [pa.array(mix(total).view(np.int64)), pa.array(np.full(len(at), doc)), pa.array(at.astype(np.int32))],
+                    names=["key", "id", "begin"],
+                )
+
+    rows = texts.join(places.hint("merge"), "id").select("id", "text", "places")
+    return rows.mapInArrow(describe, "key long, id long, begin int")
+
+
+def equal_pairs(shared: DataFrame, found: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Pairs ``id`` and ``first_id`` with an equal stretch that none of the passages ``found`` holds."""
+    own = shared.filter("id <> first_id").select("key", "id", "begin", "end")
+    left = stored(outside(own, found, width), "open-windows")
+    wanted = stored(common_places(left), "open-places")
+    keys = left.join(wanted.select("id").hint("merge"), "id", "left_semi").select("key").distinct()
+    places = common_places(shared.join(keys.hint("merge"), "key", "left_semi"))
+    stretches = stored(stretch_hashes(places, texts, width), "open-stretches")
+    pairs = stretches.join(first_documents(stretches).hint("merge"), "key").filter("id <> first_id")
+    return outside(pairs.withColumn("end", F.col("begin")), found, width).select("id", "first_id").distinct()
+
+
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of the ``documents`` table that repeat across documents."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))

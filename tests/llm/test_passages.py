@@ -117,6 +117,17 @@ def test_passages_that_an_earlier_document_holds_in_part(spark):
     assert found_pairs(spark, texts) == expected
 
 
+def test_equal_passages_are_found_however_many_documents_hold_parts(spark):
+    draw, texts, expected = random.Random(6), {}, set()
+    for i in range(0, 240, 8):
+        passage = words(draw, 60)
+        parts = [passage[k : k + 49] for k in (0, 11, 4, 8, 2, 6)]
+        for k, part in enumerate([*parts, passage, passage]):
+            texts[i + k] = words(draw, 60) + part + words(draw, 60)
+        expected.add((i + 7, i + 6))
+    assert found_pairs(spark, texts) == expected
+
+
 def edited(draw: random.Random, passage: list[str]) -> list[str]:
     """The passage with some words replaced, as many as leave a similarity of 0.8."""
     text = passage[:]
