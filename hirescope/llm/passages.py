@@ -80,11 +80,24 @@ def compact_windows(values: np.ndarray, first: np.ndarray, width: int) -> tuple[
     return left[wide], at[wide], right[wide]
 
 
+def first_of_row(values: np.ndarray, text: np.ndarray, begin: np.ndarray, width: int) -> np.ndarray:
+    """Flags the windows that don't continue the one before with the same smallest value.
+
+    A line repeated throughout a text heads a window each time. In a row they say no more
+    than one window, which stays about as narrow as others: ``width`` places.
+    """
+    opens = np.ones(len(values), dtype=bool)
+    opens[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
+    place = (begin - begin[opens][np.cumsum(opens) - 1]) // width
+    opens[1:] |= place[1:] > place[:-1]
+    return opens
+
+
 def passage_windows(docs: DataFrame, width: int) -> DataFrame:
     """Windows of each document under each function, with columns ``key``, ``id``, ``begin`` and ``end``.
 
     ``key`` stands for the smallest shingle and the function. Stretches of ``width`` shingles
-    that start from ``begin`` to ``end`` have it.
+    that start from ``begin`` to ``end`` have it. Windows in a row with the same key are joined.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +110,9 @@ def passage_windows(docs: DataFrame, width: int) -> DataFrame:
                     left, at, right = compact_windows(values, first, width)
                     text = np.searchsorted(first, at, side="right") - 1
                     begin, end = np.maximum(left, at - width + 1), np.minimum(at, right - width)
+                    opens = first_of_row(values[at], text, begin, width)
+                    end = end[np.append(opens[1:], True)[: len(opens)]]
+                    at, text, begin = at[opens], text[opens], begin[opens]
                     yield pa.record_batch(
                         [
                             pa.array(values[at].view(np.int64)),

@@ -5,7 +5,14 @@ import random
 import numpy as np
 import pytest
 
-from hirescope.llm.passages import compact_windows, repeated_passages, repeated_stretches, without_repeats
+from hirescope.llm.passages import (
+    FUNCTIONS,
+    compact_windows,
+    passage_windows,
+    repeated_passages,
+    repeated_stretches,
+    without_repeats,
+)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -31,6 +38,20 @@ def test_compact_windows_equal_those_found_by_looking_at_every_range():
         assert set(zip(*(a.tolist() for a in compact_windows(values, first, width)))) == expected
 
 
+def test_a_line_repeated_throughout_a_text_gives_few_windows(spark):
+    text, width = "same line " * 300, 46
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "few words"), (4, "")], "id long, text string")
+    rows = passage_windows(docs, width).collect()
+    n_places = 600 - 4 - width + 1
+    for doc in (1, 2):
+        for key in {r["key"] for r in rows}:
+            windows = sorted((r["begin"], r["end"]) for r in rows if (r["id"], r["key"]) == (doc, key))
+            assert [at for begin, end in windows for at in range(begin, end + 1)] == list(range(n_places))
+            assert len(windows) <= n_places / width + 1
+    assert len({r["key"] for r in rows}) == FUNCTIONS
+    assert {r["id"] for r in rows} == {1, 2}
+
+
 def test_stretches_may_hold_a_few_differences():
     flags = np.array([0, 1, 1, 1, 1, 0, 1, 1, 1, 1, 0, 0, 0, 1, 1, 0], dtype=bool)
     assert repeated_stretches(flags, 5, 0.8) == [(1, 10)]
